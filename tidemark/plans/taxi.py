@@ -466,3 +466,10 @@ SELECT driver_id, epoch_ms(ws) AS win_start, epoch_ms(ws + 3600000) AS win_end,
        row_number() OVER (PARTITION BY ws ORDER BY tips DESC, driver_id) = 1 AS is_top
 FROM t
 """
+
+
+RIDE_EVENT_TABLE_SQL = f"""
+SELECT ride_id, kind, event_time, other_time, start_lon, start_lat, end_lon, end_lat, passengers, taxi_id,
+       driver_id
+FROM ({TRIPS_TO_RIDE_EVENTS_SQL})
+"""
