@@ -9,13 +9,27 @@ built-in expressions can state should stay in them instead.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def ship_by_value(fn: Callable) -> Callable:
+    """Let executors run ``fn`` even where this package is not installed.
+
+    Functions defined in this package are pickled with their module's code
+    instead of by import name.
+    """
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(module)
+    return fn
+
+
 def apply_per_window(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,4 +49,51 @@ def apply_per_window(
         .withColumn("win_start_ms", start)
         .withColumn("win_end_ms", start + F.lit(size_ms))
     )
-    return framed.groupBy(*keys, "win_start_ms").applyInPandas(fn, schema)
+    return framed.groupBy(*keys, "win_start_ms").applyInPandas(ship_by_value(fn), schema)
+
+
+def apply_per_window_batches(
+    df: DataFrame,
+    keys: Sequence[str],
+    t_ms: str,
+    size_ms: int,
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`apply_per_window`, but ``fn`` receives many whole groups at once.
+
+    Rows are hash-partitioned by (keys, window) and sorted within partitions, so
+    each group is contiguous in one task.  Arrow batches are cut at group
+    boundaries (the last, possibly unfinished group is carried into the next
+    batch), and ``fn`` is called once per cut with complete groups only.  A
+    function written with vectorized pandas (``groupby``) then costs per batch,
+    not per group, which matters when windows are short and groups small.
+    """
+    start = F.col(t_ms) - F.pmod(F.col(t_ms), F.lit(size_ms))
+    group_cols = [*keys, "win_start_ms"]
+    framed = (
+        df.where(F.col(t_ms).isNotNull())
+        .withColumn("win_start_ms", start)
+        .withColumn("win_end_ms", start + F.lit(size_ms))
+        .repartition(*[F.col(c) for c in group_cols])
+        .sortWithinPartitions(*group_cols, *order_by)
+    )
+    fn = ship_by_value(fn)
+
+    def run(batches):
+        carry = None
+        for batch in batches:
+            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if frame.empty:
+                continue
+            # Row hashes of the group columns: equal groups (nulls included) hash equally.
+            hashes = pd.util.hash_pandas_object(frame[group_cols], index=False).to_numpy()
+            is_last = hashes == hashes[-1]
+            done, carry = frame[~is_last], frame[is_last].reset_index(drop=True)
+            if not done.empty:
+                yield fn(done.reset_index(drop=True))
+        if carry is not None and not carry.empty:
+            yield fn(carry)
+
+    return framed.mapInPandas(run, schema)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.custom import apply_per_window
+from tidemark.operators.custom import apply_per_window_batches
 from tidemark.operators.joins import band_join
 from tidemark.operators.lateness import firings
 from tidemark.operators.watermarks import punctuated_trace
@@ -149,25 +149,28 @@ SIDE_SUMMARY_SCHEMA = (
 )
 
 
-def summarize_sides(group: pd.DataFrame) -> pd.DataFrame:
-    """Example window function: one row per side present in the key-window,
-    with its event count, time span and tags in time order."""
-    rows = []
-    start = pd.to_datetime(group["win_start_ms"].iloc[0], unit="ms", utc=True)
-    end = pd.to_datetime(group["win_end_ms"].iloc[0], unit="ms", utc=True)
-    for side, part in group.sort_values(["rt", "ev_id"]).groupby("side", sort=True):
-        rows.append({
-            "key": group["key"].iloc[0], "win_start": start, "win_end": end, "side": side,
-            "events": len(part), "first_rt": int(part["rt"].min()), "last_rt": int(part["rt"].max()),
-            "tags": " ".join(part["tag"].astype(str)),
-        })
-    return pd.DataFrame(rows, columns=[f.split()[0] for f in SIDE_SUMMARY_SCHEMA.split(", ")])
+def summarize_sides(frame: pd.DataFrame) -> pd.DataFrame:
+    """Example window function: one row per side present in each key-window,
+    with its event count, time span and tags in time order.
+
+    It receives whole key-windows (possibly many) and works with vectorized
+    pandas group operations.
+    """
+    ordered = frame.sort_values(["key", "win_start_ms", "side", "rt", "ev_id"])
+    grouped = ordered.groupby(["key", "win_start_ms", "win_end_ms", "side"], sort=False, dropna=False)
+    out = grouped.agg(
+        events=("rt", "size"), first_rt=("rt", "min"), last_rt=("rt", "max"),
+        tags=("tag", lambda s: " ".join(s.astype(str))),
+    ).reset_index()
+    out["win_start"] = pd.to_datetime(out["win_start_ms"], unit="ms", utc=True)
+    out["win_end"] = pd.to_datetime(out["win_end_ms"], unit="ms", utc=True)
+    return out[["key", "win_start", "win_end", "side", "events", "first_rt", "last_rt", "tags"]]
 
 
 def per_window_custom_function(
     spark: SparkSession, base: str, size_ms: int = 10_000, fn=summarize_sides,
     schema: str = SIDE_SUMMARY_SCHEMA,
 ) -> DataFrame:
-    """Run ``fn`` over every (key, ten-second window) group of the keyed events."""
+    """Run ``fn`` over whole (key, ten-second window) groups of the keyed events."""
     ev = load(spark, base, "keyed_event").where(F.col("key").isNotNull())
-    return apply_per_window(ev, ["key"], "rt", size_ms, fn, schema)
+    return apply_per_window_batches(ev, ["key"], "rt", size_ms, fn, schema, order_by=["rt", "ev_id"])
