@@ -146,30 +146,56 @@ def resume_behavior_counts(
 ) -> DataFrame:
     """Run the count stream, stop it after ``stop_after`` committed batches,
     restart it from the same checkpoint, run to the end and return the union
-    of everything written."""
+    of everything written before and after the restart."""
+    return run_behavior_counts(spark, base, slices, stop_after, size_ms, delay_ms).results()
+
+
+def run_behavior_counts(
+    spark: SparkSession, base: str, slices: int = 4, stop_after: int | None = None,
+    size_ms: int = 60_000, delay_ms: int = 5_000,
+) -> BehaviorCountStream:
+    """Run the count stream over click_lines to the end of input; with
+    ``stop_after`` it is stopped after that many batches and restarted from its
+    checkpoint.  Returns the finished job (results, quarantine, drops)."""
     root = scratch_dir(spark, "behavior-counts")
     lines = load(spark, base, "click_lines").select("offset", "ingest_time", "line")
     feeder = SliceFeeder(offset_slices(lines, slices), "slice_no", f"{root}/input")
     job = BehaviorCountStream(spark, f"{root}/job", size_ms, delay_ms)
     if not feeder.slices:
-        return job.results()
-    slices = list(feeder.slices)
-    feeder.feed(slices[0])
-    first = job.start(feeder.stream())
-    try:
-        drain(first)
-        for k in slices[1:stop_after]:
-            feeder.feed(k)
-            drain(first)
-    finally:
-        first.stop()
-    # Restart: a new query on the same checkpoint resumes after the last committed batch.
-    second = BehaviorCountStream(spark, f"{root}/job", size_ms, delay_ms).start(feeder.stream())
+        return job
+    slices_left = list(feeder.slices)
+    query = None
     try:
-        drain(second)
-        for k in slices[stop_after:]:
+        for i, k in enumerate(slices_left, start=1):
             feeder.feed(k)
-            drain(second)
+            if query is None:
+                query = job.start(feeder.stream())
+            drain(query)
+            if stop_after is not None and i == stop_after and i < len(slices_left):
+                query.stop()
+                # Restart: a new query on the same checkpoint resumes after the last committed batch.
+                query = BehaviorCountStream(spark, f"{root}/job", size_ms, delay_ms).start(feeder.stream())
     finally:
-        second.stop()
-    return job.finish()
+        if query is not None:
+            query.stop()
+    job.finish()
+    return job
+
+
+def channel_behavior_counts_stream(spark: SparkSession, base: str, slices: int = 4) -> DataFrame:
+    """Per-minute behaviour counts from the click-line stream, as result rows."""
+    return run_behavior_counts(spark, base, slices).results()
+
+
+def behavior_count_records(
+    spark: SparkSession, base: str, topic: str = "behavior-window-counts", folder: str | None = None,
+    bootstrap_servers: str | None = None,
+) -> DataFrame:
+    """Count lines from the stream as topic records, published or written to a folder."""
+    from tidemark.plans.clicks import topic_records
+    from tidemark.streaming.sinks import publish_records
+
+    job = run_behavior_counts(spark, base)
+    records = topic_records(job.results(), topic)
+    publish_records(records, topic, bootstrap_servers, folder or f"{job.root}/records")
+    return records

@@ -284,3 +284,112 @@ def behavior_window_self_join_stream(spark: SparkSession, base: str, size_ms: in
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/pairs")
+
+
+# -- band-join pair counts upserted per key and window ---------------------------------
+
+def band_join_window_counts_stream(
+    spark: SparkSession, base: str, band_ms: int = 3_000, size_ms: int = 4_000, slices: int = 3
+) -> DataFrame:
+    """Left and right keyed events read as streams (event time ``rt``), joined
+    within the band, with pair counts per key and right-time window upserted.
+
+    Each batch adds the counts of its new pairs to the stored counts: the batch
+    deltas are written per batch id (overwritten on replay) and the current
+    table sums them per key and window.  Join state keeps every row, since every
+    row counts however late it arrives.
+    """
+    from tidemark.plans.keyed import band_pairs
+
+    root = scratch_dir(spark, "band-counts")
+    events = load(spark, base, "keyed_event")
+    feeder = arrival_replay(events, ["ingest_time", "ev_id"], slices, f"{root}/input")
+
+    def start(stream: DataFrame):
+        pairs = band_pairs(stream, band_ms)
+        win = F.col("r_rt") - F.pmod(F.col("r_rt"), F.lit(size_ms))
+
+        def add_counts(batch: DataFrame, batch_id: int) -> None:
+            batch.groupBy("key", win.alias("_ws")).agg(F.count(F.lit(1)).alias("cnt")).write.mode(
+                "overwrite"
+            ).parquet(f"{root}/deltas/batch={batch_id}")
+
+        return (
+            pairs.writeStream.foreachBatch(add_counts)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .start()
+        )
+
+    run_replay(feeder, start)
+    deltas = spark.read.schema("key string, _ws bigint, cnt bigint, batch int").parquet(f"{root}/deltas")
+    current = deltas.groupBy("key", "_ws").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return current.select(
+        "key",
+        F.timestamp_millis("_ws").alias("win_start"),
+        F.timestamp_millis(F.col("_ws") + F.lit(size_ms)).alias("win_end"),
+        "cnt",
+    )
+
+
+# -- net results of the join changelogs ------------------------------------------------
+
+def customer_order_join_net(spark: SparkSession, base: str) -> DataFrame:
+    """The net table of the customer-order join changelog."""
+    from tidemark.operators.changelog import fold_changelog
+
+    changes = customer_order_join_stream(spark, base)
+    payload = [c for c in changes.columns if c != "is_add"]
+    return fold_changelog(changes, payload)
+
+
+def order_payment_left_join_net(spark: SparkSession, base: str) -> DataFrame:
+    """The net table of the order-payment left-join changelog."""
+    from tidemark.operators.changelog import fold_changelog
+
+    return fold_changelog(order_payment_changelog_stream(spark, base), ORDER_PAIR_COLUMNS)
+
+
+# -- alerts from time-bounded outer joins ----------------------------------------------
+
+def long_ride_alerts_stream(
+    events: DataFrame, limit_ms: int = 7_200_000, max_delay: str = "60 seconds", earlier_ms: int = 86_400_000
+) -> DataFrame:
+    """START events whose END did not come within ``limit_ms``, emitted once the
+    watermark passes the start plus the limit (a left outer join with a time
+    bound; unmatched, null-padded START rows are the alerts).
+
+    ``events`` is a stream of ride events; an END up to ``earlier_ms`` before
+    its START also counts as within the limit.
+    """
+    timed = events.withWatermark("event_time", max_delay)
+    starts = timed.where(F.col("kind") == "START").alias("s")
+    ends = timed.where(F.col("kind") == "END").select(
+        F.col("ride_id").alias("end_ride_id"), F.col("event_time").alias("end_time")
+    ).alias("e")
+    cond = (
+        (F.col("s.ride_id") == F.col("e.end_ride_id"))
+        & (F.col("e.end_time") <= F.col("s.event_time") + interval(limit_ms))
+        & (F.col("e.end_time") >= F.col("s.event_time") - interval(earlier_ms))
+    )
+    joined = starts.join(ends, cond, "left_outer")
+    return joined.where(F.col("end_ride_id").isNull()).select(
+        "ride_id", "taxi_id", "driver_id", F.col("event_time").alias("start_time")
+    )
+
+
+def unpaid_order_alerts_stream(
+    orders: DataFrame, payments: DataFrame, bound_ms: int = 3_600_000, max_delay: str = "10 minutes"
+) -> DataFrame:
+    """Orders with no payment within ``bound_ms``, emitted once the watermark
+    passes the order time plus the bound (left outer join with a time bound)."""
+    o = orders.withWatermark("order_time", max_delay).alias("o")
+    p = payments.where(F.col("order_id").isNotNull()).withWatermark("pay_time", max_delay).select(
+        F.col("order_id").alias("p_order_id"), "pay_time"
+    ).alias("p")
+    cond = (
+        (F.col("o.order_id") == F.col("p.p_order_id"))
+        & (F.col("p.pay_time") >= F.col("o.order_time"))
+        & (F.col("p.pay_time") <= F.col("o.order_time") + interval(bound_ms))
+    )
+    joined = o.join(p, cond, "left_outer")
+    return joined.where(F.col("p_order_id").isNull()).select("order_id", "product_name", "order_time")
