@@ -56,3 +56,17 @@ def test_global_numbering_is_gap_free(spark):
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     want = {r[0]: i + 1 for i, r in enumerate(order)}
     assert {r["id"]: r["row_no"] for r in got} == want
+
+
+def test_global_numbering_with_text_and_time_keys(spark):
+    import datetime as dt
+
+    rng = random.Random(9)
+    base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = [(i, f"p{rng.randint(0, 30):03d}", base + dt.timedelta(seconds=rng.randint(0, 99))) for i in range(700)]
+    df = spark.createDataFrame(rows, "id long, path string, t timestamp")
+    for order in (["path", "id"], ["t", "id"]):
+        got = {r["id"]: r["row_no"] for r in number_rows(df, order, num_ranges=6).collect()}
+        key = (lambda r: (r[1], r[0])) if order[0] == "path" else (lambda r: (r[2], r[0]))
+        want = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=key))}
+        assert got == want

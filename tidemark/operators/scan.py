@@ -6,10 +6,16 @@ table into one task, and ``Window.partitionBy(key)`` puts a hot key (one region
 or customer can hold a third of the rows) into one task.  The scan here splits
 the order itself:
 
-1. ``repartitionByRange`` on (partition keys, order keys) cuts the rows into
-   ``n`` contiguous, sample-balanced ranges.  The range index is stored as a
-   column and the result is checkpointed to the shared checkpoint folder, so the
-   ranges stay fixed if an executor is lost and the plan is recomputed.
+1. The rows are cut into ``n`` contiguous, balanced ranges of the sort key.
+   When the leading sort key is a number or a timestamp, the range is a pure
+   function of that value: ``approxQuantile`` (one pass over one column, with
+   a bounded sketch) gives ``n - 1`` split points and a binary search
+   (``Bucketizer``) maps each row to its range, so nothing is shuffled or
+   written for the ranges.  Equal leading values share a range, and the later
+   keys order rows within it.  Otherwise ``repartitionByRange`` samples the
+   composite key, the range index is stored as a column, and the result is
+   checkpointed to the shared checkpoint folder so the ranges stay fixed if an
+   executor is lost and the plan is recomputed.
 2. A window per (range, partition key) computes local running values.
 3. Totals per (range, partition key) are aggregated (map-side combined).  Only a
    segment that crosses a range boundary needs a carry from earlier ranges, and
@@ -27,8 +33,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.session import checkpoint_root
 
@@ -55,16 +63,49 @@ def default_ranges(df: DataFrame) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism, 1)
 
 
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def _sortable_number(df: DataFrame, key: str) -> Column | None:
+    """The key as a double whose order follows the key's order, if it has one."""
+    dtype = df.schema[key].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        value = F.unix_micros(F.col(key).cast("timestamp")).cast("double")
+    elif isinstance(dtype, T.DateType):
+        value = F.unix_date(F.col(key)).cast("double")
+    elif isinstance(dtype, _NUMERIC):
+        value = F.col(key).cast("double")
+    else:
+        return None
+    # Nulls sort first, like the scan's ordering.
+    return F.coalesce(value, F.lit(float("-inf")))
+
+
+def quantile_ranges(df: DataFrame, key: str, value: Column, n: int) -> DataFrame:
+    """Tag rows with a range index computed from approximate quantiles of ``value``."""
+    probe = df.select(value.alias("_tm_q"))
+    splits = probe.approxQuantile("_tm_q", [i / n for i in range(1, n)], 1.0 / (10 * n))
+    inner = sorted({s for s in splits if s not in (float("inf"), float("-inf"))})
+    edges = [float("-inf"), *inner, float("inf")]
+    bucketizer = Bucketizer(splits=edges, inputCol="_tm_q", outputCol=BUCKET, handleInvalid="keep")
+    tagged = bucketizer.transform(df.withColumn("_tm_q", value))
+    return tagged.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_tm_q")
+
+
 def range_buckets(
-    df: DataFrame, keys: Sequence[str], num_ranges: int | None = None
+    df: DataFrame, keys: Sequence[str], num_ranges: int | None = None, by_value: bool = True
 ) -> DataFrame:
-    """Tag rows with the index of their contiguous key range and checkpoint.
+    """Tag rows with the index of their contiguous key range.
 
-    Range ``i`` holds only keys below those of range ``i + 1``.  Because the
-    index is materialized, later stages can group and join on it safely.
+    Range ``i`` holds only keys below those of range ``i + 1``.  The index is
+    either a pure function of the leading key (numbers and timestamps) or
+    materialized by a checkpoint, so later stages can group and join on it safely.
     """
-    checkpoint_root(df.sparkSession)
     n = num_ranges or default_ranges(df)
+    value = _sortable_number(df, keys[0]) if by_value else None
+    if value is not None:
+        return quantile_ranges(df, keys[0], value, n)
+    checkpoint_root(df.sparkSession)
     tagged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
     tagged = tagged.withColumn(BUCKET, F.spark_partition_id())
     return tagged.checkpoint(eager=True)
@@ -108,7 +149,9 @@ def running(
     staged = df
     for name, val in values.items():
         staged = staged.withColumn(f"_tm_v_{name}", val)
-    ranged = range_buckets(staged, part + order, num_ranges)
+    # With partition keys the leading key is the partition key; value ranges
+    # only help when it is the order itself.
+    ranged = range_buckets(staged, part + order, num_ranges, by_value=not part)
 
     w = Window.partitionBy(BUCKET, *part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
