@@ -129,3 +129,17 @@ def test_approximate_visitors_within_tolerance(spark, sf_small):
     for r in approx:
         uv = exact[(r.region, r.win_start)]
         assert abs(r.uv_approx - uv) <= (1 if uv <= 10 else 0.15 * uv)
+
+
+def test_left_join_changelog_folds_to_left_join(spark, data_root):
+    from tidemark.plans import trade
+
+    for tables in ("sf0.01", "odd"):
+        base = os.path.join(data_root, tables)
+        orders, pays = load(spark, base, "trade_order"), load(spark, base, "payment")
+        log = trade.left_join_changelog(orders, pays)
+        assert log.where(~F.col("is_add")).count() > 0
+        seqs = [r.seq for r in log.select("seq").collect()]
+        assert sorted(seqs) == list(range(1, len(seqs) + 1))
+        folded = Counter(map(tuple, fold_changelog(log, trade.PAIR_COLUMNS).collect()))
+        assert folded == Counter(map(tuple, trade.order_payment_left_join(spark, base).collect()))

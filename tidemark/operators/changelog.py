@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def multiplicities(changelog: DataFrame, payload: Sequence[str]) -> DataFrame:
     sign = F.when(F.col("is_add"), 1).otherwise(-1)
@@ -41,3 +43,96 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     retract = old.exceptAll(new).withColumn("is_add", F.lit(False))
     add = new.exceptAll(old).withColumn("is_add", F.lit(True))
     return retract.unionByName(add).select("is_add", *old.columns)
+
+
+def outer_join_changelog(
+    tagged: DataFrame,
+    key: str,
+    side_col: str,
+    preserved: str,
+    other: str,
+    preserved_cols: Sequence[tuple[str, str]],
+    other_cols: Sequence[tuple[str, str]],
+    order: Sequence[str],
+    other_first: bool = True,
+) -> DataFrame:
+    """Changelog, in arrival order, of ``preserved`` OUTER JOIN ``other`` on ``key``.
+
+    Event model: a preserved row arriving after rows of the other side with its
+    key adds one joined row per such row; otherwise it adds a padded row.  Only
+    preserved rows that arrive before the first other-side row of their key are
+    ever padded, so only that first row retracts: it withdraws each padded row,
+    then adds every pair with earlier preserved rows.  Later other-side rows only
+    add pairs.  A null key never matches.
+
+    ``seq`` is the global position of a change: the number of changes emitted by
+    earlier arrivals (a distributed prefix sum over ``order``) plus its place
+    within its own arrival (retractions first, then additions in the partner's
+    arrival order).  Every pair comes from one equi-join on the key, like the
+    plain outer join.  ``order`` must not tie a preserved row with an
+    other-side row.  Output: seq, is_add, payload (mapped columns).
+    """
+    from tidemark.operators.scan import Agg, running
+
+    rows = tagged.select(*{*(src for _, src in preserved_cols), *(src for _, src in other_cols), key, side_col, *order})
+    rows = rows.withColumn("_is_p", (F.col(side_col) == preserved).cast("int")).withColumn(
+        "_is_o", (F.col(side_col) == other).cast("int")
+    )
+    keyed = running(
+        rows.where(F.col(key).isNotNull()),
+        list(order),
+        {"_co": Agg("sum", "_is_o", inclusive=False), "_cp": Agg("sum", "_is_p", inclusive=False)},
+        partition_by=[key],
+    )
+    unkeyed = rows.where(F.col(key).isNull()).withColumn("_co", F.lit(0).cast("bigint")).withColumn(
+        "_cp", F.lit(0).cast("bigint")
+    )
+    counted = keyed.unionByName(unkeyed)
+    first_o = (F.col("_is_o") == 1) & (F.col("_co") == 0)
+    emitted = (
+        F.when(F.col(key).isNull(), F.col("_is_p"))
+        .when(F.col("_is_p") == 1, F.greatest(F.col("_co"), F.lit(1)))
+        .when(first_o, 2 * F.col("_cp"))
+        .otherwise(F.col("_cp"))
+    )
+    based = running(counted.withColumn("_emit", emitted), list(order), {"_base": Agg("sum", "_emit", inclusive=False)})
+    # Four branches below read the scanned rows: materialize them once (this
+    # also cuts the lineage of the two scans).
+    checkpoint_root(tagged.sparkSession)
+    based = based.withColumn("_arr", F.struct(*[F.col(c) for c in order])).checkpoint(eager=True)
+
+    def side(flag: str, cols, tag: str) -> DataFrame:
+        return based.where((F.col(flag) == 1) & (F.col(key).isNotNull() if tag == "o" else F.lit(True))).select(
+            F.col(key).alias(f"_{tag}_key"),
+            *[F.col(src).alias(out) for out, src in cols],
+            *[F.col(c).alias(f"_{tag}{c}") for c in ("_arr", "_co", "_cp", "_base")],
+        )
+
+    p = side("_is_p", preserved_cols, "p")
+    o = side("_is_o", other_cols, "o")
+    p_names = [out for out, _ in preserved_cols]
+    o_names = [out for out, _ in other_cols]
+    schema = dict((f.name, f.dataType) for f in tagged.schema.fields)
+    o_null = [F.lit(None).cast(schema[src]).alias(out) for out, src in other_cols]
+    payload = (o_names + p_names) if other_first else (p_names + o_names)
+
+    def shaped(frame: DataFrame, seq, is_add: bool, padded: bool) -> DataFrame:
+        cols = {n: F.col(n) for n in p_names}
+        if padded:
+            cols.update(dict(zip(o_names, o_null)))
+        else:
+            cols.update({n: F.col(n) for n in o_names})
+        return frame.select(seq.alias("seq"), F.lit(is_add).alias("is_add"), *[cols[n].alias(n) for n in payload])
+
+    pads = shaped(
+        p.where(F.col("_p_key").isNull() | (F.col("_p_co") == 0)), F.col("_p_base") + 1, True, True
+    )
+    pairs = o.join(p, o["_o_key"] == p["_p_key"], "inner")
+    o_first = pairs.where(F.col("_o_arr") < F.col("_p_arr"))
+    at_p = shaped(o_first, F.col("_p_base") + F.col("_o_co") + 1, True, False)
+    p_first = pairs.where(F.col("_o_arr") > F.col("_p_arr"))
+    retracted = F.when(F.col("_o_co") == 0, F.col("_o_cp")).otherwise(0)
+    at_o = shaped(p_first, F.col("_o_base") + retracted + F.col("_p_cp") + 1, True, False)
+    retract = shaped(p_first.where(F.col("_o_co") == 0), F.col("_o_base") + F.col("_p_cp") + 1, False, True)
+    out = pads.unionByName(at_p).unionByName(at_o).unionByName(retract)
+    return out.select(F.col("seq").cast("bigint"), "is_add", *payload)

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Agg, running
+from tidemark.session import checkpoint_root
 
 ON_TIME = "on_time"
 REFIRE = "refire"
@@ -126,9 +127,11 @@ def firings(
     is_refire, size, fired_total, event_total; drops has key and dropped.
     """
     labeled = classify(rows, t_col, arrival_cols, size_ms, delay_ms, lateness_ms, num_ranges)
+    # Labels feed three branches (on-time counts, refires, drops): materialize once.
+    checkpoint_root(rows.sparkSession)
     labeled = labeled.select(
         F.col(key_col).alias("_key"), "_ws", "_we", "_arr", "_trigger", "status"
-    )
+    ).checkpoint(eager=True)
 
     on_time = labeled.where(F.col("status") == ON_TIME).groupBy("_key", "_ws", "_we").agg(
         F.count(F.lit(1)).alias("_on"), F.first("_trigger").alias("_trig")

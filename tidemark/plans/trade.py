@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.changelog import outer_join_changelog
 from tidemark.operators.joins import interval
 from tidemark.operators.scan import number_rows
 from tidemark.operators.windows import windowed_agg
 from tidemark.functions.time import format_millis
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 
 HOUR = 3_600_000
@@ -80,6 +82,44 @@ def order_payment_left_join(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def left_join_changelog(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The left join as a changelog in arrival order (ingest time; an order
+    before a payment ingested at the same instant): an order is padded until
+    its first payment arrives, and that payment retracts the padding."""
+    o = orders.select(
+        F.lit("order").alias("side"), "order_id", "product_name", "order_time",
+        F.lit(None).cast("string").alias("pay_type"), F.lit(None).cast("timestamp").alias("pay_time"),
+        "ingest_time", F.lit(0).alias("_side_rank"), F.col("order_id").alias("_tie"),
+    )
+    p = payments.where(F.col("order_id").isNotNull()).select(
+        F.lit("payment").alias("side"), "order_id", F.lit(None).cast("string").alias("product_name"),
+        F.lit(None).cast("timestamp").alias("order_time"), "pay_type", "pay_time", "ingest_time",
+        F.lit(1).alias("_side_rank"), F.lpad(F.col("pay_id").cast("string"), 20, "0").alias("_tie"),
+    )
+    return outer_join_changelog(
+        o.unionByName(p), "order_id", "side", "order", "payment",
+        preserved_cols=[("order_id", "order_id"), ("product_name", "product_name"), ("order_time", "order_time")],
+        other_cols=[("pay_type", "pay_type"), ("pay_time", "pay_time")],
+        order=["ingest_time", "_side_rank", "_tie"], other_first=False,
+    )
+
+
+def order_payment_left_join_job(
+    spark: SparkSession, base: str, changelog_path: str | None = None
+) -> DataFrame:
+    """Write the left join's changelog to ``changelog_path`` (if given) and
+    return its net result, computed directly as a left join."""
+    orders, payments = load(spark, base, "trade_order"), load(spark, base, "payment")
+    if changelog_path:
+        left_join_changelog(orders, payments).write.mode("overwrite").parquet(changelog_path)
+    return order_payment_left_join(spark, base)
+
+
+def order_payment_left_join_with_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """The left join, after emitting its changelog to a fresh scratch folder."""
+    return order_payment_left_join_job(spark, base, scratch_dir(spark, "left-join-changelog"))
+
+
 ORDER_PAYMENT_LEFT_JOIN_SQL = """
 SELECT t.order_id, t.product_name, t.order_time, p.pay_type, p.pay_time
 FROM trade_order t LEFT JOIN payment p ON t.order_id = p.order_id

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.changelog import fold_changelog
-from tidemark.operators.scan import Agg, running
+from tidemark.operators.changelog import fold_changelog, outer_join_changelog
 from tidemark.sources.tables import load
 
 A_COLS = ["a_row_id", "a_id", "product1", "amount1"]
@@ -82,75 +81,17 @@ TWIN_ORDER_FILTER_SQL = f"SELECT * FROM ({TWIN_ORDER_RIGHT_JOIN_SQL}) WHERE amou
 def outer_changelog(orders: DataFrame) -> DataFrame:
     """The right join emitted as a changelog in arrival order.
 
-    A B row arriving after A rows of its key adds one joined row per A row;
-    otherwise it adds a padded row.  Only B rows that arrive before the first A
-    row of their key are ever padded, so only that first A row retracts: it
-    withdraws each padded row and then adds every pair with earlier B rows.
-    Later A rows only add pairs.  ``seq`` is the global position of a change:
-    the number of changes emitted by earlier arrivals (a distributed prefix sum)
-    plus the change's place within its own arrival.  Every pair is found by one
-    equi-join on the order number, as in the batch right join.
+    B rows are the preserved side: a B row is padded unless an A row of its
+    order number arrived earlier, and the first A row of a key retracts the
+    padding of the B rows before it (see
+    :func:`tidemark.operators.changelog.outer_join_changelog`).
     """
-    is_a = (F.col("stream") == "A").cast("int")
-    is_b = (F.col("stream") == "B").cast("int")
-    rows = orders.select(*ARRIVAL, "stream", "order_no", "product", "amount").withColumn(
-        "_is_a", is_a
-    ).withColumn("_is_b", is_b)
-    keyed = running(
-        rows.where(F.col("order_no").isNotNull()),
-        ARRIVAL,
-        {"_ca": Agg("sum", "_is_a", inclusive=False), "_cb": Agg("sum", "_is_b", inclusive=False)},
-        partition_by=["order_no"],
+    return outer_join_changelog(
+        orders, "order_no", "stream", "B", "A",
+        preserved_cols=[("b_row_id", "row_id"), ("b_id", "order_no"), ("product2", "product"), ("amount2", "amount")],
+        other_cols=[("a_row_id", "row_id"), ("a_id", "order_no"), ("product1", "product"), ("amount1", "amount")],
+        order=ARRIVAL,
     )
-    unkeyed = rows.where(F.col("order_no").isNull()).withColumn("_ca", F.lit(0).cast("bigint")).withColumn(
-        "_cb", F.lit(0).cast("bigint")
-    )
-    counted = keyed.unionByName(unkeyed)
-    first_a = (F.col("_is_a") == 1) & (F.col("_ca") == 0)
-    emitted = (
-        F.when(F.col("order_no").isNull(), F.col("_is_b"))
-        .when(F.col("_is_b") == 1, F.greatest(F.col("_ca"), F.lit(1)))
-        .when(first_a, 2 * F.col("_cb"))
-        .otherwise(F.col("_cb"))
-    )
-    based = running(
-        counted.withColumn("_emit", emitted), ARRIVAL, {"_base": Agg("sum", "_emit", inclusive=False)}
-    ).withColumn("_arr", F.struct(*ARRIVAL))
-
-    a = based.where((F.col("stream") == "A") & F.col("order_no").isNotNull()).select(
-        F.col("row_id").alias("a_row_id"), F.col("order_no").alias("a_id"),
-        F.col("product").alias("product1"), F.col("amount").alias("amount1"),
-        F.col("_arr").alias("_a_arr"), F.col("_ca").alias("_a_ca"), F.col("_cb").alias("_a_cb"),
-        F.col("_base").alias("_a_base"),
-    )
-    b = based.where(F.col("stream") == "B").select(
-        F.col("row_id").alias("b_row_id"), F.col("order_no").alias("b_id"),
-        F.col("product").alias("product2"), F.col("amount").alias("amount2"),
-        F.col("_arr").alias("_b_arr"), F.col("_ca").alias("_b_ca"), F.col("_cb").alias("_b_cb"),
-        F.col("_base").alias("_b_base"),
-    )
-    padded_cols = [F.lit(None).cast(t).alias(c) for c, t in
-                   zip(A_COLS, ["bigint", "bigint", "string", "int"])]
-    padded = b.where(F.col("b_id").isNull() | (F.col("_b_ca") == 0)).select(
-        (F.col("_b_base") + 1).alias("seq"), F.lit(True).alias("is_add"), *padded_cols, *B_COLS
-    )
-    pairs = a.join(b, a["a_id"] == b["b_id"], "inner")
-    a_first = pairs.where(F.col("_a_arr") < F.col("_b_arr"))
-    at_b = a_first.select(
-        (F.col("_b_base") + F.col("_a_ca") + 1).alias("seq"), F.lit(True).alias("is_add"), *A_COLS, *B_COLS
-    )
-    b_first = pairs.where(F.col("_a_arr") > F.col("_b_arr"))
-    retracted = F.when(F.col("_a_ca") == 0, F.col("_a_cb")).otherwise(0)
-    at_a = b_first.select(
-        (F.col("_a_base") + retracted + F.col("_b_cb") + 1).alias("seq"), F.lit(True).alias("is_add"),
-        *A_COLS, *B_COLS,
-    )
-    retractions = b_first.where(F.col("_a_ca") == 0).select(
-        (F.col("_a_base") + F.col("_b_cb") + 1).alias("seq"), F.lit(False).alias("is_add"),
-        *padded_cols, *B_COLS,
-    )
-    out = padded.unionByName(at_b).unionByName(at_a).unionByName(retractions)
-    return out.select(F.col("seq").cast("bigint"), "is_add", *PAYLOAD)
 
 
 def twin_order_outer_changelog(spark: SparkSession, base: str) -> DataFrame:

@@ -71,34 +71,47 @@ class BehaviorCountStream:
         result.select("line").write.mode("overwrite").text(self._path("lines", tag))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: classify, merge, close windows, save state."""
+        """foreachBatch body: classify, merge, close windows, save state.
+
+        The batch is read several times (quarantine, drops, counts), so its
+        parsed and labeled forms are persisted for the duration of the call.
+        """
         top, pending = self._previous(batch_id)
-        parsed = parse_lines(batch.select("offset", "ingest_time", "line"))
-        parsed.where(~F.col("valid")).join(batch.select("offset", "line"), "offset").select(
-            "offset", "line"
-        ).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-        valid = parsed.where(F.col("valid")).select("offset", "ts", "channel", "behavior", F.lit(False).alias("_seed"))
-        if top is not None:
-            seed = self.spark.createDataFrame(
-                [(-(2**63), top, None, None, True)], "offset bigint, ts bigint, channel string, behavior string, _seed boolean"
+        parsed = parse_lines(batch.select("offset", "ingest_time", "line")).persist()
+        labeled = None
+        try:
+            parsed.where(~F.col("valid")).join(batch.select("offset", "line"), "offset").select(
+                "offset", "line"
+            ).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+            valid = parsed.where(F.col("valid")).select(
+                "offset", "ts", "channel", "behavior", F.lit(False).alias("_seed")
             )
-            valid = valid.unionByName(seed)
-        labeled = classify(valid, "ts", ["offset"], self.size_ms, self.delay_ms).where(~F.col("_seed"))
-        kept = labeled.where(F.col("status") == ON_TIME)
-        labeled.where(F.col("status") != ON_TIME).select("offset", "ts", "channel", "behavior").write.mode(
-            "overwrite"
-        ).parquet(self._path("dropped", batch_id))
-        counts = kept.groupBy("_ws", "channel", "behavior").agg(F.count(F.lit(1)).alias("cnt"))
-        merged = pending.unionByName(counts).groupBy("_ws", "channel", "behavior").agg(
-            F.sum("cnt").cast("bigint").alias("cnt")
-        )
-        batch_top = valid.agg(F.max("ts")).first()[0]
+            if top is not None:
+                seed = self.spark.createDataFrame(
+                    [(-(2**63), top, None, None, True)],
+                    "offset bigint, ts bigint, channel string, behavior string, _seed boolean",
+                )
+                valid = valid.unionByName(seed)
+            labeled = classify(valid, "ts", ["offset"], self.size_ms, self.delay_ms).where(~F.col("_seed")).persist()
+            labeled.where(F.col("status") != ON_TIME).select("offset", "ts", "channel", "behavior").write.mode(
+                "overwrite"
+            ).parquet(self._path("dropped", batch_id))
+            counts = labeled.where(F.col("status") == ON_TIME).groupBy("_ws", "channel", "behavior").agg(
+                F.count(F.lit(1)).alias("cnt")
+            )
+            merged = pending.unionByName(counts).groupBy("_ws", "channel", "behavior").agg(
+                F.sum("cnt").cast("bigint").alias("cnt")
+            )
+            batch_top = valid.agg(F.max("ts")).first()[0]
+        finally:
+            parsed.unpersist()
         new_top = batch_top if top is None else (top if batch_top is None else max(top, batch_top))
         closed = F.lit(False) if new_top is None else (
             F.col("_ws") + F.lit(self.size_ms - 1) <= F.lit(new_top - self.delay_ms)
         )
         # The open-window table is small; materialize it once for both writes below.
         merged = merged.withColumn("_closed", closed).checkpoint(eager=True)
+        labeled.unpersist()
         self._emit(merged.where(F.col("_closed")).drop("_closed"), str(batch_id))
         merged.where(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(self._path("pending", batch_id))
         self.spark.createDataFrame([(new_top,)], "top bigint").write.mode("overwrite").parquet(
