@@ -56,3 +56,71 @@ def test_keyed_state_changelogs(spark, small, con):
     assert left.where("NOT is_add").count() > 0
     folded = Counter(map(tuple, fold_changelog(left, trade.PAIR_COLUMNS).collect()))
     assert folded == Counter(map(tuple, trade.order_payment_left_join(spark, small).collect()))
+
+
+def test_firing_stream_carries_totals_across_restart(spark, small, con):
+    from tidemark.plans import keyed
+    from tidemark.streaming.firings import run_firings
+    from tidemark.sources.tables import load
+
+    job = run_firings(spark, load(spark, small, "keyed_event"), "key", "rt", ["ingest_time", "ev_id"],
+                      10_000, 3_000, 5_000, slices=3, stop_after=2)
+    assert_same(job.firings(), con, keyed.LATE_REFIRE_TOTALS_SQL)
+    _, batch_drops = keyed.late_refire_totals_with_drops(spark, small)
+    assert Counter(map(tuple, job.drops().collect())) == Counter(map(tuple, batch_drops.collect()))
+
+
+def _run_to_end(stream_df, folder):
+    query = (
+        stream_df.writeStream.format("parquet")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{folder}/out")
+    )
+    query.awaitTermination()
+    return query
+
+
+def test_long_ride_alerts_once_two_hours_pass(spark, tmp_path):
+    import datetime as dt
+
+    from tidemark.streaming.tables import RIDE_EVENT_SCHEMA
+
+    t0 = dt.datetime(2024, 3, 4, 8, 0, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def ride(rid, start, end):
+        rows = [(rid, "START", start, epoch, -73.9, 40.7, -73.9, 40.7, 1, f"T{rid}", f"D{rid}")]
+        if end is not None:
+            rows.append((rid, "END", end, start, -73.9, 40.7, -73.9, 40.7, 1, f"T{rid}", f"D{rid}"))
+        return rows
+
+    # Made-up rides: 1 ends in time, 2 ends late, 3 never ends, 9 is a later ride that moves the watermark.
+    rows = ride(1, t0, t0 + h) + ride(2, t0, t0 + 3 * h) + ride(3, t0 + h / 6, None) + ride(9, t0 + 10 * h, t0 + 10 * h + h / 60)
+    src = str(tmp_path / "events")
+    spark.createDataFrame(rows, RIDE_EVENT_SCHEMA).write.parquet(src)
+    stream = spark.readStream.schema(RIDE_EVENT_SCHEMA).parquet(src)
+    _run_to_end(jobs.long_ride_alerts_stream(stream), str(tmp_path / "run"))
+    alerts = sorted(r.ride_id for r in spark.read.parquet(str(tmp_path / "run/out")).collect())
+    assert alerts == [2, 3]
+
+
+def test_unpaid_order_alerts_once_the_hour_passes(spark, tmp_path):
+    import datetime as dt
+
+    from tidemark.sources.tables import TABLE_SCHEMAS
+
+    t0 = dt.datetime(2024, 3, 4, 8, 0, tzinfo=dt.timezone.utc)
+    m = dt.timedelta(minutes=1)
+    # Made-up orders: 1 paid in time, 2 paid two hours later, 3 never paid, 9 moves the watermarks.
+    orders = [("O1", "pen", t0, t0), ("O2", "cup", t0, t0), ("O3", "mug", t0, t0), ("O9", "hat", t0 + 600 * m, t0 + 600 * m)]
+    pays = [(1, "O1", "card", t0 + 30 * m, t0 + 30 * m), (2, "O2", "cash", t0 + 120 * m, t0 + 120 * m),
+            (9, "O9", "card", t0 + 601 * m, t0 + 601 * m)]
+    spark.createDataFrame(orders, TABLE_SCHEMAS["trade_order"]).write.parquet(str(tmp_path / "orders"))
+    spark.createDataFrame(pays, TABLE_SCHEMAS["payment"]).write.parquet(str(tmp_path / "pays"))
+    o = spark.readStream.schema(TABLE_SCHEMAS["trade_order"]).parquet(str(tmp_path / "orders"))
+    p = spark.readStream.schema(TABLE_SCHEMAS["payment"]).parquet(str(tmp_path / "pays"))
+    _run_to_end(jobs.unpaid_order_alerts_stream(o, p), str(tmp_path / "run"))
+    alerts = sorted(r.order_id for r in spark.read.parquet(str(tmp_path / "run/out")).collect())
+    assert alerts == ["O2", "O3"]
