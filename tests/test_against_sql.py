@@ -62,6 +62,8 @@ CASES = [
     (taxi.ride_fare_join, taxi.RIDE_FARE_JOIN_SQL),
     (taxi.long_rides, taxi.LONG_RIDES_SQL),
     (taxi.driver_hourly_tips, taxi.DRIVER_HOURLY_TIPS_SQL),
+    (access.region_late_drops, access.REGION_LATE_DROPS_SQL),
+    (keyed.keyed_late_drops, keyed.KEYED_LATE_DROPS_SQL),
 ]
 
 _DUCKS = {}

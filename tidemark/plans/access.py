@@ -240,6 +240,12 @@ def region_late_refires_with_drops(
     return firings(pa, "region", "access_time", ARRIVAL, size_ms, delay_ms, lateness_ms)
 
 
+def region_late_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Page accesses dropped per region by the two-minute windows with one
+    minute of allowed lateness: rows that came too late even to refire."""
+    return region_late_refires_with_drops(spark, base)[1]
+
+
 def refire_sql(table: str, key: str, t: str, arrival: str, size: int, delay: int, lateness: int,
                where: str) -> str:
     """DuckDB statement of the firing model, evaluated row by row in arrival order."""
@@ -322,3 +328,19 @@ SELECT arrival_no, (arrival_no - 1) // 10000 + 1 AS slice_no,
        access_id, access_time, region, user_id, page_url, ingest_time
 FROM (SELECT row_number() OVER (ORDER BY ingest_time, access_id) AS arrival_no, * FROM page_access)
 """
+
+
+def drops_sql(table: str, key: str, t: str, arrival: str, size: int, delay: int, lateness: int, where: str) -> str:
+    """DuckDB statement counting the rows the firing model drops, per key."""
+    return f"""
+WITH r AS (SELECT {key} AS key, {t} AS t, row_number() OVER (ORDER BY {arrival}) AS arr FROM {table} WHERE {where}),
+w AS (SELECT *, max(t) OVER (ORDER BY arr ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay} AS wm,
+             t - t % {size} + {size} AS we FROM r)
+SELECT key, count(*)::BIGINT AS dropped FROM w WHERE wm >= we - 1 + {lateness} GROUP BY key
+"""
+
+
+REGION_LATE_DROPS_SQL = drops_sql(
+    "page_access", "region", "access_time", "ingest_time, access_id", 120_000, 5_000, 60_000,
+    "region IS NOT NULL AND access_time IS NOT NULL",
+)

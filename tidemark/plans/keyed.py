@@ -96,6 +96,11 @@ def late_refire_totals_with_drops(
     return firings(ev, "key", "rt", ARRIVAL, size_ms, delay_ms, lateness_ms)
 
 
+def keyed_late_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed events dropped per key by the ten-second windows with 5 s lateness."""
+    return late_refire_totals_with_drops(spark, base)[1]
+
+
 def _late_refire_sql() -> str:
     from tidemark.plans.access import refire_sql
 
@@ -104,6 +109,15 @@ def _late_refire_sql() -> str:
 
 LATE_REFIRE_TOTALS_SQL = _late_refire_sql()
 
+
+def _drops_sql() -> str:
+    from tidemark.plans.access import drops_sql
+
+    return drops_sql("keyed_event", "key", "rt", "ingest_time, ev_id", 10_000, 3_000, 5_000, "key IS NOT NULL")
+
+
+KEYED_LATE_DROPS_SQL = _drops_sql()
+
 # Token separators: any run of characters other than ASCII letters, digits and underscore.
 NON_WORD = r"[^A-Za-z0-9_]+"
 
