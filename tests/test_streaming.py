@@ -124,3 +124,11 @@ def test_unpaid_order_alerts_once_the_hour_passes(spark, tmp_path):
     _run_to_end(jobs.unpaid_order_alerts_stream(o, p), str(tmp_path / "run"))
     alerts = sorted(r.order_id for r in spark.read.parquet(str(tmp_path / "run/out")).collect())
     assert alerts == ["O2", "O3"]
+
+
+def test_rolling_max_stream_upserts_late_sales(spark, small, con):
+    from tidemark.plans import items
+    from tidemark.streaming.rolling import item_rolling_max_price_stream
+
+    assert_same(item_rolling_max_price_stream(spark, small, slices=3, stop_after=1), con,
+                items.ITEM_ROLLING_MAX_PRICE_SQL)
