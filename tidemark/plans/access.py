@@ -15,6 +15,7 @@ from tidemark.operators.scan import number_rows
 from tidemark.operators.sessions import sessionize
 from tidemark.operators.watermarks import bounded_trace
 from tidemark.operators.windows import windowed_agg
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 
 ARRIVAL = ["ingest_time", "access_id"]
@@ -204,6 +205,11 @@ def late_access_drops(
     return out
 
 
+def late_access_drops_job(spark: SparkSession, base: str) -> DataFrame:
+    """late_access_drops with the dropped rows written to a side table in a fresh scratch folder."""
+    return late_access_drops(spark, base, dropped_path=scratch_dir(spark, "dropped-accesses"))
+
+
 LATE_ACCESS_DROPS_SQL = """
 WITH r AS (
   SELECT row_number() OVER (ORDER BY ingest_time, access_id) AS arrival_no, access_id, access_time,

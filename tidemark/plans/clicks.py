@@ -16,6 +16,7 @@ from tidemark.functions.text import field, format_delimited, is_integer_text, sp
 from tidemark.functions.time import format_millis
 from tidemark.operators.joins import window_self_join
 from tidemark.operators.lateness import ON_TIME, classify
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 
 TAB = "\t"
@@ -76,6 +77,11 @@ FROM (SELECT *, coalesce(len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+')
 PARSE_CLICK_LINES_SQL = parsed_lines_sql()
 
 
+def parse_click_lines_job(spark: SparkSession, base: str) -> DataFrame:
+    """parse_click_lines with its quarantine written to a fresh scratch folder."""
+    return parse_click_lines(spark, base, quarantine_path=scratch_dir(spark, "click-quarantine"))
+
+
 def behavior_counts(
     parsed: DataFrame, size_ms: int = MINUTE, delay_ms: int = 5_000
 ) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from tidemark.functions.json import json_envelope
 from tidemark.functions.text import concat_around
 from tidemark.functions.time import parse_datetime_strict
 from tidemark.operators.scan import Agg, running
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import load, named_table
 
 
@@ -128,6 +129,11 @@ def parse_order_times(spark: SparkSession, base: str, quarantine_path: str | Non
     return out
 
 
+def parse_order_times_job(spark: SparkSession, base: str) -> DataFrame:
+    """parse_order_times with bad rows written to a fresh scratch folder."""
+    return parse_order_times(spark, base, quarantine_path=scratch_dir(spark, "order-time-quarantine"))
+
+
 PARSE_ORDER_TIMES_SQL = """
 SELECT o_id, o_time, ts AS order_ts, epoch_ms(ts)::BIGINT AS order_ms,
        CASE WHEN o_time IS NULL THEN 'null' WHEN ts IS NOT NULL THEN 'ok' ELSE 'bad' END AS status

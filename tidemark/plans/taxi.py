@@ -18,6 +18,7 @@ from tidemark.functions.text import field, is_decimal_text, is_integer_text, spl
 from tidemark.functions.time import parse_datetime_strict, time_diff_ms
 from tidemark.operators.scan import number_rows
 from tidemark.operators.windows import windowed_agg
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 
 HOUR = 3_600_000
@@ -121,6 +122,12 @@ def trips_to_ride_events(
     return out
 
 
+def trips_to_ride_events_job(spark: SparkSession, base: str) -> DataFrame:
+    """trips_to_ride_events writing the CSV event log and the quarantine to a fresh scratch folder."""
+    root = scratch_dir(spark, "ride-events")
+    return trips_to_ride_events(spark, base, f"{root}/events", f"{root}/quarantine")
+
+
 def write_event_log(events: DataFrame, path: str) -> None:
     """Write events as CSV files whose order follows ``position``."""
     (
@@ -203,6 +210,12 @@ def fares_to_records(
     return out
 
 
+def fares_to_records_job(spark: SparkSession, base: str) -> DataFrame:
+    """fares_to_records writing the CSV records and the quarantine to a fresh scratch folder."""
+    root = scratch_dir(spark, "fare-records")
+    return fares_to_records(spark, base, f"{root}/records", f"{root}/quarantine")
+
+
 def _fares_sql() -> str:
     dt = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
     dec = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'"
