@@ -30,7 +30,6 @@ from tidemark.operators.lateness import first_arrival_from
 from tidemark.operators.scan import Agg, running
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
-from tidemark.streaming.runner import drain
 
 WINDOWS = "_key string, _ws bigint, on_count bigint, fired boolean, refires bigint"
 TOTALS = "_key string, last_seq bigint, fired_sum bigint, event_sum bigint"

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tidemark.plans.items import rolling_max
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
-from tidemark.streaming.runner import drain
 
 SALE_SCHEMA = "seq bigint, item_id string, item_type string, on_sell_time bigint, price int"
 RESULT_COLUMNS = ["seq", "item_id", "item_type", "on_sell_time", "price", "max_price"]
