@@ -70,3 +70,26 @@ def test_global_numbering_with_text_and_time_keys(spark):
         key = (lambda r: (r[1], r[0])) if order[0] == "path" else (lambda r: (r[2], r[0]))
         want = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=key))}
         assert got == want
+
+
+def test_running_sum_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=6, deadline=None)
+    @given(
+        st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 20), st.integers(-5, 5)), min_size=1, max_size=60),
+        st.integers(1, 9),
+    )
+    def check(rows, ranges):
+        data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
+        df = spark.createDataFrame(data, "id long, key string, t long, v long")
+        got = {r["id"]: r["s"] for r in running(df, ["t", "id"], {"s": Agg("sum", "v")}, ["key"], ranges).collect()}
+        want = {}
+        for key in {r[1] for r in data}:
+            total = 0
+            for r in sorted((r for r in data if r[1] == key), key=lambda r: (r[2], r[0])):
+                total += r[3]
+                want[r[0]] = total
+        assert got == want
+
+    check()

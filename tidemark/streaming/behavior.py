@@ -195,20 +195,20 @@ def run_behavior_counts(
     return job
 
 
-def channel_behavior_counts_stream(spark: SparkSession, base: str, slices: int = 4) -> DataFrame:
+def channel_behavior_counts_stream(spark: SparkSession, base: str, slices: int = 2) -> DataFrame:
     """Per-minute behaviour counts from the click-line stream, as result rows."""
     return run_behavior_counts(spark, base, slices).results()
 
 
 def behavior_count_records(
     spark: SparkSession, base: str, topic: str = "behavior-window-counts", folder: str | None = None,
-    bootstrap_servers: str | None = None,
+    bootstrap_servers: str | None = None, slices: int = 2,
 ) -> DataFrame:
     """Count lines from the stream as topic records, published or written to a folder."""
     from tidemark.plans.clicks import topic_records
     from tidemark.streaming.sinks import publish_records
 
-    job = run_behavior_counts(spark, base)
+    job = run_behavior_counts(spark, base, slices)
     records = topic_records(job.results(), topic)
     publish_records(records, topic, bootstrap_servers, folder or f"{job.root}/records")
     return records
