@@ -194,3 +194,12 @@ def test_sliding_sums_and_sessions(spark):
                  for r in access.region_sessions(spark, base).collect())
     assert got == [("BeiJing", "02:10", "02:13", 1), ("ShangHai", "02:01", "02:08", 4),
                    ("ShangHai", "02:10", "02:14", 2), ("ShangHai", "04:16", "04:19", 1)]
+
+
+def test_zero_delay_keeps_the_row_that_closes_its_own_window(spark):
+    from tidemark.operators.lateness import classify
+
+    # times in ms: 9999 closes [0, 10000) itself when the delay is zero; 5 then arrives late.
+    rows = spark.createDataFrame([(1, 9999), (2, 5), (3, 10005)], "arr long, t long")
+    got = {r.arr: r.status for r in classify(rows, "t", ["arr"], 10_000, 0).collect()}
+    assert got == {1: "on_time", 2: "dropped", 3: "on_time"}

@@ -96,13 +96,15 @@ def classify(
     close = first_arrival_from(base, t_col, F.col("_arr"), size_ms, delay_ms - 1, needed, num_ranges)
     out = base.withColumn("idx", (F.col("_we") / F.lit(size_ms)).cast("bigint"))
     out = out.join(close.withColumnRenamed("first", "_trigger"), "idx", "left")
-    on_time = F.col("_trigger").isNull() | (F.col("_arr") < F.col("_trigger"))
+    # A row is never the first to cross its own window's threshold when the
+    # delay is positive; with a zero delay it may be, and then it is on time.
+    on_time = F.col("_trigger").isNull() | (F.col("_arr") <= F.col("_trigger"))
     if lateness_ms > 0:
         late = first_arrival_from(
             base, t_col, F.col("_arr"), size_ms, delay_ms - 1 + lateness_ms, needed, num_ranges
         )
         out = out.join(late.withColumnRenamed("first", "_last_call"), "idx", "left")
-        refire = F.col("_last_call").isNull() | (F.col("_arr") < F.col("_last_call"))
+        refire = F.col("_last_call").isNull() | (F.col("_arr") <= F.col("_last_call"))
         status = F.when(on_time, ON_TIME).when(refire, REFIRE).otherwise(DROPPED)
     else:
         status = F.when(on_time, ON_TIME).otherwise(DROPPED)

@@ -121,8 +121,8 @@ class FiringStream:
                 rows.join(close.withColumnRenamed("first", "_close"), "idx", "left")
                 .join(last_call.withColumnRenamed("first", "_last"), "idx", "left")
             )
-            on_time = ~closed_before & (F.col("_close").isNull() | (F.col("_arr") < F.col("_close")))
-            refire = ~late_before & (F.col("_last").isNull() | (F.col("_arr") < F.col("_last")))
+            on_time = ~closed_before & (F.col("_close").isNull() | (F.col("_arr") <= F.col("_close")))
+            refire = ~late_before & (F.col("_last").isNull() | (F.col("_arr") <= F.col("_last")))
             labeled = labeled.withColumn(
                 "status", F.when(on_time, "on_time").when(refire, "refire").otherwise("dropped")
             ).checkpoint(eager=True)
