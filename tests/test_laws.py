@@ -143,3 +143,17 @@ def test_left_join_changelog_folds_to_left_join(spark, data_root):
         assert sorted(seqs) == list(range(1, len(seqs) + 1))
         folded = Counter(map(tuple, fold_changelog(log, trade.PAIR_COLUMNS).collect()))
         assert folded == Counter(map(tuple, trade.order_payment_left_join(spark, base).collect()))
+
+
+def test_batched_window_function_equals_per_group_path(spark, sf_small):
+    from tidemark.operators.custom import apply_per_window
+    from tidemark.plans import keyed
+
+    fast = keyed.per_window_custom_function(spark, sf_small)
+    slow = apply_per_window(
+        keyed.window_groups(spark, sf_small), ["source", "key"], "t", 10_000, keyed.summarize_groups,
+        keyed.GROUP_SUMMARY_SCHEMA,
+    )
+    got = Counter(map(tuple, fast.collect()))
+    assert got == Counter(map(tuple, slow.collect()))
+    assert {r[0] for r in got} == {"keyed_event", "click_lines"}

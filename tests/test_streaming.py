@@ -132,3 +132,33 @@ def test_rolling_max_stream_upserts_late_sales(spark, small, con):
 
     assert_same(item_rolling_max_price_stream(spark, small, slices=3, stop_after=1), con,
                 items.ITEM_ROLLING_MAX_PRICE_SQL)
+
+
+def test_sql_over_stream_views(spark, small, tmp_path):
+    from tidemark.plans import views
+
+    views.register_stream_views(spark, small)
+    windowed = spark.sql(
+        "SELECT region, window(rowtime, '2 minutes') AS w, count(*) AS pv FROM page_access "
+        "WHERE region IS NOT NULL GROUP BY region, window(rowtime, '2 minutes')"
+    )
+    assert windowed.isStreaming
+    _run_to_end(windowed.select("region", "w.start", "pv"), str(tmp_path / "run"))
+    assert spark.read.parquet(str(tmp_path / "run/out")).count() > 0
+
+
+def test_csv_table_quarantines_rows_that_do_not_fit(spark, tmp_path):
+    from tidemark.streaming.tables import FARE_SCHEMA, run_table_stream
+
+    folder = tmp_path / "fares"
+    folder.mkdir()
+    # Made-up fare records; the second line has a text ride id and must be quarantined.
+    (folder / "part-0.csv").write_text(
+        "1,T1,D1,2024-03-04 08:00:00,CARD,1.50,0.00,12.00\n"
+        "x,T2,D2,2024-03-04 08:01:00,CASH,,0.00,9.00\n"
+        "3,T3,D3,2024-03-04 08:02:00,CASH,,,7.25\n"
+    )
+    rows = run_table_stream(spark, str(folder), FARE_SCHEMA, "start_time", "fares_test", str(tmp_path / "run"))
+    assert sorted(r.ride_id for r in rows.collect()) == [1, 3]
+    bad = spark.read.parquet(str(tmp_path / "run/quarantine")).collect()
+    assert len(bad) == 1 and bad[0]["_corrupt_record"].startswith("x,T2")

@@ -157,34 +157,52 @@ SELECT ev_id, line, valid, CASE WHEN valid THEN tk[1] END AS code,
 FROM v
 """
 
-SIDE_SUMMARY_SCHEMA = (
-    "key string, win_start timestamp, win_end timestamp, side string, events long, "
-    "first_rt long, last_rt long, tags string"
+GROUP_SUMMARY_SCHEMA = (
+    "source string, key string, win_start timestamp, win_end timestamp, label string, events long, "
+    "first_ms long, last_ms long, ids string"
 )
 
 
-def summarize_sides(frame: pd.DataFrame) -> pd.DataFrame:
-    """Example window function: one row per side present in each key-window,
-    with its event count, time span and tags in time order.
+def summarize_groups(frame: pd.DataFrame) -> pd.DataFrame:
+    """Example window function: per source, key and window, one row per label
+    present, with its event count, time span and event ids in time order.
 
     It receives whole key-windows (possibly many) and works with vectorized
     pandas group operations.
     """
-    ordered = frame.sort_values(["key", "win_start_ms", "side", "rt", "ev_id"])
-    grouped = ordered.groupby(["key", "win_start_ms", "win_end_ms", "side"], sort=False, dropna=False)
+    ordered = frame.sort_values(["source", "key", "win_start_ms", "label", "t", "id"])
+    grouped = ordered.groupby(["source", "key", "win_start_ms", "win_end_ms", "label"], sort=False, dropna=False)
     out = grouped.agg(
-        events=("rt", "size"), first_rt=("rt", "min"), last_rt=("rt", "max"),
-        tags=("tag", lambda s: " ".join(s.astype(str))),
+        events=("t", "size"), first_ms=("t", "min"), last_ms=("t", "max"),
+        ids=("id", lambda s: " ".join(s.astype(str))),
     ).reset_index()
     out["win_start"] = pd.to_datetime(out["win_start_ms"], unit="ms", utc=True)
     out["win_end"] = pd.to_datetime(out["win_end_ms"], unit="ms", utc=True)
-    return out[["key", "win_start", "win_end", "side", "events", "first_rt", "last_rt", "tags"]]
+    return out[["source", "key", "win_start", "win_end", "label", "events", "first_ms", "last_ms", "ids"]]
+
+
+def window_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed events (key, side) and valid click lines (behaviour, channel) in
+    one shape: source, key, t (ms), label, id."""
+    from tidemark.plans.clicks import parse_lines
+
+    ev = load(spark, base, "keyed_event").where(F.col("key").isNotNull()).select(
+        F.lit("keyed_event").alias("source"), "key", F.col("rt").alias("t"), F.col("side").alias("label"),
+        F.col("ev_id").cast("string").alias("id"),
+    )
+    clicks = parse_lines(load(spark, base, "click_lines")).where(F.col("valid")).select(
+        F.lit("click_lines").alias("source"), F.col("behavior").alias("key"), F.col("ts").alias("t"),
+        F.col("channel").alias("label"), F.col("offset").cast("string").alias("id"),
+    )
+    return ev.unionByName(clicks)
 
 
 def per_window_custom_function(
-    spark: SparkSession, base: str, size_ms: int = 10_000, fn=summarize_sides,
-    schema: str = SIDE_SUMMARY_SCHEMA,
+    spark: SparkSession, base: str, size_ms: int = 10_000, fn=summarize_groups,
+    schema: str = GROUP_SUMMARY_SCHEMA,
 ) -> DataFrame:
-    """Run ``fn`` over whole (key, ten-second window) groups of the keyed events."""
-    ev = load(spark, base, "keyed_event").where(F.col("key").isNotNull())
-    return apply_per_window_batches(ev, ["key"], "rt", size_ms, fn, schema, order_by=["rt", "ev_id"])
+    """Run ``fn`` over whole (source, key, ten-second window) groups of keyed
+    events and click lines."""
+    return apply_per_window_batches(
+        window_groups(spark, base), ["source", "key"], "t", size_ms, fn, schema, order_by=["t", "id"]
+    )

@@ -32,6 +32,24 @@ def register_event_views(spark: SparkSession, base: str, event_time: bool = True
     register_views(spark, frames)
 
 
+def register_stream_views(
+    spark: SparkSession, base: str, event_time: bool = True, max_delay: str = "5 seconds"
+) -> None:
+    """Register the tables as streaming views (file streams with explicit
+    schemas); with ``event_time`` page_access gets ``rowtime`` and a watermark
+    ``max_delay`` behind it, so windowed SQL over it can run in append mode."""
+    from tidemark.streaming.jobs import table_stream
+
+    frames = {name: table_stream(spark, base, name) for name in VIEW_TABLES}
+    if event_time:
+        frames["page_access"] = (
+            frames["page_access"]
+            .withColumn("rowtime", F.timestamp_millis("access_time"))
+            .withWatermark("rowtime", max_delay)
+        )
+    register_views(spark, frames)
+
+
 def sql_over_views(spark: SparkSession, base: str, sql: str = DEFAULT_SQL, event_time: bool = True) -> DataFrame:
     """Register the tables as views and answer ``sql`` over them."""
     register_event_views(spark, base, event_time)
