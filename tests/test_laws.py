@@ -145,13 +145,15 @@ def test_left_join_changelog_folds_to_left_join(spark, data_root):
         assert folded == Counter(map(tuple, trade.order_payment_left_join(spark, base).collect()))
 
 
-def test_batched_window_function_equals_per_group_path(spark, sf_small):
+def test_batched_window_function_equals_per_group_path(spark, data_root):
     from tidemark.operators.custom import apply_per_window
     from tidemark.plans import keyed
 
-    fast = keyed.per_window_custom_function(spark, sf_small)
+    # The per-group path calls pandas once per group, so compare on the smallest tables.
+    tiny = os.path.join(data_root, "sf0.001")
+    fast = keyed.per_window_custom_function(spark, tiny)
     slow = apply_per_window(
-        keyed.window_groups(spark, sf_small), ["source", "key"], "t", 10_000, keyed.summarize_groups,
+        keyed.window_groups(spark, tiny), ["source", "key"], "t", 10_000, keyed.summarize_groups,
         keyed.GROUP_SUMMARY_SCHEMA,
     )
     got = Counter(map(tuple, fast.collect()))
