@@ -64,6 +64,8 @@ CASES = [
     (taxi.driver_hourly_tips, taxi.DRIVER_HOURLY_TIPS_SQL),
     (access.region_late_drops, access.REGION_LATE_DROPS_SQL),
     (keyed.keyed_late_drops, keyed.KEYED_LATE_DROPS_SQL),
+    (taxi.cell_pair_flows, taxi.CELL_PAIR_FLOWS_SQL),
+    (taxi.driver_shifts, taxi.DRIVER_SHIFTS_SQL),
 ]
 
 _DUCKS = {}

@@ -486,3 +486,48 @@ SELECT ride_id, kind, event_time, other_time, start_lon, start_lat, end_lon, end
        driver_id
 FROM ({TRIPS_TO_RIDE_EVENTS_SQL})
 """
+
+
+def cell_pair_flows(spark: SparkSession, base: str, size_ms: int = HOUR) -> DataFrame:
+    """Rides per (start cell, end cell) and hour of departure, for in-box rides:
+    the origin-destination flows between grid cells."""
+    starts = cells(in_box(events_of(spark, base)).where(F.col("kind") == "START"))
+    return windowed_agg(
+        starts, "event_time", size_ms, ["start_cell", "end_cell"],
+        [F.count(F.lit(1)).alias("rides"), F.sum(F.coalesce("passengers", F.lit(0))).cast("bigint").alias("passengers")],
+    )
+
+
+CELL_PAIR_FLOWS_SQL = f"""
+WITH s AS (SELECT {_cell_sql('start_lon', 'start_lat')} AS start_cell, {_cell_sql('end_lon', 'end_lat')} AS end_cell,
+                  epoch_us(event_time) // 1000 AS ms, passengers
+           FROM ({TRIPS_TO_RIDE_EVENTS_SQL}) WHERE kind = 'START' AND {BOX_SQL})
+SELECT start_cell, end_cell, epoch_ms(ms - ms % 3600000) AS win_start, epoch_ms(ms - ms % 3600000 + 3600000) AS win_end,
+       count(*)::BIGINT AS rides, sum(coalesce(passengers, 0))::BIGINT AS passengers
+FROM s GROUP BY ALL
+"""
+
+
+def driver_shifts(spark: SparkSession, base: str, off_duty_ms: int = 4 * HOUR) -> DataFrame:
+    """Each driver's work shifts: runs of ride starts separated by more than
+    ``off_duty_ms``; the shift ends ``off_duty_ms`` after its last start."""
+    from tidemark.operators.sessions import sessionize
+
+    starts = events_of(spark, base).where((F.col("kind") == "START") & F.col("driver_id").isNotNull())
+    timed = starts.withColumn("_t", F.unix_millis("event_time"))
+    shifts = sessionize(timed, "driver_id", "_t", off_duty_ms, chunk_ms=6 * HOUR, distinct_of="taxi_id")
+    return shifts.select(
+        "driver_id", F.col("session_start").alias("shift_start"), F.col("session_end").alias("shift_end"),
+        F.col("views").alias("rides"), F.col("distinct").alias("taxis"),
+    )
+
+
+DRIVER_SHIFTS_SQL = f"""
+WITH r AS (SELECT driver_id AS k, epoch_ms(event_time) AS t, taxi_id
+           FROM ({TRIPS_TO_RIDE_EVENTS_SQL}) WHERE kind = 'START' AND driver_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY k ORDER BY t) <= 14400000 THEN 0 ELSE 1 END AS nw FROM r),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY k ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT k AS driver_id, epoch_ms(min(t)) AS shift_start, epoch_ms(max(t) + 14400000) AS shift_end,
+       count(*)::BIGINT AS rides, count(DISTINCT taxi_id)::BIGINT AS taxis
+FROM s GROUP BY k, sid
+"""
