@@ -159,3 +159,18 @@ def test_batched_window_function_equals_per_group_path(spark, data_root):
     got = Counter(map(tuple, fast.collect()))
     assert got == Counter(map(tuple, slow.collect()))
     assert {r[0] for r in got} == {"keyed_event", "click_lines"}
+
+
+def test_cell_centres_map_back_to_their_cells(spark, sf_small):
+    from tidemark.functions.geo import GeoGrid
+    from tidemark.plans import taxi
+
+    grid = GeoGrid()
+    centres = taxi.cell_centers(spark, sf_small)
+    back = centres.select("cell", grid.cell_id(F.col("center_lon"), F.col("center_lat")).alias("again"))
+    assert back.where(F.col("cell") != F.col("again")).count() == 0
+    edge = spark.createDataFrame([(-73.7, 40.5), (-74.05, 41.0)], "lon double, lat double")
+    ids = [r.c for r in edge.select(grid.cell_id(F.col("lon"), F.col("lat")).alias("c")).collect()]
+    cells = spark.createDataFrame([(i,) for i in ids], "cell int")
+    again = cells.select(grid.cell_id(grid.center_lon(F.col("cell")), grid.center_lat(F.col("cell"))).alias("a"))
+    assert [r.a for r in again.collect()] == ids
