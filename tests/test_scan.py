@@ -93,3 +93,11 @@ def test_running_sum_property(spark):
         assert got == want
 
     check()
+
+
+def test_running_on_empty_and_constant_inputs(spark):
+    empty = spark.createDataFrame([], "id long, k string, t long")
+    assert running(empty, ["t", "id"], {"n": Agg("count")}, ["k"], 4).count() == 0
+    same = spark.createDataFrame([(i, "a", 7) for i in range(20)], "id long, k string, t long")
+    got = sorted(r["n"] for r in running(same, ["t", "id"], {"n": Agg("count")}, ["k"], 4).collect())
+    assert got == list(range(1, 21))

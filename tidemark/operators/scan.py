@@ -17,11 +17,11 @@ the order itself:
    checkpointed to the shared checkpoint folder so the ranges stay fixed if an
    executor is lost and the plan is recomputed.
 2. A window per (range, partition key) computes local running values.
-3. Totals per (range, partition key) are aggregated (map-side combined).  Only a
-   segment that crosses a range boundary needs a carry from earlier ranges, and
-   each boundary is crossed by at most one segment, so the carry table has at
-   most ``2 * n`` rows.  It is the only broadcast side, and its bound does not
-   grow with the data.
+3. Totals per (range, partition key) are aggregated (map-side combined), and a
+   group that spans several ranges gets a carry from its earlier ranges.  The
+   carry table is broadcast only when its size is bounded by ``2 * n`` (global
+   scans, and ranges cut on the composite key); otherwise it is joined on the
+   columns the window is already partitioned by.
 4. Local values are combined with the carry.
 
 ``n`` defaults to the session's shuffle partition count; raise it so one range
@@ -83,9 +83,13 @@ def _sortable_number(df: DataFrame, key: str) -> Column | None:
 
 def quantile_ranges(df: DataFrame, key: str, value: Column, n: int) -> DataFrame:
     """Tag rows with a range index computed from approximate quantiles of ``value``."""
+    if n <= 1:
+        return df.withColumn(BUCKET, F.lit(0))
     probe = df.select(value.alias("_tm_q"))
     splits = probe.approxQuantile("_tm_q", [i / n for i in range(1, n)], 1.0 / (10 * n))
     inner = sorted({s for s in splits if s not in (float("inf"), float("-inf"))})
+    if not inner:  # empty input, or one value only
+        return df.withColumn(BUCKET, F.lit(0))
     edges = [float("-inf"), *inner, float("inf")]
     bucketizer = Bucketizer(splits=edges, inputCol="_tm_q", outputCol=BUCKET, handleInvalid="keep")
     tagged = bucketizer.transform(df.withColumn("_tm_q", value))
@@ -130,6 +134,24 @@ def _value(spec: Agg) -> Column:
     return col
 
 
+def _null_free(df: DataFrame, part: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Encode partition keys as (is-null flag, value or a typed default) pairs.
+
+    Two rows get equal encodings exactly when their keys are equal with nulls
+    equal to nulls, so grouping, windows and the carry join can all use plain
+    equality on the same columns (and share one partitioning).
+    """
+    cols = []
+    for i, p in enumerate(part):
+        dtype = df.schema[p].dataType
+        default = F.lit("").cast(dtype) if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+        df = df.withColumn(f"_tm_pn{i}", F.col(p).isNull()).withColumn(
+            f"_tm_pv{i}", F.coalesce(F.col(p), default)
+        )
+        cols += [f"_tm_pn{i}", f"_tm_pv{i}"]
+    return df, cols
+
+
 def running(
     df: DataFrame,
     order_by: Sequence[str],
@@ -142,18 +164,31 @@ def running(
     ``order_by`` should make the order total (add a unique id as the last key);
     rows that tie on every key are numbered in an arbitrary but fixed order.
     Null partition keys form one group of their own.
+
+    With a numeric or time leading order key, ranges are slices of that value
+    for every group alike, so a group holding a third of the rows is spread
+    over all ranges; the carry table then has one row per (range, group) a
+    group spans and is joined on the same columns the window is partitioned
+    by.  Otherwise ranges are cut on (group, order) and checkpointed; each
+    range boundary is crossed by at most one group, so the carry table has
+    fewer than ``2n`` rows and is broadcast.
     """
-    part = list(partition_by)
     order = list(order_by)
     values = {name: _value(spec) for name, spec in aggs.items()}
     staged = df
     for name, val in values.items():
         staged = staged.withColumn(f"_tm_v_{name}", val)
-    # With partition keys the leading key is the partition key; value ranges
-    # only help when it is the order itself.
-    ranged = range_buckets(staged, part + order, num_ranges, by_value=not part)
+    staged, pk = _null_free(staged, list(partition_by))
+    n = num_ranges or default_ranges(df)
+    leading = _sortable_number(staged, order[0])
+    if leading is not None:
+        ranged = quantile_ranges(staged, order[0], leading, n)
+        carry_is_bounded = not pk
+    else:
+        ranged = range_buckets(staged, pk + order, n, by_value=False)
+        carry_is_bounded = True
 
-    w = Window.partitionBy(BUCKET, *part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy(BUCKET, *pk).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -169,7 +204,7 @@ def running(
                 f"_tm_l_{name}", fn(v).over(w_incl if spec.inclusive else w_excl)
             )
 
-    # Totals per (range, segment); only segments spanning several ranges need a carry.
+    # Totals per (range, group); only groups spanning several ranges need a carry.
     totals = []
     for name, spec in aggs.items():
         v = F.col(f"_tm_v_{name}")
@@ -179,8 +214,8 @@ def running(
             totals.append(F.max(v).alias(f"_tm_t_{name}"))
         else:
             totals.append(F.min(v).alias(f"_tm_t_{name}"))
-    summary = ranged.groupBy(BUCKET, *part).agg(*totals)
-    seg = Window.partitionBy(*part) if part else Window.partitionBy(F.lit(0))
+    summary = ranged.groupBy(BUCKET, *pk).agg(*totals)
+    seg = Window.partitionBy(*pk) if pk else Window.partitionBy(F.lit(0))
     spanning = (
         summary.withColumn("_tm_nranges", F.count(F.lit(1)).over(seg))
         .where(F.col("_tm_nranges") > 1)
@@ -193,20 +228,18 @@ def running(
         fn = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}[spec.kind]
         carry_cols.append(fn(t).over(before).alias(f"_tm_c_{name}"))
     carries = (
-        spanning.select(BUCKET, *part, *carry_cols, F.row_number().over(seg.orderBy(BUCKET)).alias("_tm_pos"))
+        spanning.select(BUCKET, *pk, *carry_cols, F.row_number().over(seg.orderBy(BUCKET)).alias("_tm_pos"))
         .where(F.col("_tm_pos") > 1)
         .drop("_tm_pos")
     )
-    # At most one segment per range boundary spans it: the carry table has < 2n rows.
-    cond = local[BUCKET] == carries[BUCKET]
-    for p in part:
-        cond = cond & local[p].eqNullSafe(carries[p])
-    joined = local.join(F.broadcast(carries), cond, "left")
+    # Broadcast only when the carry table's size is bounded by the range count.
+    side = F.broadcast(carries) if carry_is_bounded else carries
+    joined = local.join(side, [BUCKET, *pk], "left")
 
-    out_cols = [local[c] for c in df.columns]
+    out_cols = [F.col(c) for c in df.columns]
     for name, spec in aggs.items():
         out_cols.append(
-            _combine(spec.kind, carries[f"_tm_c_{name}"], local[f"_tm_l_{name}"]).alias(name)
+            _combine(spec.kind, F.col(f"_tm_c_{name}"), F.col(f"_tm_l_{name}")).alias(name)
         )
     return joined.select(*out_cols)
 
