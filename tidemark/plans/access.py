@@ -201,7 +201,7 @@ def late_access_drops(
         F.coalesce(F.col("status"), F.lit("no_time")).alias("status"),
     )
     if dropped_path:
-        out.where(F.col("status") == "dropped").write.mode("overwrite").parquet(dropped_path)
+        out.where(F.col("status") == "dropped").write.parquet(dropped_path)
     return out
 
 

@@ -55,7 +55,7 @@ def parse_click_lines(
     lines = load(spark, base, "click_lines")
     parsed = parse_lines(lines, delimiter)
     if quarantine_path:
-        quarantine(lines, parsed).write.mode("overwrite").parquet(quarantine_path)
+        quarantine(lines, parsed).write.parquet(quarantine_path)
     return parsed
 
 

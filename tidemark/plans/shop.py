@@ -125,7 +125,7 @@ def parse_order_times(spark: SparkSession, base: str, quarantine_path: str | Non
     """
     out = parse_times(load(spark, base, "shop_order"))
     if quarantine_path:
-        out.where(F.col("status") == "bad").write.mode("overwrite").parquet(quarantine_path)
+        out.where(F.col("status") == "bad").write.parquet(quarantine_path)
     return out
 
 

@@ -114,7 +114,7 @@ def trips_to_ride_events(
     trips = parse_trips(load(spark, base, "ride_csv"))
     out = order_events(ride_events(trips))
     if quarantine_path:
-        trips.where(~F.col("valid")).select("path", "line_no", "line").write.mode("overwrite").parquet(
+        trips.where(~F.col("valid")).select("path", "line_no", "line").write.parquet(
             quarantine_path
         )
     if events_path:
@@ -134,7 +134,7 @@ def write_event_log(events: DataFrame, path: str) -> None:
         events.repartitionByRange("position")
         .sortWithinPartitions("position")
         .drop("position")
-        .write.mode("overwrite")
+        .write
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
@@ -202,11 +202,11 @@ def fares_to_records(
     fares = parse_fares(load(spark, base, "fare_csv"))
     out = fares.where(F.col("valid")).select(F.col("ride_id").cast("bigint"), *FARE_COLUMNS[1:])
     if quarantine_path:
-        fares.where(~F.col("valid")).select("path", "line_no", "line").write.mode("overwrite").parquet(
+        fares.where(~F.col("valid")).select("path", "line_no", "line").write.parquet(
             quarantine_path
         )
     if records_path:
-        out.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(records_path)
+        out.write.option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(records_path)
     return out
 
 

@@ -111,7 +111,7 @@ def order_payment_left_join_job(
     return its net result, computed directly as a left join."""
     orders, payments = load(spark, base, "trade_order"), load(spark, base, "payment")
     if changelog_path:
-        left_join_changelog(orders, payments).write.mode("overwrite").parquet(changelog_path)
+        left_join_changelog(orders, payments).write.parquet(changelog_path)
     return order_payment_left_join(spark, base)
 
 

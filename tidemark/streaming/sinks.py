@@ -27,4 +27,4 @@ def publish_records(
         return
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder to write the records to")
-    records.write.mode("overwrite").json(folder)
+    records.write.json(folder)
