@@ -162,3 +162,29 @@ def test_csv_table_quarantines_rows_that_do_not_fit(spark, tmp_path):
     assert sorted(r.ride_id for r in rows.collect()) == [1, 3]
     bad = spark.read.parquet(str(tmp_path / "run/quarantine")).collect()
     assert len(bad) == 1 and bad[0]["_corrupt_record"].startswith("x,T2")
+
+
+def test_replayed_batches_do_not_duplicate_output(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.tables import load
+    from tidemark.streaming.behavior import BehaviorCountStream
+    from tidemark.streaming.firings import FiringStream
+
+    lines = load(spark, small, "click_lines").select("offset", "ingest_time", "line")
+    first, second = lines.where(F.col("offset") < 4000), lines.where(F.col("offset") >= 4000)
+    counts = BehaviorCountStream(spark, str(tmp_path / "counts"))
+    counts.process(first, 0)
+    counts.process(second, 1)
+    once = Counter(map(tuple, counts.results().collect()))
+    counts.process(second, 1)  # Spark replays a batch that did not commit
+    assert Counter(map(tuple, counts.results().collect())) == once
+
+    events = load(spark, small, "keyed_event")
+    early, late = events.where(F.col("ev_id") % 2 == 0), events.where(F.col("ev_id") % 2 == 1)
+    fire = FiringStream(spark, str(tmp_path / "fire"), "key", "rt", ["ingest_time", "ev_id"], 10_000, 3_000, 5_000)
+    fire.process(early, 0)
+    fire.process(late, 1)
+    before = Counter(map(tuple, fire.firings().collect()))
+    fire.process(late, 1)
+    assert Counter(map(tuple, fire.firings().collect())) == before
