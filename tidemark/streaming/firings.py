@@ -239,14 +239,14 @@ def run_firings(
     return job
 
 
-def late_refire_totals_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+def late_refire_totals_stream(spark: SparkSession, base: str, slices: int = 2) -> DataFrame:
     """Keyed-event firings (10 s windows, 3 s delay, 5 s lateness) from a stream
     that is stopped and restarted part way; totals carry across the restart."""
     ev = load(spark, base, "keyed_event")
     return run_firings(spark, ev, "key", "rt", ["ingest_time", "ev_id"], 10_000, 3_000, 5_000, slices).firings()
 
 
-def region_late_refires_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+def region_late_refires_stream(spark: SparkSession, base: str, slices: int = 2) -> DataFrame:
     """Region firings (2 min windows, 5 s delay, 1 min lateness) from a restarted stream."""
     pa = load(spark, base, "page_access").where(F.col("region").isNotNull())
     return run_firings(

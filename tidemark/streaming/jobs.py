@@ -70,7 +70,7 @@ def run_replay(feeder: SliceFeeder, start_query, stop_after: int | None = None)
 # -- page views upserted per region and window ----------------------------------------
 
 def region_page_views_stream(
-    spark: SparkSession, base: str, slices: int = 4, max_lateness: str | None = None
+    spark: SparkSession, base: str, slices: int = 2, max_lateness: str | None = None
 ) -> DataFrame:
     """Windowed page views kept current as rows arrive, however late.
 
@@ -175,7 +175,7 @@ def customer_order_join_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # -- right and left joins as changelogs with keyed state -------------------------------
 
-def twin_order_changelog_stream(spark: SparkSession, base: str, slices: int = 3, stop_after: int | None = 1) -> DataFrame:
+def twin_order_changelog_stream(spark: SparkSession, base: str, slices: int = 2, stop_after: int | None = 1) -> DataFrame:
     """The two order streams' right join as a changelog, computed with keyed
     state over an arrival-ordered replay that is stopped and restarted."""
     root = scratch_dir(spark, "twin-changelog")
@@ -289,7 +289,7 @@ def behavior_window_self_join_stream(spark: SparkSession, base: str, size_ms: in
 # -- band-join pair counts upserted per key and window ---------------------------------
 
 def band_join_window_counts_stream(
-    spark: SparkSession, base: str, band_ms: int = 3_000, size_ms: int = 4_000, slices: int = 3
+    spark: SparkSession, base: str, band_ms: int = 3_000, size_ms: int = 4_000, slices: int = 2
 ) -> DataFrame:
     """Left and right keyed events read as streams (event time ``rt``), joined
     within the band, with pair counts per key and right-time window upserted.

@@ -70,7 +70,7 @@ class RollingMaxStream:
 
 
 def item_rolling_max_price_stream(
-    spark: SparkSession, base: str, slices: int = 3, stop_after: int | None = 1
+    spark: SparkSession, base: str, slices: int = 2, stop_after: int | None = 1
 ) -> DataFrame:
     """Replay item_sale in seq order through the rolling-max stream (stopped and
     restarted once) and return the current table."""
