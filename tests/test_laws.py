@@ -174,3 +174,18 @@ def test_cell_centres_map_back_to_their_cells(spark, sf_small):
     cells = spark.createDataFrame([(i,) for i in ids], "cell int")
     again = cells.select(grid.cell_id(grid.center_lon(F.col("cell")), grid.center_lat(F.col("cell"))).alias("a"))
     assert [r.a for r in again.collect()] == ids
+
+
+def test_salted_window_self_join_gives_the_same_pairs(spark):
+    from tidemark.operators.joins import window_self_join
+
+    rng = random.Random(2)
+    # One behaviour and window holds most rows, as a hot group would.
+    rows = [(i, rng.choice([1000, 1000, 1000, 7000]), rng.choice(["hot", "hot", "cold"])) for i in range(120)]
+    df = spark.createDataFrame(rows, "offset long, ts long, behavior string")
+    plain = window_self_join(df, ["behavior"], "ts", 5_000, ["offset", "ts", "behavior"])
+    salted = window_self_join(df, ["behavior"], "ts", 5_000, ["offset", "ts", "behavior"], salt=4, salt_by="offset")
+    got = Counter(map(tuple, salted.collect()))
+    assert got == Counter(map(tuple, plain.collect()))
+    groups = Counter((ts - ts % 5000, b) for _, ts, b in rows)
+    assert sum(got.values()) == sum(n * n for n in groups.values())
