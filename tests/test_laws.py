@@ -189,3 +189,35 @@ def test_salted_window_self_join_gives_the_same_pairs(spark):
     assert got == Counter(map(tuple, plain.collect()))
     groups = Counter((ts - ts % 5000, b) for _, ts, b in rows)
     assert sum(got.values()) == sum(n * n for n in groups.values())
+
+
+def test_batched_groups_stay_whole_across_small_arrow_batches(spark):
+    import pandas as pd
+
+    from tidemark.operators.custom import apply_per_window_batches
+
+    rng = random.Random(4)
+    rows = [("hot", 1_000 + i, i) for i in range(50)]  # one group of 50 rows
+    rows += [(rng.choice(["a", "b", None]), rng.randint(0, 60_000), 100 + i) for i in range(80)]
+    df = spark.createDataFrame(rows, "k string, t long, id long")
+
+    def summarize(frame: pd.DataFrame) -> pd.DataFrame:
+        g = frame.groupby(["k", "win_start_ms"], dropna=False)
+        out = g.agg(n=("id", "size"), ids=("id", "sum")).reset_index()[["k", "win_start_ms", "n", "ids"]]
+        # pandas labels the null-key group NaN; a string column needs None.
+        out["k"] = out["k"].astype(object).where(out["k"].notna(), None)
+        return out
+
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = apply_per_window_batches(
+            df, ["k"], "t", 10_000, summarize, "k string, win_start_ms long, n long, ids long", order_by=["t", "id"]
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = Counter()
+    for k, t, i in rows:
+        want[(k, t - t % 10_000)] += 1
+    assert Counter({(r.k, r.win_start_ms): r.n for r in got}) == want
+    assert len(got) == len(want)

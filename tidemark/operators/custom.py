@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -82,18 +83,27 @@ def apply_per_window_batches(
     fn = ship_by_value(fn)
 
     def run(batches):
-        carry = None
+        # Rows of one group are contiguous (sorted partition).  The group still
+        # open at the end of a batch is kept as a list of chunks and joined
+        # once it completes, so a very large group costs linear time.
+        pending, pending_hash = [], None
         for batch in batches:
-            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-            if frame.empty:
+            if batch.empty:
                 continue
             # Row hashes of the group columns: equal groups (nulls included) hash equally.
-            hashes = pd.util.hash_pandas_object(frame[group_cols], index=False).to_numpy()
-            is_last = hashes == hashes[-1]
-            done, carry = frame[~is_last], frame[is_last].reset_index(drop=True)
-            if not done.empty:
-                yield fn(done.reset_index(drop=True))
-        if carry is not None and not carry.empty:
-            yield fn(carry)
+            hashes = pd.util.hash_pandas_object(batch[group_cols], index=False).to_numpy()
+            last_start = int(np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])[-1])
+            continues = bool(pending) and hashes[0] == pending_hash
+            if last_start == 0 and (continues or not pending):
+                pending.append(batch)
+                pending_hash = hashes[-1]
+                continue
+            complete = ([] if not pending else pending) + [batch.iloc[:last_start]]
+            if not continues and pending and last_start == 0:
+                complete = pending
+            yield fn(pd.concat(complete, ignore_index=True))
+            pending, pending_hash = [batch.iloc[last_start:]], hashes[-1]
+        if pending:
+            yield fn(pd.concat(pending, ignore_index=True))
 
     return framed.mapInPandas(run, schema)
