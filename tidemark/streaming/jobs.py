@@ -19,7 +19,7 @@ from tidemark.plans import twin as twin_plan
 from tidemark.plans.clicks import PAIR_COLUMNS, parse_lines
 from tidemark.plans.shop import join_customers_orders
 from tidemark.plans.trade import PAIR_COLUMNS as ORDER_PAIR_COLUMNS
-from tidemark.session import scratch_dir
+from tidemark.session import configure, scratch_dir
 from tidemark.sources.tables import TABLE_SCHEMAS, load
 from tidemark.streaming.changelog import assign_seq, outer_join_changelog
 from tidemark.streaming.runner import SliceFeeder, drain
@@ -27,6 +27,7 @@ from tidemark.streaming.runner import SliceFeeder, drain
 
 def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A stored table read as a file stream with its explicit schema."""
+    configure(spark)
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("pathGlobFilter", f"{name}.parquet")
