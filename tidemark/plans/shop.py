@@ -66,17 +66,18 @@ def count_changelog(orders: DataFrame, key: str = "c_id", order_col: str = "o_id
     ranked = running(kept, [order_col], {"_k": Agg("count")}, partition_by=[key])
     ranked = ranked.withColumn("_emit", F.when(F.col("_k") > 1, 2).otherwise(1))
     based = running(ranked, [order_col], {"_base": Agg("sum", "_emit", inclusive=False)})
-    retract = based.where(F.col("_k") > 1).select(
-        (F.col("_base") + 1).alias("seq"), F.lit(False).alias("is_add"), key,
-        (F.col("_k") - 1).alias("o_count"),
+    retract = F.struct(
+        (F.col("_base") + 1).alias("seq"), F.lit(False).alias("is_add"), (F.col("_k") - 1).alias("o_count")
     )
-    add = based.select(
-        (F.col("_base") + F.col("_emit")).alias("seq"), F.lit(True).alias("is_add"), key,
-        F.col("_k").alias("o_count"),
+    add = F.struct(
+        (F.col("_base") + F.col("_emit")).alias("seq"), F.lit(True).alias("is_add"), F.col("_k").alias("o_count")
     )
-    out = retract.unionByName(add)
+    # One pass: each order emits its retraction (if any) and its addition.
+    changes = F.when(F.col("_k") > 1, F.array(retract, add)).otherwise(F.array(add))
+    out = based.select(key, F.explode(changes).alias("_c"))
     return out.select(
-        F.col("seq").cast("bigint"), "is_add", key, F.col("o_count").cast("bigint")
+        F.col("_c.seq").cast("bigint").alias("seq"), F.col("_c.is_add").alias("is_add"), key,
+        F.col("_c.o_count").cast("bigint").alias("o_count"),
     )
 
 
