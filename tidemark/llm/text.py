@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 
 from tidemark.session import scratch_dir
 
-#: Text bytes handled at once. A longer text makes a block of its own.
+#: Text bytes and texts handled at once. A longer text makes a block of its own.
 BLOCK_BYTES = 2 << 20
+BLOCK_TEXTS = 1024
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
@@ -94,6 +95,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[Bl
         at = 0
         while at < len(column):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+            to = min(to, at + BLOCK_TEXTS)
             own = offsets[at : to + 1]
             yield Block(batch.slice(at, to - at), data[own[0] : own[-1]], own - own[0])
             at = to
