@@ -2,17 +2,17 @@
 
 Each stage works on all documents that the stage before it kept, and all but the last
 return the columns of ``documents``.
-
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import near_duplicates, quality_rules
+from tidemark.llm import mixing, near_duplicates, perplexity, quality_rules, segmentation
 from tidemark.llm.text import stored
 from tidemark.sources.tables import load
 
@@ -28,14 +28,35 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _those_of(docs, quality_rules.judge(docs, trusted).where("kept"))
 
 
+def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that a language model of trusted ones finds unlikely."""
+    trusted = quality_rules.trusted_documents(load(spark, sf_dir, "labels"))
+    return _those_of(docs, perplexity.classify(docs, trusted).where("kept"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     return _those_of(docs, near_duplicates.group_documents(docs, size=3, max_bits=2).where("doc_id = component_id"))
 
 
+def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that domains reach their target weights."""
+    rates = mixing.mix(docs, mixing.label_domains(load(spark, sf_dir, "labels"))).select("doc_id", "copies")
+    copies = rates.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    return docs.join(copies, "doc_id").select(*docs.columns)
+
+
+def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sample a segmentation of each document into subword pieces."""
+    return segmentation.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", keep_by_rules),
+    ("quality classifier", keep_fluent),
     ("near duplicates", keep_one_of_each_group),
+    ("domain mixing", mix_domains),
+    ("subword pieces", cut_into_pieces),
 ]
 
 
