@@ -1,205 +1,174 @@
-"""Small inputs with known results: boundaries, ties, nulls and late rows."""
+"""Small inputs with results worked out by hand: boundaries, ties, nulls and late rows.
+
+All names, texts and numbers are made up for these tests.
+"""
 
 import datetime as dt
 import json
 
+import pytest
+
 from tests.tables import UTC, ingest, ts_ms, write_tables
-from tidemark.plans import access, keyed, shop, trade, twin, items
+from tidemark.operators.lateness import classify
+from tidemark.plans import access, clicks, items, keyed, shop, trade, twin
 
+MORNING = dt.datetime(2031, 7, 14, 6, tzinfo=UTC)
+T0 = 1_900_000_000_000  # a multiple of four and of ten seconds
 
-def test_customers_and_orders(spark):
-    # Made-up customers and orders for the test.
-    base = write_tables(spark, {
-        "shop_customer": [("c_001", "Kevin", "from JinLin"), ("c_002", "Sunny", "from JinLin"),
-                          ("c_003", "JinCheng", None)],
-        "shop_order": [("o_001", "c_002", "2018-11-05 10:01:01", "iphone"),
-                       ("o_002", "c_001", "2018-11-05 10:01:55", "ipad"),
-                       ("o_003", "c_001", "2018-11-05 10:03:44", "sql book"),
-                       ("o_004", None, "2018-11-05 10:04:00", "pen"),
-                       ("o_005", "c_999", "2018/11/05 10:05", "cup"),
-                       ("o_006", "c_001", "2018-02-30 10:00:00", "mug")],
+
+def at(seconds):
+    """Epoch milliseconds so many seconds after six in the morning."""
+    return int(MORNING.timestamp() * 1000) + round(seconds * 1000)
+
+
+def clock(time):
+    return time.strftime("%H:%M")
+
+
+@pytest.fixture(scope="module")
+def harbour(spark):
+    return write_tables(spark, {
+        "shop_customer": [("K1", "Ida", "of Northquay"), ("K2", "Bram", None), ("K3", "Oona", "of Saltfen")],
+        "shop_order": [
+            ("P1", "K3", "2031-07-14 06:00:00", "rope"),
+            ("P2", "K3", "2031-07-14 06:00:00", "lamp"),
+            ("P3", "K1", "2031-02-29 12:00:00", "tar"),  # no leap year
+            ("P4", "K7", "at noon", "net"),
+            ("P5", None, "2031-07-15 23:59:59", "oar"),
+            ("P6", "K2", "2031-7-16 01:02:03", "cork"),
+        ],
     })
-    pairs = {(r.c_id, r.o_id) for r in shop.customer_order_join(spark, base).collect()}
-    assert pairs == {("c_001", "o_002"), ("c_001", "o_003"), ("c_002", "o_001"), ("c_001", "o_006")}
-    counts = {r.c_id: r.o_count for r in shop.customer_order_counts(spark, base).collect()}
-    assert counts == {"c_001": 3, "c_002": 1, "c_999": 1}
-    greet = {r.c_id: r.greeting for r in shop.customer_greeting_concat(spark, base).collect()}
-    assert greet["c_001"] == "Kevin come from JinLin" and greet["c_003"] is None
-    status = {r.o_id: r.status for r in shop.parse_order_times(spark, base).collect()}
-    assert status == {"o_001": "ok", "o_002": "ok", "o_003": "ok", "o_004": "ok", "o_005": "bad", "o_006": "bad"}
-    log = sorted((r.seq, r.is_add, r.c_id, r.o_count) for r in shop.customer_order_count_changelog(spark, base).collect())
-    assert log == [
-        (1, True, "c_002", 1), (2, True, "c_001", 1), (3, False, "c_001", 1), (4, True, "c_001", 2),
-        (5, True, "c_999", 1), (6, False, "c_001", 2), (7, True, "c_001", 3),
-    ]
-    keep = {r.c_id: json.loads(r.json) for r in shop.json_envelope_keep_nulls(spark, base).collect()}
-    drop = {r.c_id: json.loads(r.json) for r in shop.json_envelope_drop_nulls(spark, base).collect()}
-    assert keep["c_003"] == {"header": {"id": "c_003"}, "body": {"name": "JinCheng", "desc": None}}
-    assert drop["c_003"] == {"header": {"id": "c_003"}, "body": {"name": "JinCheng"}}
-
-
-def test_named_table_rejects_wrong_length(spark):
-    base = write_tables(spark, {"shop_customer": [("c_1", "A", "x")]})
-    import pytest
 
+
+def test_customers_with_their_orders(spark, harbour):
+    pairs = {(r.c_id, r.o_id) for r in shop.customer_order_join(spark, harbour).collect()}
+    assert pairs == {("K3", "P1"), ("K3", "P2"), ("K1", "P3"), ("K2", "P6")}
+    counts = {r.c_id: r.o_count for r in shop.customer_order_counts(spark, harbour).collect()}
+    assert counts == {"K1": 1, "K2": 1, "K3": 2, "K7": 1}
+    log = sorted((r.seq, r.is_add, r.c_id, r.o_count) for r in shop.customer_order_count_changelog(spark, harbour).collect())
+    assert log == [(1, True, "K3", 1), (2, False, "K3", 1), (3, True, "K3", 2), (4, True, "K1", 1), (5, True, "K7", 1), (6, True, "K2", 1)]
+
+
+def test_customer_texts_and_order_times(spark, harbour):
+    greetings = {r.c_id: r.greeting for r in shop.customer_greeting_concat(spark, harbour).collect()}
+    assert greetings == {"K1": "Ida come of Northquay", "K2": None, "K3": "Oona come of Saltfen"}
+    status = {r.o_id: r.status for r in shop.parse_order_times(spark, harbour).collect()}
+    assert status == {"P1": "ok", "P2": "ok", "P3": "bad", "P4": "bad", "P5": "ok", "P6": "bad"}
+    keep = {r.c_id: json.loads(r.json) for r in shop.json_envelope_keep_nulls(spark, harbour).collect()}
+    drop = {r.c_id: json.loads(r.json) for r in shop.json_envelope_drop_nulls(spark, harbour).collect()}
+    assert keep["K2"] == {"header": {"id": "K2"}, "body": {"name": "Bram", "desc": None}}
+    assert drop["K2"] == {"header": {"id": "K2"}, "body": {"name": "Bram"}}
+
+
+def test_named_table_needs_a_name_for_each_column(spark, harbour):
     with pytest.raises(ValueError):
-        shop.named_table_scan(spark, base, "bad_tab", ("id", "name"))
-    rows = shop.named_table_scan(spark, base).collect()
-    assert rows[0].asDict() == {"id": "c_1", "name": "A", "description": "x"}
-    assert spark.table("customer_tab").count() == 1
-
-
-def test_page_views_on_window_starts(spark):
-    t0 = 1510365660000  # 2017-11-11 02:01:00
-    rows = [(1, t0, "ShangHai", "U0010"), (2, t0, "BeiJing", "U1001"), (3, 1510366200000, "BeiJing", "U2032"),
-            (4, 1510366260000, "BeiJing", "U1100"), (5, 1510373400000, "ShangHai", "U0011"),
-            (6, 1510373400000, None, "U0012"), (7, None, "ShangHai", "U0013")]
-    base = write_tables(spark, {"page_access": [(i, t, r, u, "/p", ingest(i)) for i, t, r, u in rows]})
-    got = sorted((r.region, r.win_start.strftime("%H:%M"), r.win_end.strftime("%H:%M"), r.pv)
-                 for r in access.region_page_views(spark, base).collect())
-    assert got == [("BeiJing", "02:00", "02:02", 1), ("BeiJing", "02:10", "02:12", 2),
-                   ("ShangHai", "02:00", "02:02", 1), ("ShangHai", "04:10", "04:12", 1)]
-
-
-def _orders_payments():
-    def ms(offset):
-        return ts_ms(1545800000000 + offset)
-
-    orders = [("001", "iphone", ms(2000), ingest(1)), ("002", "mac", ms(3000), ingest(2)),
-              ("003", "book", ms(4000), ingest(3)), ("004", "cup", ms(18000), ingest(4)),
-              ("005", "pen", ms(20000), ingest(5)), ("006", "bag", ms(30000), ingest(6))]
-    pays = [(1, "001", "alipay", ms(3501000), ingest(7)), (2, "002", "card", ms(3602000), ingest(8)),
-            (3, "003", "card", ms(3610000), ingest(9)), (4, "004", "alipay", ms(3611000), ingest(10)),
-            (5, "006", "card", ms(30000 + 3600000), ingest(11)), (6, "006", "card", ms(30000 + 3600001), ingest(12)),
-            (7, None, "cash", ms(5000), ingest(13)), (8, "005", "cash", None, ingest(14))]
-    return orders, pays
-
-
-def test_interval_join_edges(spark):
-    orders, pays = _orders_payments()
-    base = write_tables(spark, {"trade_order": orders, "payment": pays})
-    inclusive = sorted(r.order_id for r in trade.order_payment_interval_join(spark, base).collect())
-    half_open = sorted(r.order_id for r in trade.order_payment_half_open_join(spark, base).collect())
-    assert inclusive == ["001", "002", "004", "006"]
-    assert half_open == ["001", "002", "004"]
-    left = trade.order_payment_left_join(spark, base).collect()
-    # 005's only payment has no time; with no time bound it still matches.
-    assert len(left) == 7 and sum(r.pay_type is None for r in left) == 0
-    unpaid = {r.order_id: r.later_payments for r in trade.unpaid_orders_within_hour(spark, base).collect()}
-    assert unpaid == {"003": 1, "005": 0}
+        shop.named_table_scan(spark, harbour, "bad_tab", ("id", "name"))
+    rows = {r["id"]: r.asDict() for r in shop.named_table_scan(spark, harbour).collect()}
+    assert rows["K1"] == {"id": "K1", "name": "Ida", "description": "of Northquay"}
+    assert spark.table("customer_tab").count() == 3
+
+
+def test_page_views_at_window_edges(spark):
+    seen = [("reef", 0), ("reef", 119.999), ("reef", 120), ("cove", 240), ("cove", 241), (None, 0), ("cove", None)]
+    base = write_tables(spark, {
+        "page_access": [(i, None if s is None else at(s), r, "V1", "/tide", ingest(i)) for i, (r, s) in enumerate(seen)]
+    })
+    got = sorted((r.region, clock(r.win_start), clock(r.win_end), r.pv) for r in access.region_page_views(spark, base).collect())
+    assert got == [("cove", "06:04", "06:06", 2), ("reef", "06:00", "06:02", 2), ("reef", "06:02", "06:04", 1)]
 
 
-def _twin_rows():
-    # A: (1, beer, 3) (1, diaper, 4) (3, rubber, 2); B: (1, pen, 3) (2, rubber, 3) (4, beer, 1); B arrives first.
-    b = [(1, "B", 1, "pen", 3), (2, "B", 2, "rubber", 3), (3, "B", 4, "beer", 1)]
-    a = [(4, "A", 1, "beer", 3), (5, "A", 1, "diaper", 4), (6, "A", 3, "rubber", 2)]
-    return [(rid, s, no, p, amt, ingest(rid)) for rid, s, no, p, amt in b + a]
+def test_payments_at_the_edges_of_the_hour(spark):
+    hour = 3_600_000
+    orders = [("T1", "kite", 0), ("T2", "drum", 10_000), ("T3", "vase", 20_000), ("T4", "sled", 30_000), ("T5", "bell", 40_000)]
+    pays = [("T1", 0), ("T1", hour), ("T2", 10_000 + hour - 1), ("T3", 20_000 + hour + 1), ("T4", None), (None, 5_000)]
+    base = write_tables(spark, {
+        "trade_order": [(o, name, ts_ms(T0 + t), ingest(i)) for i, (o, name, t) in enumerate(orders)],
+        "payment": [(i, o, "card", None if t is None else ts_ms(T0 + t), ingest(9 + i)) for i, (o, t) in enumerate(pays)],
+    })
+    ids = lambda df: sorted(r.order_id for r in df.collect())
+    assert ids(trade.order_payment_interval_join(spark, base)) == ["T1", "T1", "T2"]
+    assert ids(trade.order_payment_half_open_join(spark, base)) == ["T1", "T2"]
+    left = trade.order_payment_left_join(spark, base)
+    assert ids(left) == ["T1", "T1", "T2", "T3", "T4", "T5"] and ids(left.where("pay_type IS NULL")) == ["T5"]
+    unpaid = {r.order_id: r.later_payments for r in trade.unpaid_orders_within_hour(spark, base).collect()}
+    assert unpaid == {"T3": 1, "T4": 0, "T5": 0}
 
 
 def test_twin_order_joins_and_changelog(spark):
-    base = write_tables(spark, {"twin_order": _twin_rows()})
-    right = [(r.a_id, r.b_id, r.product1, r.amount1) for r in twin.twin_order_right_join(spark, base).collect()]
-    assert sorted(right, key=str) == sorted([(1, 1, "beer", 3), (1, 1, "diaper", 4), (None, 2, None, None),
-                                             (None, 4, None, None)], key=str)
+    rows = [("B", 7, "fig", 5), ("B", 8, "plum", 1), ("A", 7, "fig", 1), ("A", 9, "pear", 6), ("A", 7, "date", 9), ("B", 9, "quince", 2)]
+    base = write_tables(spark, {"twin_order": [(i, *r, ingest(i)) for i, r in enumerate(rows, 1)]})
+    right = {(r.a_id, r.b_id, r.product1, r.amount1) for r in twin.twin_order_right_join(spark, base).collect()}
+    assert right == {(7, 7, "fig", 1), (7, 7, "date", 9), (9, 9, "pear", 6), (None, 8, None, None)}
     where = sorted((r.a_id, r.b_id, r.product1) for r in twin.twin_order_where_join(spark, base).collect())
-    assert where == [(1, 1, "beer"), (1, 1, "diaper")]
-    filt = [r.product1 for r in twin.twin_order_filter(spark, base).collect()]
-    assert filt == ["diaper"]
+    assert where == [(7, 7, "date"), (9, 9, "pear")]
+    assert sorted(r.product1 for r in twin.twin_order_filter(spark, base).collect()) == ["date", "pear"]
     log = sorted((r.seq, r.is_add, r.a_row_id, r.b_row_id) for r in twin.twin_order_outer_changelog(spark, base).collect())
-    # B rows pad at once; the first A of key 1 retracts B1's padding, then adds its pair; the next A adds.
-    assert log == [(1, True, None, 1), (2, True, None, 2), (3, True, None, 3), (4, False, None, 1),
-                   (5, True, 4, 1), (6, True, 5, 1)]
-
-
-def test_keyed_band_join_and_window_counts(spark):
-    # key, left rt, right rts
-    cases = [("A", 1570365660001, [1570365660000, 1570365663000, 1570365664000]),
-             ("B", 1570365665000, [1570365665000]), ("C", 1572336777999, [1572336778000]),
-             ("D", 1572337111001, [1572337111000])]
-    rows, i = [], 0
-    for key, lt, rts in cases:
-        i += 1
-        rows.append((i, "L", key, "L-7", lt, ingest(i)))
-        for rt in rts:
-            i += 1
-            rows.append((i, "R", key, "R-2", rt, ingest(i)))
-    i += 1
-    rows.append((i, "L", None, "L-1", 1570365660000, ingest(i)))
-    base = write_tables(spark, {"keyed_event": rows})
-    pairs = keyed.band_join_pairs(spark, base).collect()
-    assert len(pairs) == 5
-    counts = sorted((r.key, int(r.win_start.timestamp() * 1000), r.cnt)
-                    for r in keyed.band_join_window_counts(spark, base).collect())
-    assert counts == [("A", 1570365660000, 2), ("B", 1570365664000, 1), ("C", 1572336776000, 1),
-                      ("D", 1572337108000, 1)]
-
-
-def _late_rows(seconds):
-    t0 = 1570365660000
-    return [(i + 1, "L", "A", f"L-{i}", t0 + s * 1000, ingest(i + 1)) for i, s in enumerate(seconds)]
-
-
-def test_allowed_lateness_refires(spark):
-    base = write_tables(spark, {"keyed_event": _late_rows([0, 3, 12, 15, 6, 9])})
-    got = [(r.fire_seq, r.is_refire, r.size, r.fired_total, r.event_total)
-           for r in sorted(keyed.late_refire_totals(spark, base).collect(), key=lambda r: r.fire_seq)]
-    assert got == [(1, False, 2, 2, 2), (2, True, 3, 5, 3), (3, True, 4, 9, 4), (4, False, 2, 11, 6)]
-
-
-def test_allowed_lateness_drops(spark):
-    base = write_tables(spark, {"keyed_event": _late_rows([0, 3, 12, 15, 6, 9, 18, 1])})
-    fired, drops = keyed.late_refire_totals_with_drops(spark, base)
+    # The first partner of row 1 takes its padding back; row 4 waits for row 6, which then needs none.
+    assert log == [(1, True, None, 1), (2, True, None, 2), (3, False, None, 1), (4, True, 3, 1), (5, True, 5, 1), (6, True, 4, 6)]
+
+
+def test_keyed_events_within_three_seconds(spark):
+    events = [("L", "gull", 1000), ("R", "gull", 4000), ("R", "gull", 4001), ("R", "gull", -2000), ("R", "gull", 1000),
+              ("L", "tern", 9000), ("R", "tern", 12_000), ("R", "tern", 5999), ("L", None, 0), ("R", None, 0)]
+    base = write_tables(spark, {"keyed_event": [(i, s, k, f"{s}-1", T0 + t, ingest(i)) for i, (s, k, t) in enumerate(events)]})
+    assert keyed.band_join_pairs(spark, base).count() == 4
+    counts = sorted((r.key, int(r.win_start.timestamp() * 1000) - T0, r.cnt) for r in keyed.band_join_window_counts(spark, base).collect())
+    assert counts == [("gull", -4000, 1), ("gull", 0, 1), ("gull", 4000, 1), ("tern", 12_000, 1)]
+
+
+def late_table(spark, seconds):
+    return write_tables(spark, {"keyed_event": [(i, "L", "gull", "L-1", T0 + s * 1000, ingest(i)) for i, s in enumerate(seconds)]})
+
+
+def test_late_rows_fire_again(spark):
+    found = keyed.late_refire_totals(spark, late_table(spark, [2, 7, 11, 13, 4, 25])).collect()
+    got = sorted((r.fire_seq, r.is_refire, r.size, r.fired_total, r.event_total) for r in found)
+    assert got == [(1, False, 2, 2, 2), (2, True, 3, 5, 3), (3, False, 2, 7, 5), (4, False, 1, 8, 6)]
+
+
+def test_rows_later_than_allowed_are_dropped(spark):
+    fired, drops = keyed.late_refire_totals_with_drops(spark, late_table(spark, [2, 13, 18, 9, 6]))
     last = max(fired.collect(), key=lambda r: r.fire_seq)
-    assert (last.size, last.fired_total) == (3, 12)
-    assert [(r.key, r.dropped) for r in drops.collect()] == [("A", 1)]
-
-
-def test_rolling_max_with_tie(spark):
-    t0 = 1510365660000
-    sales = [(1, 0, 20, "ITEM001", "Electronic"), (2, 1, 50, "ITEM002", "Electronic"),
-             (3, 2, 30, "ITEM003", "Electronic"), (4, 2, 60, "ITEM004", "Electronic"),
-             (5, 4, 40, "ITEM005", "Electronic"), (6, 5, 20, "ITEM006", "Electronic"),
-             (7, 6, 70, "ITEM007", "Electronic"), (8, 7, 20, "ITEM008", "Clothes")]
-    rows = []
-    for seq, minute, price, item, kind in sales:
-        rows.append((seq * 2 - 1, t0 + minute * 60000, price, item, kind, None, ingest(seq * 2 - 1)))
-        rows.append((seq * 2, None, None, None, None, t0 + minute * 60000, ingest(seq * 2)))
-    rows[-1] = (16, None, None, None, None, 151036608000, ingest(16))  # a mistyped marker
+    assert (last.size, last.fired_total) == (2, 3)
+    assert [(r.key, r.dropped) for r in drops.collect()] == [("gull", 2)]
+
+
+def test_rolling_maximum_and_markers(spark):
+    sales = [(0, 9, "lamp"), (1, 4, "lamp"), (2, 4, "lamp"), (3, 2, "lamp"), (3, 7, "lamp"), (1, 5, "rope")]
+    rows, highest = [], 0
+    for i, (minute, price, kind) in enumerate(sales):
+        highest = max(highest, minute)
+        rows.append((2 * i + 1, T0 + minute * 60_000, price, f"I{i}", kind, None, ingest(2 * i + 1)))
+        rows.append((2 * i + 2, None, None, None, None, T0 + highest * 60_000, ingest(2 * i + 2)))
+    rows.append((13, None, None, None, None, T0 // 10, ingest(13)))  # a marker that lost a digit
     base = write_tables(spark, {"item_sale": rows})
-    got = [r.max_price for r in sorted(items.item_rolling_max_price(spark, base).collect(), key=lambda r: r.seq)]
-    assert got == [20, 50, 50, 60, 60, 60, 70, 20]
-    trace = sorted(items.marker_watermark_trace(spark, base).collect(), key=lambda r: r.seq)
-    assert trace[-1].wm == t0 + 6 * 60000
-    assert all(a.wm <= b.wm for a, b in zip(trace[1:], trace[2:]))
+    assert [r.max_price for r in items.item_rolling_max_price(spark, base).orderBy("seq").collect()] == [9, 9, 9, 4, 7, 5]
+    trace = items.marker_watermark_trace(spark, base).orderBy("seq").collect()
+    assert trace[-1].wm == T0 + 3 * 60_000
 
 
 def test_sliding_sums_and_sessions(spark):
-    day = dt.datetime(2017, 11, 11, tzinfo=UTC)
-
-    def ms(hh, mm):
-        return int((day + dt.timedelta(hours=hh, minutes=mm)).timestamp() * 1000)
-
-    counts = [(1, ms(2, 1), "ShangHai", 100), (2, ms(2, 1), "BeiJing", 86), (3, ms(2, 6), "BeiJing", 210),
-              (4, ms(2, 10), "BeiJing", 33), (5, ms(4, 10), "ShangHai", 129)]
-    sessions = [("ShangHai", 2, 1, "U0011"), ("ShangHai", 2, 2, "U0012"), ("ShangHai", 2, 2, "U0013"),
-                ("ShangHai", 2, 5, "U0015"), ("ShangHai", 2, 10, "U0011"), ("ShangHai", 2, 11, "U0011"),
-                ("ShangHai", 4, 16, "U0410"), ("BeiJing", 2, 10, "U2010")]
+    counts = [("reef", 3, 40), ("cove", 5, 2), ("reef", 14, 7)]
+    views = [("reef", 0), ("reef", 3), ("reef", 7), ("cove", 1)]
     base = write_tables(spark, {
-        "access_count": [(i, t, r, c, ingest(i)) for i, t, r, c in counts],
-        "page_access": [(i, ms(h, m), r, u, "/p", ingest(i)) for i, (r, h, m, u) in enumerate(sessions)],
+        "access_count": [(i, at(60 * m), r, n, ingest(i)) for i, (r, m, n) in enumerate(counts)],
+        "page_access": [(i, at(60 * m), r, "V1", "/tide", ingest(i)) for i, (r, m) in enumerate(views)],
     })
-    sums = sorted((r.win_start.strftime("%H:%M"), r.total) for r in access.sliding_access_sums(spark, base).collect())
-    assert sums == [("01:55", 186), ("02:00", 396), ("02:05", 243), ("02:10", 33), ("04:05", 129), ("04:10", 129)]
-    got = sorted((r.region, r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.views)
-                 for r in access.region_sessions(spark, base).collect())
-    assert got == [("BeiJing", "02:10", "02:13", 1), ("ShangHai", "02:01", "02:08", 4),
-                   ("ShangHai", "02:10", "02:14", 2), ("ShangHai", "04:16", "04:19", 1)]
+    sums = sorted((clock(r.win_start), r.total) for r in access.sliding_access_sums(spark, base).collect())
+    assert sums == [("05:55", 40), ("06:00", 42), ("06:05", 9), ("06:10", 7)]
+    sessions = sorted((r.region, clock(r.session_start), clock(r.session_end), r.views) for r in access.region_sessions(spark, base).collect())
+    assert sessions == [("cove", "06:01", "06:04", 1), ("reef", "06:00", "06:06", 2), ("reef", "06:07", "06:10", 1)]
 
 
-def test_zero_delay_keeps_the_row_that_closes_its_own_window(spark):
-    from tidemark.operators.lateness import classify
+def test_click_lines_with_any_time_and_either_separator(spark):
+    lines = ["1900000000000\ta\tu1\tOPEN\r", "1900000000000000000\ta\tu2\tOPEN", "12\n\ta\tu3\tOPEN", "5|b|u4|CLICK", "", "-7\tc\tu5\t"]
+    base = write_tables(spark, {"click_lines": [(i, ingest(i), line) for i, line in enumerate(lines)]})
+    good = lambda **how: {r.offset: (r.ts, r.channel, r.behavior) for r in clicks.parse_click_lines(spark, base, **how).where("valid").collect()}
+    assert good() == {0: (T0, "a", "OPEN"), 5: (-7, "c", "")}
+    assert good(delimiter="|") == {3: (5, "b", "CLICK")}
 
-    # times in ms: 9999 closes [0, 10000) itself when the delay is zero; 5 then arrives late.
+
+def test_zero_delay_keeps_the_row_that_closes_its_own_window(spark):
     rows = spark.createDataFrame([(1, 9999), (2, 5), (3, 10005)], "arr long, t long")
     got = {r.arr: r.status for r in classify(rows, "t", ["arr"], 10_000, 0).collect()}
     assert got == {1: "on_time", 2: "dropped", 3: "on_time"}
