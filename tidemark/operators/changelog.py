@@ -95,7 +95,7 @@ def outer_join_changelog(
         .when(first_o, 2 * F.col("_cp"))
         .otherwise(F.col("_cp"))
     )
-    based = running(counted.withColumn("_emit", emitted), list(order), {"_base": Agg("sum", "_emit", inclusive=False)})
+    based = running(counted.withColumn("_emit", emitted), [*order, "_co", "_cp"], {"_base": Agg("sum", "_emit", inclusive=False)})
     # Four branches below read the scanned rows: materialize them once (this
     # also cuts the lineage of the two scans).
     checkpoint_root(tagged.sparkSession)

@@ -99,21 +99,3 @@ def window_self_join(
         cond = cond & (F.col(f"_lk{i}") == F.col(f"_rk{i}"))
     pairs = left.join(right, cond, "inner")
     return pairs.select(*[f"l_{c}" for c in columns], *[f"r_{c}" for c in columns])
-
-
-# Largest row count of a side that :func:`join_checked` will broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_checked(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Join, broadcasting ``small`` only after checking its size.
-
-    ``small`` should be an aggregate (counting it is cheap).  At most
-    ``max_rows`` rows it is broadcast, so the big side is not shuffled for
-    this join; beyond that the join is left to the planner (sort-merge, with
-    adaptive skew splitting).
-    """
-    fits = small.limit(max_rows + 1).count() <= max_rows
-    return big.join(F.broadcast(small) if fits else small, on, how)

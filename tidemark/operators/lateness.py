@@ -34,7 +34,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_checked
 from tidemark.operators.scan import Agg, running
 from tidemark.session import checkpoint_root
 
@@ -96,9 +95,8 @@ def classify(
     needed = base.where(F.col(t_col).isNotNull()).select((F.col("_we") / F.lit(size_ms)).cast("bigint").alias("idx"))
     close = first_arrival_from(base, t_col, F.col("_arr"), size_ms, delay_ms - 1, needed, num_ranges)
     out = base.withColumn("idx", (F.col("_we") / F.lit(size_ms)).cast("bigint"))
-    # One threshold row per window end: sized by the time span, not the volume;
-    # broadcast after a size check so the rows are not shuffled by window.
-    out = join_checked(out, close.withColumnRenamed("first", "_trigger"), "idx", "left")
+    # One threshold row per window end: sized by the time span, not the volume.
+    out = out.join(close.withColumnRenamed("first", "_trigger"), "idx", "left")
     # A row is never the first to cross its own window's threshold when the
     # delay is positive; with a zero delay it may be, and then it is on time.
     on_time = F.col("_trigger").isNull() | (F.col("_arr") <= F.col("_trigger"))
@@ -106,7 +104,7 @@ def classify(
         late = first_arrival_from(
             base, t_col, F.col("_arr"), size_ms, delay_ms - 1 + lateness_ms, needed, num_ranges
         )
-        out = join_checked(out, late.withColumnRenamed("first", "_last_call"), "idx", "left")
+        out = out.join(late.withColumnRenamed("first", "_last_call"), "idx", "left")
         refire = F.col("_last_call").isNull() | (F.col("_arr") <= F.col("_last_call"))
         status = F.when(on_time, ON_TIME).when(refire, REFIRE).otherwise(DROPPED)
     else:

@@ -21,6 +21,8 @@ from tidemark.sources.tables import load
 
 TAB = "\t"
 MINUTE = 60_000
+# The largest epoch milliseconds, either side of zero, that a timestamp can hold.
+LAST_MILLIS = 9_223_372_036_854_775
 TOPIC = "behavior-window-counts"
 
 
@@ -28,7 +30,8 @@ def parse_lines(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
     """Typed events with a ``valid`` flag; invalid lines have null fields."""
     parts = split_fields(strip_carriage_returns("line"), delimiter)
     ts_text = field(parts, 1)
-    valid = (F.size(parts) == 4) & F.coalesce(is_integer_text(ts_text), F.lit(False))
+    fits = is_integer_text(ts_text) & ts_text.try_cast("bigint").between(-LAST_MILLIS, LAST_MILLIS)
+    valid = (F.size(parts) == 4) & F.coalesce(fits, F.lit(False))
     ts = F.when(valid, ts_text.try_cast("bigint"))
     return lines.select(
         "offset",
@@ -68,7 +71,7 @@ SELECT "offset", ingest_time, valid,
        CASE WHEN valid THEN f[3] END AS event_uuid,
        CASE WHEN valid THEN f[4] END AS behavior
 FROM (SELECT *, coalesce(len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+')
-                         AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL, false) AS valid
+                         AND TRY_CAST(f[1] AS BIGINT) BETWEEN -{LAST_MILLIS} AND {LAST_MILLIS}, false) AS valid
       FROM (SELECT "offset", ingest_time, string_split(replace(line, chr(13), ''), {delim_sql}) AS f
             FROM click_lines))
 """

@@ -128,6 +128,15 @@ def trips_to_ride_events_job(spark: SparkSession, base: str) -> DataFrame:
     return trips_to_ride_events(spark, base, f"{root}/events", f"{root}/quarantine")
 
 
+# Text keeps its blanks and quotes when it is written and read back.
+CSV_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
+
+
 def write_event_log(events: DataFrame, path: str) -> None:
     """Write events as CSV files whose order follows ``position``."""
     (
@@ -135,7 +144,7 @@ def write_event_log(events: DataFrame, path: str) -> None:
         .sortWithinPartitions("position")
         .drop("position")
         .write
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
 
@@ -206,7 +215,7 @@ def fares_to_records(
             quarantine_path
         )
     if records_path:
-        out.write.option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(records_path)
+        out.write.options(**CSV_OPTIONS).csv(records_path)
     return out
 
 

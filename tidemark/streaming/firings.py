@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.joins import join_checked
 from tidemark.operators.lateness import first_arrival_from
 from tidemark.operators.scan import Agg, running
 from tidemark.session import scratch_dir
@@ -118,9 +117,8 @@ class FiringStream:
             last_call = first_arrival_from(rows, "_t", F.col("_arr"), W, D - 1 + L, rows.select("idx"))
             closed_before = F.lit(False) if top is None else (F.lit(top) >= F.col("_we") - 1 + D)
             late_before = F.lit(False) if top is None else (F.lit(top) >= F.col("_we") - 1 + D + L)
-            labeled = join_checked(
-                join_checked(rows, close.withColumnRenamed("first", "_close"), "idx", "left"),
-                last_call.withColumnRenamed("first", "_last"), "idx", "left",
+            labeled = rows.join(close.withColumnRenamed("first", "_close"), "idx", "left").join(
+                last_call.withColumnRenamed("first", "_last"), "idx", "left"
             )
             on_time = ~closed_before & (F.col("_close").isNull() | (F.col("_arr") <= F.col("_close")))
             refire = ~late_before & (F.col("_last").isNull() | (F.col("_arr") <= F.col("_last")))

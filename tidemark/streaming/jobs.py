@@ -26,13 +26,10 @@ from tidemark.streaming.runner import SliceFeeder, drain
 
 
 def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A stored table read as a file stream with its explicit schema."""
+    """A stored table, a file or a folder of files, read as a file stream with its explicit schema."""
     configure(spark)
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(base)
-    )
+    # A stream takes a single file only by a pattern.
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parque[t]")
 
 
 def arrival_replay(df: DataFrame, order: list[str], slices: int, root: str) -> SliceFeeder:
@@ -122,37 +119,41 @@ def current_upserts(spark: SparkSession, folder: str, key: list[str]) -> DataFra
 
 # -- order and payment interval join ---------------------------------------------------
 
-def order_payment_interval_join_stream(
-    spark: SparkSession, base: str, bound_ms: int = 3_600_000, max_delay: str = "1 day",
-    view: str = "paid_orders",
-) -> DataFrame:
-    """Both tables as streams with event-time watermarks, joined within the hour.
+def paid_pairs(orders: DataFrame, payments: DataFrame, bound_ms: int) -> DataFrame:
+    """Each order with each of its payments from its own time up to ``bound_ms`` later.
 
-    Each pair is appended once; the stream is registered as ``view`` so later
-    SQL can read it.  The watermark delay bounds join state; rows arriving later
-    than ``max_delay`` behind the newest event time are not matched.
+    There is no watermark, as every row counts however late it arrives: join state
+    holds the rows of both streams, spread over the executors' disks.
     """
-    root = scratch_dir(spark, "interval-join")
-    orders = table_stream(spark, base, "trade_order").withWatermark("order_time", max_delay).alias("o")
-    pays = table_stream(spark, base, "payment").withWatermark("pay_time", max_delay).alias("p")
     cond = (
         (F.col("o.order_id") == F.col("p.order_id"))
         & (F.col("p.pay_time") >= F.col("o.order_time"))
         & (F.col("p.pay_time") <= F.col("o.order_time") + interval(bound_ms))
     )
-    pairs = orders.join(pays, cond, "inner").select(
+    return orders.alias("o").join(payments.alias("p"), cond, "inner").select(
         F.col("o.order_id").alias("order_id"), "o.product_name", "o.order_time", "p.pay_type", "p.pay_time"
     )
-    pairs.createOrReplaceTempView(view)
+
+
+def order_payment_interval_join_stream(
+    spark: SparkSession, base: str, bound_ms: int = 3_600_000, view: str = "paid_orders"
+) -> DataFrame:
+    """Both tables as streams, joined within the hour; each pair is appended once.
+
+    The pairs are registered as ``view`` for later SQL.
+    """
+    root = scratch_dir(spark, "interval-join")
+    pairs = paid_pairs(table_stream(spark, base, "trade_order"), table_stream(spark, base, "payment"), bound_ms)
     query = (
-        spark.sql(f"SELECT * FROM {view}")
-        .writeStream.format("parquet")
+        pairs.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start(f"{root}/pairs")
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/pairs").select(*ORDER_PAIR_COLUMNS)
+    found = spark.read.schema(pairs.schema).parquet(f"{root}/pairs").select(*ORDER_PAIR_COLUMNS)
+    found.createOrReplaceTempView(view)
+    return found
 
 
 # -- customers and orders joined with no time bound ------------------------------------
