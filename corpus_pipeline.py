@@ -41,9 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that domains reach their target weights."""
-    rates = mixing.mix(docs, mixing.label_domains(load(spark, sf_dir, "labels"))).select("doc_id", "copies")
-    copies = rates.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    rates = mixing.mix(docs, mixing.label_domains(load(spark, sf_dir, "labels"))).select("doc_id", "copies").dropDuplicates(["doc_id"])
+    taken = docs.join(rates.where("copies > 0").withColumnRenamed("copies", "_copies"), "doc_id")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

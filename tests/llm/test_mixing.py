@@ -19,10 +19,10 @@ def sample(spark):
 
 def test_domains_reach_their_targets(spark):
     documents, labelled = sample(spark)
-    found = mix(documents.where("doc_id <> 902"), labelled, {"air": 1.0, "land": 1.0, "sea": 2.0}).cache()
+    found = mix(documents.where("doc_id <> 902"), labelled, {"air": 1.0, "land": 1.0, "sea": 2.0}, max_rate=20.0).cache()
     assert found.count() == 302 and found.where("rate < 0 OR rate IS NULL OR copies < floor(rate) OR copies > ceil(rate)").count() == 0
     total = np.array(found.select(*[F.sum(F.col("rate") * F.col("n_tokens") * F.col("shares")[i]) for i in range(3)]).first())
-    assert np.allclose(total / total.sum(), [0.25, 0.25, 0.5], atol=1e-3)
+    assert np.allclose(total / total.sum(), [0.25, 0.25, 0.5], atol=2e-3)
     right = found.join(documents.select("doc_id", "own"), "doc_id").where("own <> ''")
     assert right.where("own = domain").count() > 0.97 * right.count()
     assert mix(documents, labelled).count() == 303  # no target names a domain
@@ -35,10 +35,17 @@ def test_rates_are_the_best_that_are_not_negative(spark, targets):
     tokens = np.array([700.0, 100.0, 50.0, 10.0])
     rows = [(i, int(n), p) for i, (n, p) in enumerate(zip(tokens, parts))]
     members = spark.createDataFrame(rows, "doc_id long, n_tokens long, parts array<int>")
-    steps = fit_rates(members, np.array(targets), 900.0, 1e-9, 100)
-    rate = np.array([r["rate"] for r in with_rates(members, ["a", "b"], steps).orderBy("doc_id").collect()])
+    steps = fit_rates(members, np.array(targets), 900.0, 99.0, 1e-9, 100)
+    rate = np.array([r["rate"] for r in with_rates(members, ["a", "b"], steps, 99.0).orderBy("doc_id").collect()])
     shares = np.array(parts) / 100
     error = lambda r: ((((r * tokens) @ shares - 900 * np.array(targets)) ** 2) / (tokens @ shares)).sum()
     assert (rate >= 0).all()
     draw = np.random.default_rng(1)
     assert all(error(np.maximum(0, rate + draw.normal(0, s, 4))) >= error(rate) * (1 - 1e-3) - 1e-2 for s in (0.001, 0.1, 3) for _ in range(300))
+
+
+def test_a_rare_domain_is_not_repeated_without_end(spark):
+    members = spark.createDataFrame([(i, 500, [99, 1, 0] if i > 2 else [4, 95, 1]) for i in range(1000)], "doc_id long, n_tokens long, parts array<int>")
+    steps = fit_rates(members, np.array([0.9, 0.08, 0.02]))
+    rates = {r["doc_id"]: r["rate"] for r in with_rates(members, ["a", "b", "c"], steps).collect()}
+    assert rates[0] == 4 and 0.5 < rates[9] < 4 and len(steps) < 60

@@ -7,7 +7,7 @@ of each domain match its target.
 
 With domain tokens ``A r`` of rates ``r`` and targets ``T``, projected gradient descent
 minimises the squared error of ``A r - T``, each domain's error taken relative to its tokens
-in the corpus, over all rates that aren't negative.  In these units, the largest step that
+in the corpus, over all rates from 0 to a largest one.  In these units, the largest step that
 surely converges is 1.  As a rate depends only on its document's probabilities, which are
 rounded to hundredths, documents of equal probabilities are added up first, and a rate is
 worked out again from the few numbers that each step gave, not stored between steps.
@@ -30,6 +30,8 @@ SLOTS = 1 << 15
 #: At most about so many labelled documents are learnt from; their ids are sent to every task.
 LABELLED = 20_000
 PARTS = 100  # probabilities are rounded to this part of 1
+#: No document is taken more often, on average: many repeats teach a model little but the text itself.
+MAX_RATE = 4.0
 
 #: Shares of the stored documents' domains in a training set.
 TARGETS = {"good": 0.90, "rough": 0.08, "toxic": 0.02}
@@ -122,7 +124,7 @@ def memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     return own.mapInArrow(run, "doc_id long, n_tokens long, parts array<int>")
 
 
-def _rates(parts: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rates(parts: np.ndarray, steps: list[np.ndarray], max_rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shares in the domains, the rates that they lead to after all steps, and the rates to step from next.
 
     Each step begins a little ahead, in the direction of the last one, which takes far
@@ -132,7 +134,7 @@ def _rates(parts: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.n
     rates = ahead = np.ones(len(shares))
     pace = 1.0
     for step in steps:
-        before, rates = rates, np.maximum(0, ahead + shares @ step)
+        before, rates = rates, np.clip(ahead + shares @ step, 0, max_rate)
         last, pace = pace, (1 + (1 + 4 * pace * pace) ** 0.5) / 2
         ahead = rates + (last - 1) / pace * (rates - before)
     return shares, rates, ahead
@@ -142,19 +144,21 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(-1, width)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, tokens: float | None = None, tolerance: float = 1e-4, most_steps: int = 200) -> list[np.ndarray]:
+def fit_rates(
+    members: DataFrame, targets: np.ndarray, tokens: float | None = None, max_rate: float = MAX_RATE, tolerance: float = 1e-3, most_steps: int = 60
+) -> list[np.ndarray]:
     """The steps of the descent, from which :func:`with_rates` works out each rate.
 
     ``targets`` are the weights of the domains.  ``tokens`` is the size of the mixture; by
     default it is such that the domain with most tokens keeps them all.
     """
-    grouped = stored(members.where("n_tokens > 0").groupBy("parts").agg(F.sum("n_tokens").alias("tokens")), "memberships")
+    grouped = stored(members.where("n_tokens > 0").groupBy("parts").agg(F.sum("n_tokens").alias("tokens")).coalesce(8), "memberships")
     width = len(targets)
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shares, _, ahead = _rates(_matrix(batch.column("parts"), width), steps)
+                shares, _, ahead = _rates(_matrix(batch.column("parts"), width), steps, max_rate)
                 own = (ahead * np.asarray(batch.column("tokens"))) @ shares
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(own)], ["domain", "tokens"])
 
@@ -174,35 +178,36 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tokens: float | None = No
     while len(steps) < most_steps and abs(now - wanted).max() > tolerance * wanted.sum():
         steps.append(np.where(there > 0, (wanted - now) / np.maximum(there, 1), 0))
         before, now = now, totals(steps)
-        if abs(now - before).max() <= 1e-3 * tolerance * wanted.sum():
+        if abs(now - before).max() <= 0.01 * tolerance * wanted.sum():
             break  # the targets can't be met more closely
     return steps
 
 
-def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray]) -> DataFrame:
+def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray], max_rate: float = MAX_RATE) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``domain`` (the likeliest), ``shares`` and ``rate``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares, rates, _ = _rates(_matrix(batch.column("parts"), len(domains)), steps)
+            shares, rates, _ = _rates(_matrix(batch.column("parts"), len(domains)), steps, max_rate)
             names = pa.array(np.array(domains, object)[shares.argmax(axis=1)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], names, pa.array(list(shares), pa.list_(pa.float64())), pa.array(rates)], ["doc_id", "n_tokens", "domain", "shares", "rate"])
 
     return members.select("doc_id", "n_tokens", "parts").mapInArrow(run, "doc_id long, n_tokens long, domain string, shares array<double>, rate double")
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS, tokens: float | None = None) -> DataFrame:
+def mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS, tokens: float | None = None, max_rate: float = MAX_RATE) -> DataFrame:
     """One row per document with its ``rate``, and ``copies``: how often to take it.
 
     ``copies`` is the rate rounded up or down at random, by a hash of ``doc_id``, so that it is
-    the rate on average.  A domain that ``targets`` doesn't name has weight 0; if it names none,
+    the rate on average.  A domain with too few documents for its target stays below it,
+    as no rate exceeds ``max_rate``.  A domain that ``targets`` doesn't name has weight 0; if it names none,
     all rates are 1.  Texts without words, and null ones, get the rate of their prior.  Repeated rows stay repeated.
     """
     model = fit_domains(documents, labelled)
     members = stored(memberships(documents, model), "document-domains")
-    steps = fit_rates(members, np.array([float(targets.get(d, 0)) for d in model.domains]), tokens)
+    steps = fit_rates(members, np.array([float(targets.get(d, 0)) for d in model.domains]), tokens, max_rate)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_003)) / 1_000_003
-    return with_rates(members, model.domains, steps).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return with_rates(members, model.domains, steps, max_rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
