@@ -17,33 +17,33 @@ from tidemark.llm.text import stored
 from tidemark.sources.tables import load
 
 
-def _those_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with each whole row in the column ``row``, which operators carry along."""
+    return docs.withColumn("row", F.struct(*docs.columns))
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repeat themselves or are worded unlike trusted ones."""
     trusted = quality_rules.trusted_documents(load(spark, sf_dir, "labels"))
-    return _those_of(docs, quality_rules.judge(docs, trusted).where("kept"))
+    return quality_rules.judge(_with_row(docs), trusted, carried=("row",)).where("kept").select("row.*")
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a language model of trusted ones finds unlikely."""
     trusted = quality_rules.trusted_documents(load(spark, sf_dir, "labels"))
-    return _those_of(docs, perplexity.classify(docs, trusted).where("kept"))
+    return perplexity.classify(_with_row(docs), trusted, carried=("row",)).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _those_of(docs, near_duplicates.group_documents(docs, size=3, max_bits=2).where("doc_id = component_id"))
+    """Keep the document with the smallest id of each group of near duplicates, once."""
+    groups = near_duplicates.group_documents(docs, size=3, max_bits=2)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that domains reach their target weights."""
-    rates = mixing.mix(docs, mixing.label_domains(load(spark, sf_dir, "labels"))).select("doc_id", "copies").dropDuplicates(["doc_id"])
-    taken = docs.join(rates.where("copies > 0").withColumnRenamed("copies", "_copies"), "doc_id")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    mixed = mixing.mix(_with_row(docs), mixing.label_domains(load(spark, sf_dir, "labels")), carried=("row",))
+    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

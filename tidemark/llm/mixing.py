@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from tidemark.llm.text import LOWER, Block, blocks, per_text_sums, span_hashes, stored
 from tidemark.sources.tables import load
@@ -109,8 +110,8 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, most: int = LABELLED)
     return DomainModel(domains, prior, chances, sharpness)
 
 
-def memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (words) and ``parts``: the document's share in each domain, in hundredths."""
+def memberships(documents: DataFrame, model: DomainModel, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_tokens`` (words), ``parts`` (the document's share in each domain, in hundredths) and the columns in ``carried``."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,10 +119,12 @@ def memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
         for block in blocks(batches):
             logs, n = _evidence(block, known.chances)
             parts = np.rint(_softmax(known.prior + known.sharpness * logs) * PARTS).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), pa.array(n), pa.array(list(parts))], ["doc_id", "n_tokens", "parts"])
+            columns = [block.rows.column("doc_id"), pa.array(n), pa.array(list(parts)), *map(block.rows.column, carried)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "parts", *carried])
 
-    own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return own.mapInArrow(run, "doc_id long, n_tokens long, parts array<int>")
+    own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carried)
+    fields = StructType().add("doc_id", LongType()).add("n_tokens", LongType()).add("parts", ArrayType(IntegerType()))
+    return own.mapInArrow(run, StructType([*fields, *(own.schema[x] for x in carried)]))
 
 
 def _rates(parts: np.ndarray, steps: list[np.ndarray], max_rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,31 +186,46 @@ def fit_rates(
     return steps
 
 
-def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray], max_rate: float = MAX_RATE) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``domain`` (the likeliest), ``shares`` and ``rate``."""
+def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray], max_rate: float = MAX_RATE, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``domain`` (the likeliest), ``shares``, ``rate`` and the columns in ``carried``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares, rates, _ = _rates(_matrix(batch.column("parts"), len(domains)), steps, max_rate)
             names = pa.array(np.array(domains, object)[shares.argmax(axis=1)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], names, pa.array(list(shares), pa.list_(pa.float64())), pa.array(rates)], ["doc_id", "n_tokens", "domain", "shares", "rate"])
-
-    return members.select("doc_id", "n_tokens", "parts").mapInArrow(run, "doc_id long, n_tokens long, domain string, shares array<double>, rate double")
-
-
-def mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS, tokens: float | None = None, max_rate: float = MAX_RATE) -> DataFrame:
+            columns = [*batch.columns[:2], names, pa.array(list(shares), pa.list_(pa.float64())), pa.array(rates), *batch.columns[3:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "domain", "shares", "rate", *carried])
+
+    fields = StructType().add("doc_id", LongType()).add("n_tokens", LongType()).add("domain", StringType())
+    fields = fields.add("shares", ArrayType(DoubleType())).add("rate", DoubleType())
+    return members.select("doc_id", "n_tokens", "parts", *carried).mapInArrow(run, StructType([*fields, *(members.schema[x] for x in carried)]))
+
+
+def mix(
+    documents: DataFrame,
+    labelled: DataFrame,
+    targets: Mapping[str, float] = TARGETS,
+    tokens: float | None = None,
+    max_rate: float = MAX_RATE,
+    carried: tuple[str, ...] = (),
+) -> DataFrame:
     """One row per document with its ``rate``, and ``copies``: how often to take it.
 
     ``copies`` is the rate rounded up or down at random, by a hash of ``doc_id``, so that it is
     the rate on average.  A domain with too few documents for its target stays below it,
     as no rate exceeds ``max_rate``.  A domain that ``targets`` doesn't name has weight 0; if it names none,
     all rates are 1.  Texts without words, and null ones, get the rate of their prior.  Repeated rows stay repeated.
+
+    The columns in ``carried`` come along.  The texts are then classified once more, which
+    costs less than a join of whole documents with their rates.
     """
     model = fit_domains(documents, labelled)
     members = stored(memberships(documents, model), "document-domains")
     steps = fit_rates(members, np.array([float(targets.get(d, 0)) for d in model.domains]), tokens, max_rate)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_003)) / 1_000_003
-    return with_rates(members, model.domains, steps, max_rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    if carried:
+        members = memberships(documents, model, carried)
+    return with_rates(members, model.domains, steps, max_rate, carried).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

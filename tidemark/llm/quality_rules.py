@@ -59,13 +59,13 @@ def _words_in_repeats(places: str) -> Column:
     )
 
 
-def measures(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def measures(documents: DataFrame, id_column: str = "doc_id", text: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
     """Figures of each text, and its ``buckets``: those of its words, then those of its pairs.
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``, characters that
     prose rarely has; ``n_dup_lines``, lines equal to an earlier one; ``n_repeat_words``,
     words in windows of eight words that the text has twice or more.  A null text has no
-    words.
+    words.  The columns in ``carried`` come along as they are.
     """
     spaced = F.col("text")
     for c in OTHER_SPACE:
@@ -73,14 +73,16 @@ def measures(documents: DataFrame, id_column: str = "doc_id", text: str = "text"
     lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(NOT_SPACE))
     bucket = lambda h: h.bitwiseAND(BUCKETS - 1).cast("int")
     return (
-        documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+        documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), *carried)
         .select(
+            *carried,
             "doc_id",
             spaced.alias("_spaced"),
             F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             lines.alias("_lines"),
         )
         .select(
+            *carried,
             "doc_id",
             "n_symbols",
             F.length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
@@ -93,6 +95,7 @@ def measures(documents: DataFrame, id_column: str = "doc_id", text: str = "text"
         .withColumn("_eights", F.when(F.size(F.array_distinct("_fours")) < F.size("_fours"), _joined("_fours", 4)))
         .withColumn("_places", _places("_eights"))
         .select(
+            *carried,
             "doc_id",
             F.size("_words").cast("long").alias("n_words"),
             "word_chars",
@@ -105,7 +108,7 @@ def measures(documents: DataFrame, id_column: str = "doc_id", text: str = "text"
 
 
 def log_ratios(measured: DataFrame, trusted: DataFrame) -> list[float]:
-    """Of each bucket, the log of its share in ``trusted`` documents over its share in all."""
+    """Of each bucket, the log of its count in ``trusted`` documents over that expected from all documents."""
     marked = measured.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
     counts = (
         marked.select(F.explode("buckets").alias("bucket"), "trusted")
@@ -113,30 +116,33 @@ def log_ratios(measured: DataFrame, trusted: DataFrame) -> list[float]:
         .agg(F.count("*").alias("all"), F.count("trusted").alias("own"))
         .collect()
     )
-    own, all_ = (sum(r[k] for r in counts) + BUCKETS for k in ("own", "all"))
+    own, all_ = (sum(r[k] for r in counts) for k in ("own", "all"))
     ratios = [0.0] * BUCKETS
-    if own > BUCKETS:
-        for r in counts:
-            ratios[r["bucket"]] = math.log((r["own"] + 1) / own) - math.log((r["all"] + 1) / all_)
+    if own:
+        for r in counts:  # one added to both, so that rare buckets say little
+            ratios[r["bucket"]] = math.log((r["own"] + 1) / (r["all"] * own / all_ + 1))
     return ratios
 
 
-def judge(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, trusted_documents: int = TRUSTED_DOCUMENTS) -> DataFrame:
+def judge(
+    documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, trusted_documents: int = TRUSTED_DOCUMENTS, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``score`` and ``kept``.
 
     ``trusted`` names good documents by ``doc_id``; the ``trusted_documents`` with the
     smallest hashes of their ids are used.  Without any, scores are 0 and only the plain
-    rules reject.  Repeated rows stay repeated.
+    rules reject.  Repeated rows stay repeated.  The columns in ``carried`` come along, so
+    that whole documents can be filtered without a join.
     """
     ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_documents)
-    measured = stored(measures(documents), "text-measures")
+    measured = stored(measures(documents, carried=carried), "text-measures")
     ratios = log_ratios(measured, ids)
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
     total = F.aggregate("buckets", F.lit(0.0), lambda s, b: s + F.get(table, b))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("score", total / F.greatest(F.size("buckets"), F.lit(1))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("score") >= min_score)).alias("kept"), "score",
+        (~F.col("base_failed") & (F.col("score") >= min_score)).alias("kept"), "score", *carried,
     )
 
 

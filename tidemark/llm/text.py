@@ -12,9 +12,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import scratch_dir
 
@@ -148,3 +150,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def those_of(documents: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is among ``ids``.
+
+    A bitmap of 2 to the power of ``bits`` places (8 MB by default), where the ids' hashes
+    are marked, first leaves out most other rows, so that the join doesn't shuffle their
+    texts.  With so many ids that they fill the bitmap, more rows reach the join.
+    """
+    ids = ids.select("doc_id").distinct()
+    place = F.col("place")
+    marks = (
+        ids.select(F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND((1 << bits) - 1).alias("place"))
+        .groupBy(F.shiftright(place, 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("marks"))
+        .toArrow()
+    )
+    bitmap = np.zeros(1 << bits - 6, np.int64)
+    bitmap[np.asarray(marks["word"])] = np.asarray(marks["marks"])
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def marked(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy() & ((1 << bits) - 1)
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return documents.where(marked(F.xxhash64(F.col("doc_id").cast("long")))).join(ids, "doc_id", "left_semi").select(*documents.columns)
