@@ -35,6 +35,8 @@ SHARPNESS = 0.7
 WORD_BYTES = 30
 #: The logarithm of the weight of a single byte: bytes are a last resort.
 BYTE_WEIGHT = -16.0
+#: Text bytes segmented at once: where all words differ, the lattice takes a few hundred times as much memory.
+LATTICE_BYTES = 1 << 18
 
 _STEP = np.uint64(0x100000001B3)
 
@@ -232,7 +234,7 @@ def encode(documents: DataFrame, model_file: str, seed: int = 0, sharpness: floa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_pieces(content, sharpness)
-        for block in blocks(batches):
+        for block in blocks(batches, most_bytes=LATTICE_BYTES):
             ids, first = sample_pieces(block, np.asarray(block.rows.column("seed")).view(np.uint64), vocabulary)
             data, offsets = join_pieces(ids, first, vocabulary)
             if len(data) == len(block.data):

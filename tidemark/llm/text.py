@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.session import scratch_dir
 
 #: Text bytes and texts handled at once. A longer text makes a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1024
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -86,7 +86,7 @@ class Block:
         return Words(starts, ends, np.searchsorted(starts, self.offsets))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[Block]:
+def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", most_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut Arrow batches into blocks of bounded size; a null text counts as empty."""
     for batch in batches:
         if not batch.num_rows:
@@ -96,7 +96,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[Bl
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
         at = 0
         while at < len(column):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
             to = min(to, at + BLOCK_TEXTS)
             own = offsets[at : to + 1]
             yield Block(batch.slice(at, to - at), data[own[0] : own[-1]], own - own[0])
