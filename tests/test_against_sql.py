@@ -5,9 +5,12 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tidemark.plans import access, clicks, items, keyed, shop, taxi, trade, twin
+from tidemark.plans import access, clicks, items, keyed, shop, taxi, trade, twin, views, visitors
 
 CASES = [
+    (visitors.checkout_funnel, visitors.CHECKOUT_FUNNEL_SQL),
+    (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
+    (views.sql_over_views, views.DEFAULT_SQL.replace("rowtime", "epoch_ms(access_time)")),
     (shop.customer_order_join, shop.CUSTOMER_ORDER_JOIN_SQL),
     (shop.customer_order_counts, shop.CUSTOMER_ORDER_COUNTS_SQL),
     (shop.customer_order_count_changelog, shop.CUSTOMER_ORDER_COUNT_CHANGELOG_SQL),

@@ -14,12 +14,26 @@ from tidemark.sources.tables import load, register_views
 
 VIEW_TABLES = ("page_access", "shop_customer", "shop_order", "trade_order", "payment")
 
-# The default statement: page views per region in two-minute event-time windows.
+# The default statement: each day's page views beside its orders and payments. Shop orders
+# have text times and count on the date that these begin with, if their customer is known.
 DEFAULT_SQL = """
-SELECT region, window.start AS win_start, window.end AS win_end, count(region) AS pv
-FROM page_access
-WHERE rowtime IS NOT NULL
-GROUP BY region, window(rowtime, '2 minutes')
+WITH visits AS (
+  SELECT CAST(rowtime AS DATE) AS day, count(DISTINCT access_id) AS views
+  FROM page_access WHERE access_time IS NOT NULL GROUP BY 1
+), shop AS (
+  SELECT substr(o_time, 1, 10) AS day, count(*) AS shop_orders
+  FROM shop_order JOIN shop_customer ON shop_order.c_id = shop_customer.c_id GROUP BY 1
+), trade AS (
+  SELECT CAST(order_time AS DATE) AS day, count(DISTINCT order_id) AS trade_orders FROM trade_order GROUP BY 1
+), paid AS (
+  SELECT CAST(pay_time AS DATE) AS day, count(DISTINCT pay_id) AS payments FROM payment GROUP BY 1
+)
+SELECT visits.day, views, coalesce(shop_orders, 0) AS shop_orders,
+  coalesce(trade_orders, 0) AS trade_orders, coalesce(payments, 0) AS payments
+FROM visits
+LEFT JOIN shop ON CAST(visits.day AS STRING) = shop.day
+LEFT JOIN trade ON visits.day = trade.day
+LEFT JOIN paid ON visits.day = paid.day
 """
 
 
