@@ -119,8 +119,10 @@ def log_ratios(measured: DataFrame, trusted: DataFrame) -> list[float]:
     own, all_ = (sum(r[k] for r in counts) for k in ("own", "all"))
     ratios = [0.0] * BUCKETS
     if own:
-        for r in counts:  # one added to both, so that rare buckets say little
-            ratios[r["bucket"]] = math.log((r["own"] + 1) / (r["all"] * own / all_ + 1))
+        # The word being scored is itself in the corpus: without it, words of one text only say nothing
+        # against that text. One is added to both counts, so that rare buckets say little.
+        for r in counts:
+            ratios[r["bucket"]] = math.log((r["own"] + 1) / ((r["all"] - 1) * own / all_ + 1))
     return ratios
 
 
