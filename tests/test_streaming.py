@@ -8,7 +8,7 @@ import pytest
 from tests.oracle import assert_same, duck
 from tidemark.operators.changelog import fold_changelog
 from tidemark.plans import access, clicks, shop, taxi, trade, twin
-from tidemark.streaming import behavior, jobs, replay, tables
+from tidemark.streaming import behavior, changelog, jobs, replay, tables
 
 
 @pytest.fixture(scope="module")
@@ -188,3 +188,23 @@ def test_replayed_batches_do_not_duplicate_output(spark, small, tmp_path):
     before = Counter(map(tuple, fire.firings().collect()))
     fire.process(late, 1)
     assert Counter(map(tuple, fire.firings().collect())) == before
+
+
+def test_outer_join_changelog_keeps_large_numbers_beside_nulls(spark, tmp_path):
+    large = 2**53 + 1
+    rows = spark.createDataFrame(
+        [(1, "b", 7, large), (2, "b", 7, None), (3, "a", 7, large + 2), (4, "b", None, large)],
+        "at long, side string, k long, amount long",
+    )
+    rows.coalesce(1).write.parquet(f"{tmp_path}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
+    changes = changelog.outer_join_changelog(stream, "k", "side", "b", "a", [("b_amount", "amount")], [("a_amount", "amount")], ["at"])
+    sink = changes.writeStream.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True)
+    sink.start(f"{tmp_path}/changes", format="parquet").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/changes").collect()
+    assert Counter((r["is_add"], r["a_amount"], r["b_amount"]) for r in found) == Counter(
+        [
+            (True, None, large), (True, None, None), (False, None, large), (False, None, None),
+            (True, large + 2, large), (True, large + 2, None), (True, None, large),
+        ]
+    )

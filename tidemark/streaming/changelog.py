@@ -61,7 +61,7 @@ def outer_join_changelog(
     order: Sequence[str],
     other_first: bool = True,
 ) -> DataFrame:
-    """Changelog of ``preserved`` OUTER JOIN ``other`` on ``key`` for a stream (or table).
+    """Changelog of ``preserved`` OUTER JOIN ``other`` on ``key`` for a stream.
 
     ``tagged`` holds rows of both sides; ``side_col`` names the side.
     ``preserved_cols``/``other_cols`` map output names to input columns.
@@ -80,7 +80,9 @@ def outer_join_changelog(
         for i, c in enumerate(order)
     ]
     src_cols = sorted({src for _, src in preserved_cols} | {src for _, src in other_cols} | {key, side_col})
-    rows = tagged.select(*[F.col(c) for c in src_cols], *order_exprs)
+    # Whole numbers travel as text: next to a null, pandas would round large ones.
+    whole = {c for c in src_cols if isinstance(schema[c], T.IntegralType)}
+    rows = tagged.select(*[F.col(c).cast("string").alias(c) if c in whole else F.col(c) for c in src_cols], *order_exprs)
 
     def payload_of(p_row, o_row):
         values = {}
@@ -97,6 +99,7 @@ def outer_join_changelog(
         out = []
         for rec in frame.to_dict("records"):
             rec = {k: _jsonable(v) for k, v in rec.items()}
+            rec |= {c: int(rec[c]) for c in whole if rec[c] is not None}
             arrival = [rec[f"_o{i}"] for i in range(len(order))]
             changes = []
             if rec[side_col] == preserved:
@@ -115,7 +118,7 @@ def outer_join_changelog(
                 out.append([is_add, *values, *arrival, pos])
         state.update((json.dumps(seen),))
         if out:
-            frame_out = pd.DataFrame(out, columns=out_schema.fieldNames())
+            frame_out = pd.DataFrame(out, columns=out_schema.fieldNames(), dtype=object)
             for f in payload.fields:
                 if isinstance(f.dataType, T.TimestampType):
                     frame_out[f.name] = pd.Series(
@@ -123,7 +126,7 @@ def outer_join_changelog(
                          for v in frame_out[f.name].tolist()],
                         dtype="datetime64[us, UTC]",
                     )
-                elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
+                elif isinstance(f.dataType, T.IntegralType):
                     frame_out[f.name] = pd.array(frame_out[f.name].tolist(), dtype="Int64")
             yield frame_out
 
