@@ -56,3 +56,27 @@ def test_segmentations_are_drawn_by_their_weights(model_file):
     for way, weight in want.items():
         chance = weight / sum(want.values())
         assert abs(drawn[way] / n - chance) < 5 * math.sqrt(chance / n) + 1e-3
+
+
+def test_pieces_reach_over_any_place_of_a_long_run(model_file):
+    with open(model_file, "rb") as file:
+        pieces = load_pieces(file.read())
+    texts = ["information" * 40, "short words, then " + "中文没有空格" * 50, "é\n" * 300, "", "\x01" * 900]
+    block = next(blocks([pa.record_batch({"text": texts})]))
+    crossed = np.zeros(440)
+    for k in range(60):
+        seeds = np.arange(len(texts)).astype(np.uint64) + np.uint64(1000 * k)
+        ids, first = sample_pieces(block, seeds, pieces)
+        ends = np.cumsum(pieces.sizes[ids[: first[1]]]) - 1  # less the blank before the text
+        assert ends[-1] == 440
+        whole = np.ones(440, bool)
+        whole[ends[:-1]] = False
+        crossed += whole
+        if k < 3:  # windows change nothing
+            for window in (1, 100):
+                again = sample_pieces(block, seeds, pieces, window)
+                assert np.array_equal(ids, again[0]) and np.array_equal(first, again[1])
+    # What is often one piece in a word's other copies is so in each copy.
+    copies = crossed.reshape(40, 11)
+    often = copies.mean(axis=0) > 15
+    assert often.sum() > 5 and (copies[1:-1, often] > 0).all()

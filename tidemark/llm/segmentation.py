@@ -10,7 +10,8 @@ the end of the word to its begin.  Filtering is done once for each distinct word
 block of texts, sampling for each occurrence.  Random numbers are hashes of the row's
 key, so a text is cut the same way however the table is split over tasks.
 
-Pieces hold a blank at most at their begin, so words can be cut one by one.  Characters
+Pieces hold a blank at most at their begin, so words can be cut one by one.  Very long runs
+without a blank are filtered in windows, which pass on their last sums.  Characters
 that no piece covers are written byte by byte, which makes decoding lossless.
 """
 
@@ -31,8 +32,8 @@ from tidemark.sources.tables import load
 
 #: Weights are raised to this power: 1 samples by them, towards 0 all segmentations become equal.
 SHARPNESS = 0.7
-#: Longer runs without a blank are cut, between characters.
-WORD_BYTES = 30
+#: Longer runs without a blank are filtered in windows of so many bytes, to bound the memory of their lattice.
+WINDOW_BYTES = 1 << 16
 #: The logarithm of the weight of a single byte: bytes are a last resort.
 BYTE_WEIGHT = -16.0
 #: Text bytes segmented at once: where all words differ, the lattice takes a few hundred times as much memory.
@@ -126,27 +127,99 @@ def _spaced(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin: at texts, at blanks behind other characters, and within very long words."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: at texts, and at blanks behind other characters."""
     blank = data == 32
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = blank[1:] & ~blank[:-1]
     begins[offsets] = True
-    starts = np.flatnonzero(begins[:-1])
-    character = np.flatnonzero((data & 0xC0) != 0x80)
-    within = character - starts[np.searchsorted(starts, character, "right") - 1]
-    part = within // WORD_BYTES
-    begins[character[1:][(part[1:] != part[:-1]) & (within[1:] > 0)]] = True
     return np.flatnonzero(begins[:-1])
 
 
-def sample_pieces(block: Block, seeds: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+def _lattice(letters: np.ndarray, place: np.ndarray, stop: np.ndarray, longest: int, pieces: Pieces) -> np.ndarray:
+    """``fits[n - 1, e]`` is the piece of n bytes that ends at place e, or -1; pieces begin at ``place`` and end by ``stop``."""
+    fits = np.full((longest, len(letters)), -1, np.int32)
+    keys = np.zeros(len(place), np.uint64)
+    at = place
+    for n in range(1, longest + 1):
+        inside = at + n <= stop
+        at, stop, keys = at[inside], stop[inside], _longer(keys[inside], letters[at[inside] + n - 1])
+        known, ids = pieces.find(keys)
+        fits[n - 1, at + n] = ids
+        at, stop, keys = at[known], stop[known], keys[known]
+    alone = fits[0, place + 1] < 0
+    fits[0, place[alone] + 1] = letters[place[alone]] + pieces.bytes_at
+    return fits
+
+
+def _forward(fits: np.ndarray, base: np.ndarray, sizes: np.ndarray, reach: np.ndarray, pieces: Pieces, begin: int = 1) -> np.ndarray:
+    """``share[e, n - 1]``: the chance that the last piece before place e has at most n bytes.
+
+    Words lie at ``base``, longest first.  ``reach[e]`` adds up all ways to place e; it is
+    filled from ``begin`` bytes into each word.  Only the ratios of sums close to each other
+    matter, so they are scaled up before they vanish.
+    """
+    longest = len(fits)
+    share = np.ones((fits.shape[1], longest), np.float32)
+    for size in range(begin, int(sizes[0]) + 1):
+        end = base[: np.searchsorted(-sizes, -size, "right")] + size
+        back = np.arange(min(size, longest))[:, None]
+        ways = np.cumsum(reach[end - 1 - back] * pieces.weights[fits[back, end]], axis=0)
+        total = ways[-1]
+        reach[end] = total
+        share[end, : len(ways)] = (ways / total).T
+        if len(faint := np.flatnonzero(total < 1e-60)):
+            reach[end[faint] - np.arange(min(size, longest) + 1)[:, None]] /= total[faint]
+    return share
+
+
+def _draw(dice: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The number of bytes, less one, of each piece that a random number picks."""
+    chance = (dice >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
+    return (chance[:, None] >= share).sum(axis=1)
+
+
+def _sample_in_windows(run: np.ndarray, dice: np.ndarray, pieces: Pieces, window: int) -> np.ndarray:
+    """Sampled piece ids of one long run: the same as from its whole lattice, of which one window is held at a time."""
+    longest = pieces.longest
+    window = max(window, longest)
+    edges = range(0, len(run), window)
+    carried = [np.ones(1)]  # the sums at the last places before each edge, and at it
+
+    def filtered(k: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        low = max(0, edges[k] - longest)
+        letters = np.append(run[low : edges[k] + window], np.uint8(0))
+        size = len(letters) - 1
+        fits = _lattice(letters, np.arange(size), np.full(size, size), longest, pieces)
+        reach = np.zeros(size + 1)
+        reach[: len(carried[k])] = carried[k]
+        return low, fits, _forward(fits, np.array([0]), np.array([size]), reach, pieces, len(carried[k])), reach
+
+    for k in range(len(edges) - 1):
+        carried.append(filtered(k)[3][-longest - 1 :])
+    end, drawn = len(run), []
+    for k in reversed(range(len(edges))):
+        low, fits, share, _ = filtered(k)
+        while end > edges[k]:
+            dice = mix(dice + np.uint64(1))
+            n = int(_draw(dice, share[end - low : end - low + 1])[0])
+            drawn.append(fits[n, end - low])
+            end -= n + 1
+    return np.array(drawn[::-1], np.int32)
+
+
+def sample_pieces(block: Block, seeds: np.ndarray, pieces: Pieces, window: int = WINDOW_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Sampled piece ids of all texts of a block, and where those of each text begin."""
     data, offsets = _spaced(block)
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    starts = _cuts(data, offsets)
+    starts = _words(data, offsets)
     ends = np.append(starts[1:], len(data))
+    text = np.searchsorted(offsets, starts, "right") - 1
+    dice = mix(seeds[text] + (starts - offsets[text]).astype(np.uint64) * _STEP)
+    long = ends - starts > window
+    in_windows = {i: _sample_in_windows(data[starts[i] : ends[i]], dice[i : i + 1], pieces, window) for i in np.flatnonzero(long).tolist()}
+    ends = np.where(long, starts, ends)  # these are done, so the common lattice has no place for them
     _, sample, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
 
     # Distinct words one after the other, longest first; each has one place more than bytes.
@@ -159,55 +232,33 @@ def sample_pieces(block: Block, seeds: np.ndarray, pieces: Pieces) -> tuple[np.n
     place = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)), sizes)
     letters = np.zeros(int(base[-1] + sizes[-1] + 1), np.uint8)
     letters[place] = data[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts[sample], sizes)]
-    stop = np.repeat(base + sizes, sizes)
 
-    # The lattice: fits[n - 1, e] is the piece of n bytes that ends at place e.
-    longest = min(pieces.longest, int(sizes[0]))
-    fits = np.full((longest, len(letters)), -1, np.int32)
-    keys = np.zeros(len(place), np.uint64)
-    at = place
-    for n in range(1, longest + 1):
-        inside = at + n <= stop
-        at, stop, keys = at[inside], stop[inside], _longer(keys[inside], letters[at[inside] + n - 1])
-        known, ids = pieces.find(keys)
-        fits[n - 1, at + n] = ids
-        at, stop, keys = at[known], stop[known], keys[known]
-    alone = fits[0, place + 1] < 0
-    fits[0, place[alone] + 1] = letters[place[alone]] + pieces.bytes_at
-
-    # Forward: reach[e] adds up all ways to place e; share[e, n - 1] is the chance that its last piece has at most n bytes.
+    fits = _lattice(letters, place, np.repeat(base + sizes, sizes), max(1, min(pieces.longest, int(sizes[0]))), pieces)
     reach = np.zeros(len(letters))
     reach[base] = 1
-    share = np.ones((len(letters), longest), np.float32)
-    for size in range(1, int(sizes[0]) + 1):
-        end = base[: np.searchsorted(-sizes, -size, "right")] + size
-        total = np.zeros(len(end))
-        ways = []
-        for n in range(1, min(size, longest) + 1):
-            total = total + reach[end - n] * pieces.weights[fits[n - 1, end]]
-            ways.append(total)
-        reach[end] = total
-        share[end, : len(ways)] = (np.stack(ways, axis=1) / total[:, None]).astype(np.float32)
+    share = _forward(fits, base, sizes, reach, pieces)
 
     # Backward: every occurrence of a word draws its last piece, then the one before, and so on.
-    text = np.searchsorted(offsets, starts, "right") - 1
-    dice = mix(seeds[text] + (starts - offsets[text]).astype(np.uint64) * _STEP)
-    active, end = np.arange(len(word)), (base + sizes)[word]
+    active = np.flatnonzero(~long)
+    end, dice = (base + sizes)[word[active]], dice[active]
     count = np.zeros(len(word), np.int64)
     drawn = []
     while len(active):
         dice = mix(dice + np.uint64(1))
-        chance = (dice >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-        n = (chance[:, None] >= share[end]).sum(axis=1)
+        n = _draw(dice, share[end])
         drawn.append((active, fits[n, end]))
         count[active] += 1
         end = end - n - 1
         more = end > base[word[active]]
         active, end, dice = active[more], end[more], dice[more]
+    for i, ids in in_windows.items():
+        count[i] = len(ids)
     last = np.cumsum(count) - 1
     out = np.empty(int(count.sum()), np.int32)
     for step, (who, ids) in enumerate(drawn):
         out[last[who] - step] = ids
+    for i, ids in in_windows.items():
+        out[last[i] + 1 - len(ids) : last[i] + 1] = ids
     return out, np.concatenate([[0], np.cumsum(count)])[np.searchsorted(starts, offsets)]
 
 
