@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from tidemark.llm.licenses import PHRASES, compile_template, scan
+from tidemark.llm.licenses import NOTICES, PHRASES, compile_template, scan
 
 TEXTS = [
     None,
@@ -56,3 +56,20 @@ def test_templates_accept_optional_and_replaceable_wording():
 
 def test_empty_table(spark):
     assert scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_labels_need_the_whole_wording(spark):
+    fill = lambda template: re.sub(r"\{\w+:\d+\}", "The Tide Company", re.sub(r"\[[^\]]+\] ?", "", template))
+    whole = [(fill(t), label) for t, label in NOTICES.items() if len(t.split()) > 100]
+    assert {label for _, label in whole} == {"mit", "bsd", "apache-2.0", "gpl-2.0", "gpl-3.0"}
+    rows = []
+    for text, label in whole:
+        words = text.split()
+        # Altered for the test: a word more where none is replaceable, and one word less at the end.
+        rows += [(text, label), (" ".join([*words[:40], "never", *words[40:]]), ""), (" ".join(words[:-1]), "")]
+    grant = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
+    rows += [(grant, "gpl-3.0"), ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+             ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa-4.0")]
+    found = scan(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")).collect()
+    own = {r["doc_id"]: set(r["labels"].split(",")) - {"gpl", "cc-by", "reserved", ""} for r in found}
+    assert [own[i] for i in range(len(rows))] == [{label} - {""} for _, label in rows]

@@ -13,8 +13,10 @@ alone, with A to Z in lower case, so line breaks and punctuation don't matter.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +32,70 @@ WORD_BYTES = byte_table([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x
 #: Short phrases whose every place is counted.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices by which authors put their work under a license, with the label of each.
+#: The whole MIT license.
+_MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation
+files the software to deal in the software without restriction including without limitation the rights to use copy modify
+merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is
+furnished to do so subject to the following conditions the above copyright notice and this permission notice
+[including the next paragraph] shall be included in all copies or substantial portions of the software the software is
+provided as is without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and noninfringement in no event shall {holders:12} be liable for any claim
+damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the
+software or the use or other dealings in the software
+"""
+
+#: The BSD licenses differ in the conditions between these two parts.
+_BSD_BEGIN = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following
+conditions are met [1] [a] redistributions of source code must retain the above copyright notice this list of conditions and
+the following disclaimer [2] [b] redistributions in binary form must reproduce the above copyright notice this list of
+conditions and the following disclaimer in the documentation and or other materials provided with the distribution
+"""
+_BSD_ADVERTISING = """
+[3] [c] all advertising materials mentioning features or use of this software must display the following acknowledgement
+this product includes software developed by {holder:20}
+"""
+_BSD_NAMES = """
+[3] [4] [c] [d] neither the name of {holder:12} nor the names of [its] [other] contributors may be used to endorse or promote
+products derived from this software without specific prior written permission
+"""
+_BSD_END = """
+this software is provided by {holder:12} as is and any express or implied warranties including but not limited to the implied
+warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {holder:12} be liable for
+any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of
+substitute goods or services loss of use data or profits or business interruption however caused and on any theory of
+liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of
+this software even if advised of the possibility of such damage
+"""
+
+
+def _whole_texts() -> dict[str, str]:
+    """The terms of long licenses as templates in which every word is mandatory."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return {" ".join(re.findall("[a-z0-9]+", file.read_text("ascii").lower())): file.stem for file in files}
+
+
+#: Whole licenses, and notices by which authors put their work under a license, with the label of each.
 NOTICES = {
     "licensed under [the] apache license [version] 2 0 [the license]": "apache-2.0",
     "[released] under the [terms of the] mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    _MIT: "mit",
     "[this work is] licensed under [the terms of] the gnu general public license [as published by the free software foundation] [either] version 3": "gpl-3.0",
     "[this work is] licensed under [the terms of] the gnu general public license [as published by the free software foundation] [either] version 2": "gpl-2.0",
     "[this work is] licensed under [a] [creative commons] cc by nc [license] 4 0": "cc-by-nc-4.0",
     "[this work is] licensed under [a] [creative commons] cc by sa [license] 4 0": "cc-by-sa-4.0",
     "[this work is] licensed under [a] [creative commons] cc by [license] 4 0": "cc-by-4.0",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    _BSD_BEGIN + _BSD_END: "bsd",
+    _BSD_BEGIN + _BSD_NAMES + _BSD_END: "bsd",
+    _BSD_BEGIN + _BSD_ADVERTISING + _BSD_NAMES + _BSD_END: "bsd",
+    "redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation [either] version 3": "gpl-3.0",
+    "redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation [either] version 2": "gpl-2.0",
+    "licensed under [a] [the] creative commons attribution noncommercial 4 0": "cc-by-nc-4.0",
+    "licensed under [a] [the] creative commons attribution sharealike 4 0": "cc-by-sa-4.0",
+    "licensed under [a] [the] creative commons attribution 4 0": "cc-by-4.0",
     "copyright {year:3} {owner:8} all rights reserved": "all-rights-reserved",
-}
+} | _whole_texts()
 
 
 @dataclass
@@ -54,10 +107,10 @@ class Automaton:
     final: set[int] = field(default_factory=set)
     words: int = 0  # mandatory ones
 
-    def length(self, words: list[str], at: int) -> int:
+    def length(self, words: Iterable[str], at: int) -> int:
         """The number of words in the longest match that begins at ``at``; 0 if there is none."""
         states, longest = {0}, 0
-        for n, word in enumerate(words[at : at + len(self.steps)], 1):
+        for n, word in enumerate(islice(words, at, at + len(self.steps)), 1):
             states = {t for s in states for key in (word, None) for t in self.steps[s].get(key, ())}
             if not states:
                 break
@@ -138,12 +191,10 @@ def scan(documents: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Ma
             labels: list[set[str]] = [set() for _ in range(n)]
             own: list[set[str]] = [set() for _ in range(n)]
             covered = np.zeros(len(hashes) + 1, np.int64)
-            reach = max(len(a.steps) for a in automata)
+            word = lambda k: folded.data[words.starts[k] : words.ends[k]].tobytes().decode("utf-8", "replace")
             for at, r in zip(maybe.tolist(), row.tolist()):
-                to = min(at + reach, int(words.first[r + 1]))
-                here = [folded.data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(words.starts[at:to], words.ends[at:to])]
                 for i in heads[int(hashes[at])]:
-                    if size := automata[i].length(here, 0):
+                    if size := automata[i].length(map(word, range(at, int(words.first[r + 1]))), 0):
                         own[r].add(automata[i].label)
                         covered[at] += 1
                         covered[at + size] -= 1
