@@ -42,3 +42,11 @@ def test_stored_turns(spark):
     assert read_turns(found[6]) == [("", ""), ("user", "x"), ("user", "x")]
     assert {r["tree"]: r["n_turns"] for r in read_back(format_trees(turn_messages(conversations))).collect()} == {5: 40, 6: 3}
     assert read_back(format_trees(turn_messages(conversations.limit(0)))).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (3, 1, "user", "c")]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r["tree"]: read_turns(r["formatted"]) for r in format_trees(turn_messages(conversations)).collect()}
+    assert found == {None: [("user", "a"), ("assistant", "b")], 3: [("user", "c")]}

@@ -62,7 +62,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Each leaf's way to its root: ``tree``, ``leaf``, ``node`` and ``distance`` from the leaf.
 
-    ``messages`` has ``tree``, ``node`` (unique in its tree) and ``parent``; a message
+    ``messages`` has ``tree`` (not null), ``node`` (unique in its tree) and ``parent``; a message
     whose parent is null or missing is a root.  Replies that follow each other in a circle
     raise ValueError.
     """
@@ -88,9 +88,12 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` has ``tree``, ``node``, ``parent``, ``role``, ``text`` and ``score``.
     Branches are ranked by the mean of their scores (a null counts as 0), ties by the
-    smaller leaf.  Null roles and texts count as empty.  Returns ``tree``, ``leaf``,
+    smaller leaf.  Null roles and texts count as empty; messages with a null ``tree`` are one
+    tree.  Returns ``tree``, ``leaf``,
     ``rank``, ``formatted`` and ``loss_spans`` (begin and end of each text to learn from).
     """
+    kinds = messages.schema
+    messages = messages.withColumn("tree", F.struct("tree"))  # joins match null inside a struct
     said = messages.select(
         "tree", "node", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score")
     )
@@ -103,6 +106,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         .join(said, ["tree", "node"])
         .groupBy("tree", "leaf", "rank")
         .agg(F.array_sort(F.collect_list(F.struct((-F.col("distance")).alias("place"), "role", "text"))).alias("turns"))
+        .select("tree.tree", "leaf", "rank", "turns")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +119,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
             )
 
     return turns.mapInArrow(
-        run, f"tree {messages.schema['tree'].dataType.simpleString()}, leaf {messages.schema['node'].dataType.simpleString()}, rank int, "
+        run, f"tree {kinds['tree'].dataType.simpleString()}, leaf {kinds['node'].dataType.simpleString()}, rank int, "
         "formatted string, loss_spans array<struct<begin: long, end: long>>"
     )
 
