@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _LOCAL_CHECKPOINT_ROOTS: dict[int, str] = {}
+_SCRATCH: set[str] = set()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -54,4 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job run (stream state, outputs)."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/tidemark-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/tidemark-{name}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.add(path)
+    return path
+
+
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_dir` named in this run, once nothing reads it any more."""
+    _SCRATCH.remove(path)  # a KeyError for any other folder
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
