@@ -152,28 +152,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def those_of(documents: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is among ``ids``.
+#: Up to so many ids (64 MB) are sent to all tasks; with more, the texts are joined to them.
+MOST_SENT_IDS = 8 << 20
 
-    A bitmap of 2 to the power of ``bits`` places (8 MB by default), where the ids' hashes
-    are marked, first leaves out most other rows, so that the join doesn't shuffle their
-    texts.  With so many ids that they fill the bitmap, more rows reach the join.
+
+def those_of(documents: DataFrame, ids: DataFrame, most_sent: int = MOST_SENT_IDS) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id``, a whole number, is among ``ids``.
+
+    Up to ``most_sent`` ids are looked up where the documents are read, so that no text is
+    shuffled.  A null id is among none.
     """
-    ids = ids.select("doc_id").distinct()
-    place = F.col("place")
-    marks = (
-        ids.select(F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND((1 << bits) - 1).alias("place"))
-        .groupBy(F.shiftright(place, 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("marks"))
-        .toArrow()
-    )
-    bitmap = np.zeros(1 << bits - 6, np.int64)
-    bitmap[np.asarray(marks["word"])] = np.asarray(marks["marks"])
-    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
+    ids = ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    if ids.count() > most_sent:
+        return documents.join(ids, "doc_id", "left_semi").select(*documents.columns)
+    shared = documents.sparkSession.sparkContext.broadcast(np.sort(np.asarray(ids.toArrow()["doc_id"], np.int64)))
 
     @F.pandas_udf("boolean")
-    def marked(hashes: pd.Series) -> pd.Series:
-        at = hashes.to_numpy() & ((1 << bits) - 1)
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+    def wanted(found: pd.Series) -> pd.Series:
+        known, own = shared.value, found.to_numpy()
+        at = np.searchsorted(known, own)
+        return pd.Series(np.append(known, 0)[at] == own) & (at < len(known))
 
-    return documents.where(marked(F.xxhash64(F.col("doc_id").cast("long")))).join(ids, "doc_id", "left_semi").select(*documents.columns)
+    own = F.col("doc_id").cast("long")
+    return documents.where(own.isNotNull() & wanted(F.coalesce(own, F.lit(0))))
