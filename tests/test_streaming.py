@@ -38,7 +38,7 @@ def test_csv_event_tables_read_back_as_streams(spark, small, con):
 
 
 def test_upserted_page_views(spark, small, con):
-    assert_same(jobs.region_page_views_stream(spark, small, slices=3), con, access.REGION_PAGE_VIEWS_SQL)
+    assert_same(jobs.region_page_views_stream(spark, small), con, access.REGION_PAGE_VIEWS_SQL)
 
 
 def test_stream_joins(spark, small, con):

@@ -65,3 +65,12 @@ def discard_scratch(spark: SparkSession, path: str) -> None:
     _SCRATCH.remove(path)  # a KeyError for any other folder
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on the storage that holds it, making the target's parent if needed."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (source, target))
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.operators.joins import interval
 from tidemark.operators.scan import number_rows
@@ -25,11 +26,17 @@ from tidemark.streaming.changelog import assign_seq, outer_join_changelog
 from tidemark.streaming.runner import SliceFeeder, drain
 
 
-def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """A stored table, a file or a folder of files, read as a file stream with its explicit schema."""
     configure(spark)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only by a pattern.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parque[t]")
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream until it has read all there is, going on from ``checkpoint``."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def arrival_replay(df: DataFrame, order: list[str], slices: int, root: str) -> SliceFeeder:
@@ -68,10 +75,11 @@ def run_replay(feeder: SliceFeeder, start_query, stop_after: int | None = None)
 # -- page views upserted per region and window ----------------------------------------
 
 def region_page_views_stream(
-    spark: SparkSession, base: str, slices: int = 2, max_lateness: str | None = None
+    spark: SparkSession, base: str, max_lateness: str | None = None, files_per_batch: int = 1_000
 ) -> DataFrame:
     """Windowed page views kept current as rows arrive, however late.
 
+    The stored files are read as they are, as the result doesn't depend on their order.
     The stream aggregates in update mode and writes each batch's changed rows
     to a per-batch folder; the current table keeps, per region and window, the
     row of the latest batch.  Without ``max_lateness`` every window stays open
@@ -79,38 +87,25 @@ def region_page_views_stream(
     and rows later than that are dropped.
     """
     root = scratch_dir(spark, "region-page-views")
-    pa = load(spark, base, "page_access")
-    feeder = arrival_replay(pa, ["ingest_time", "access_id"], slices, f"{root}/input")
+    rows = table_stream(spark, base, "page_access", files_per_batch).where(
+        F.col("region").isNotNull() & F.col("access_time").isNotNull()
+    ).withColumn("event_time", F.timestamp_millis("access_time"))
+    if max_lateness:
+        rows = rows.withWatermark("event_time", max_lateness)
+    counts = rows.groupBy("region", event_window("event_time", 120_000).alias("w")).agg(F.count(F.lit(1)).alias("pv"))
 
-    def start(stream: DataFrame):
-        rows = stream.where(F.col("region").isNotNull() & F.col("access_time").isNotNull()).withColumn(
-            "event_time", F.timestamp_millis("access_time")
-        )
-        if max_lateness:
-            rows = rows.withWatermark("event_time", max_lateness)
-        counts = rows.groupBy("region", event_window("event_time", 120_000).alias("w")).agg(
-            F.count(F.lit(1)).alias("pv")
-        )
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            batch.select("region", F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"), "pv").write.mode(
-                "overwrite"
-            ).parquet(f"{root}/updates/batch={batch_id}")
-
-        return (
-            counts.writeStream.outputMode("update")
-            .foreachBatch(upsert)
-            .option("checkpointLocation", f"{root}/checkpoint")
-            .start()
-        )
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.select("region", F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"), "pv").write.mode(
+            "overwrite"
+        ).parquet(f"{root}/updates/batch={batch_id}")
 
-    run_replay(feeder, start)
-    return current_upserts(spark, f"{root}/updates", ["region", "win_start"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint")
+    updates = spark.read.schema("region string, win_start timestamp, win_end timestamp, pv bigint, batch int")
+    return current_upserts(updates.parquet(f"{root}/updates"), ["region", "win_start"])
 
 
-def current_upserts(spark: SparkSession, folder: str, key: list[str]) -> DataFrame:
-    """The current table behind per-batch upserts: the latest row per key."""
-    updates = spark.read.parquet(folder)
+def current_upserts(updates: DataFrame, key: list[str]) -> DataFrame:
+    """The current table behind per-batch upserts: the row of the latest ``batch`` per key."""
     values = [c for c in updates.columns if c not in (*key, "batch")]
     latest = updates.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
     flat = latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
@@ -291,38 +286,28 @@ def behavior_window_self_join_stream(spark: SparkSession, base: str, size_ms: in
 # -- band-join pair counts upserted per key and window ---------------------------------
 
 def band_join_window_counts_stream(
-    spark: SparkSession, base: str, band_ms: int = 3_000, size_ms: int = 4_000, slices: int = 2
+    spark: SparkSession, base: str, band_ms: int = 3_000, size_ms: int = 4_000
 ) -> DataFrame:
     """Left and right keyed events read as streams (event time ``rt``), joined
     within the band, with pair counts per key and right-time window upserted.
 
-    Each batch adds the counts of its new pairs to the stored counts: the batch
-    deltas are written per batch id (overwritten on replay) and the current
-    table sums them per key and window.  Join state keeps every row, since every
+    The stored files are read as they are.  Each batch adds the counts of its new pairs to the
+    stored counts: the batch deltas are written per batch id (overwritten on replay) and the
+    current table sums them per key and window.  Join state keeps every row, since every
     row counts however late it arrives.
     """
     from tidemark.plans.keyed import band_pairs
 
     root = scratch_dir(spark, "band-counts")
-    events = load(spark, base, "keyed_event")
-    feeder = arrival_replay(events, ["ingest_time", "ev_id"], slices, f"{root}/input")
-
-    def start(stream: DataFrame):
-        pairs = band_pairs(stream, band_ms)
-        win = F.col("r_rt") - F.pmod(F.col("r_rt"), F.lit(size_ms))
+    pairs = band_pairs(table_stream(spark, base, "keyed_event"), band_ms)
+    win = F.col("r_rt") - F.pmod(F.col("r_rt"), F.lit(size_ms))
 
-        def add_counts(batch: DataFrame, batch_id: int) -> None:
-            batch.groupBy("key", win.alias("_ws")).agg(F.count(F.lit(1)).alias("cnt")).write.mode(
-                "overwrite"
-            ).parquet(f"{root}/deltas/batch={batch_id}")
-
-        return (
-            pairs.writeStream.foreachBatch(add_counts)
-            .option("checkpointLocation", f"{root}/checkpoint")
-            .start()
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("key", win.alias("_ws")).agg(F.count(F.lit(1)).alias("cnt")).write.mode("overwrite").parquet(
+            f"{root}/deltas/batch={batch_id}"
         )
 
-    run_replay(feeder, start)
+    run_available(pairs.writeStream.foreachBatch(add_counts), f"{root}/checkpoint")
     deltas = spark.read.schema("key string, _ws bigint, cnt bigint, batch int").parquet(f"{root}/deltas")
     current = deltas.groupBy("key", "_ws").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     return current.select(

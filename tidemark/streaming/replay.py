@@ -11,16 +11,14 @@ from tidemark.streaming.runner import SliceFeeder, drain
 
 
 def replay(
-    spark: SparkSession, rows: DataFrame, slice_rows: int = 10_000, root: str | None = None
+    spark: SparkSession, rows: DataFrame, slice_rows: int = 10_000, root: str | None = None, slices_at_once: int = 8
 ) -> DataFrame:
-    """Deliver ``rows`` slice by slice (arrival order) through a file stream.
+    """Deliver ``rows`` in slices (arrival order) through a file stream, ``slices_at_once`` to a batch.
 
     Returns what the stream wrote: every row once, with arrival_no and slice_no.
     """
     root = root or scratch_dir(spark, "replay")
-    feeder = SliceFeeder(arrival_slices(rows, slice_rows), "slice_no", root)
-    if not feeder.slices:
-        return spark.createDataFrame([], feeder.schema)
+    feeder = SliceFeeder(arrival_slices(rows, slice_rows), "slice_no", root, slices_at_once)
     feeder.feed(feeder.slices[0])
     out = f"{root}/delivered"
     query = (
