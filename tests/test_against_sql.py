@@ -6,8 +6,10 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from tidemark.plans import access, clicks, items, keyed, shop, taxi, trade, twin, views, visitors
+from tidemark.streaming import alerts
 
 CASES = [
+    (alerts.long_ride_alerts, alerts.LONG_RIDE_ALERTS_SQL),
     (visitors.checkout_funnel, visitors.CHECKOUT_FUNNEL_SQL),
     (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
     (views.sql_over_views, views.DEFAULT_SQL.replace("rowtime", "epoch_ms(access_time)")),

@@ -94,6 +94,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
+    "ride_event": T.StructType([
+        T.StructField("ride_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("taxi_id", T.StringType()),
+        T.StructField("driver_id", T.StringType()),
+        T.StructField("ingest_time", T.TimestampType()),
+    ]),
 }
 
 

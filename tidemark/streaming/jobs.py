@@ -50,8 +50,8 @@ def arrival_replay(df: DataFrame, order: list[str], slices: int, root: str) -> S
     return SliceFeeder(staged, "_slice", root)
 
 
-def run_replay(feeder: SliceFeeder, start_query, stop_after: int | None = None) -> None:
-    """Feed every slice through the query built by ``start_query(stream)``.
+def run_replay(feeder: SliceFeeder, start_query, stop_after: int | None = None, end: DataFrame | None = None) -> None:
+    """Feed every slice through the query built by ``start_query(stream)``, and then the rows of ``end``.
 
     With ``stop_after`` the query is stopped after that many slices and a new
     one is started on the same checkpoint for the rest.
@@ -68,6 +68,9 @@ def run_replay(feeder: SliceFeeder, start_query, stop_after: int | None = None)
                 query = start_query(feeder.stream().drop("_slice"))
             feeder.feed(k)
             drain(query)
+        if end is not None:
+            feeder.append(end)
+            drain(query)
     finally:
         query.stop()
 
