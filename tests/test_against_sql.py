@@ -5,10 +5,13 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tidemark.plans import access, clicks, items, keyed, shop, taxi, trade, twin, views, visitors
-from tidemark.streaming import alerts
+from tidemark.plans import access, clicks, items, keyed, shop, taxi, taxi_days, trade, twin, views, visitors
+from tidemark.streaming import alerts, click_store, windows
 
 CASES = [
+    (click_store.click_event_store, click_store.CLICK_EVENT_STORE_SQL),
+    (windows.hot_pages, windows.HOT_PAGES_SQL),
+    (taxi_days.taxi_day_sheet, taxi_days.TAXI_DAY_SHEET_SQL),
     (alerts.long_ride_alerts, alerts.LONG_RIDE_ALERTS_SQL),
     (visitors.checkout_funnel, visitors.CHECKOUT_FUNNEL_SQL),
     (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),

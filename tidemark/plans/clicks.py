@@ -21,8 +21,9 @@ from tidemark.sources.tables import load
 
 TAB = "\t"
 MINUTE = 60_000
-# The largest epoch milliseconds, either side of zero, that a timestamp can hold.
-LAST_MILLIS = 9_223_372_036_854_775
+# The largest epoch milliseconds, either side of zero, that a timestamp can hold, less a day:
+# the bounds of a window around a valid time are timestamps too.
+LAST_MILLIS = 9_223_372_036_854_775 - 86_400_000
 TOPIC = "behavior-window-counts"
 
 

@@ -176,8 +176,8 @@ def summarize_groups(frame: pd.DataFrame) -> pd.DataFrame:
         events=("t", "size"), first_ms=("t", "min"), last_ms=("t", "max"),
         ids=("id", lambda s: " ".join(s.astype(str))),
     ).reset_index()
-    out["win_start"] = pd.to_datetime(out["win_start_ms"], unit="ms", utc=True)
-    out["win_end"] = pd.to_datetime(out["win_end_ms"], unit="ms", utc=True)
+    for name in ("win_start", "win_end"):  # in milliseconds, as nanoseconds end in the year 2262
+        out[name] = pd.Series(out[f"{name}_ms"].to_numpy().astype("datetime64[ms]"), out.index).dt.tz_localize("UTC")
     return out[["source", "key", "win_start", "win_end", "label", "events", "first_ms", "last_ms", "ids"]]
 
 

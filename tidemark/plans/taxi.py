@@ -10,15 +10,15 @@ text.  Each valid trip gives a START and an END event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.geo import CityBox, GeoGrid
 from tidemark.functions.text import field, is_decimal_text, is_integer_text, split_fields, strip_carriage_returns
 from tidemark.functions.time import parse_datetime_strict, time_diff_ms
-from tidemark.operators.scan import number_rows
+from tidemark.operators.scan import Agg, number_rows, running
 from tidemark.operators.windows import windowed_agg
-from tidemark.session import scratch_dir
+from tidemark.session import checkpoint_root, scratch_dir
 from tidemark.sources.tables import load
 
 HOUR = 3_600_000
@@ -31,9 +31,33 @@ EVENT_COLUMNS = [
 FARE_COLUMNS = ["ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total"]
 
 
-def number_lines(raw: DataFrame, name: str = "line_id") -> DataFrame:
-    """Gap-free line numbers across files, in (path, line_no) order."""
-    return number_rows(raw, ["path", "line_no"], name)
+def number_lines(raw: DataFrame, name: str = "line_id", block_lines: int = 1_000_000, most_sent: int = 2_000_000) -> DataFrame:
+    """Gap-free line numbers across files, in (path, line_no) order.
+
+    Lines are counted per file and block of ``block_lines``, and the counts of all earlier
+    blocks are joined back.  Where a block's ``line_no`` has neither gaps nor repeats, that and
+    ``line_no`` itself give the number, so texts stay where they are read; only lines of other
+    blocks are sorted.  Up to ``most_sent`` blocks are sent to all tasks.
+    """
+    spots = raw.select("path", "line_no", F.floor(F.col("line_no") / block_lines).alias("_block"))
+    counted = spots.groupBy("path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("line_no").alias("_distinct"),
+        F.min("line_no").alias("_low"), F.max("line_no").alias("_high"),
+    )
+    dense = F.coalesce((F.col("_n") == F.col("_distinct")) & (F.col("_n") == F.col("_high") - F.col("_low") + 1), F.lit(False))
+    blocks = running(counted, ["path", "_block"], {"_before": Agg("sum", "_n", inclusive=False)}).select(
+        F.col("path").alias("_path"), F.col("_block").alias("_at"), "_low", "_before", dense.alias("_dense")
+    )
+    checkpoint_root(raw.sparkSession)
+    blocks = blocks.checkpoint(eager=True)
+    side = F.broadcast(blocks) if blocks.count() <= most_sent else blocks
+    block = F.floor(F.col("line_no") / block_lines)
+    placed = raw.join(side, F.col("path").eqNullSafe(F.col("_path")) & block.eqNullSafe(F.col("_at")))
+    numbered = placed.where("_dense").select(*raw.columns, (F.col("_before") + F.col("line_no") - F.col("_low") + 1).alias(name))
+    if blocks.where("NOT _dense").isEmpty():
+        return numbered
+    within = F.row_number().over(Window.partitionBy("_path", "_at").orderBy(F.col("line_no").asc_nulls_first()))
+    return numbered.unionByName(placed.where("NOT _dense").select(*raw.columns, (F.col("_before") + within).alias(name)))
 
 
 def number_raw_lines(spark: SparkSession, base: str) -> DataFrame:
