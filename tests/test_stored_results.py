@@ -50,3 +50,19 @@ def test_lines_delivered_again_change_nothing(spark, tmp_path):
         found = sorted((r["first_offset"], r["ts"], r["channel"], r["behavior"]) for r in store.events().collect())
         assert found == [(10, T0, "a", "OPEN"), (12, T0 + day, "b", "OPEN")]
         assert store.quarantined().count() == 4 * (number + 1)
+
+
+def test_click_jobs_survive_every_time_that_counts_as_valid(spark):
+    from tests.tables import write_tables
+    from tidemark.plans import clicks, keyed
+    from tidemark.streaming import behavior
+
+    # Made up: a time in microseconds, the ends of the valid range, and what lies beyond them.
+    times = [1_900_000_000_000_000, clicks.LAST_MILLIS, -clicks.LAST_MILLIS, clicks.LAST_MILLIS + 1, 2**63 - 1, 5]
+    lines = [(i, ingest(i), f"{t}\ta\tid-{i}\tOPEN") for i, t in enumerate(times)]
+    base = write_tables(spark, {"click_lines": lines, "keyed_event": []})
+    assert clicks.parse_click_lines(spark, base).where("valid").count() == 4
+    assert clicks.behavior_window_pair_counts(spark, base).count() == 4
+    assert keyed.per_window_custom_function(spark, base).count() == 4
+    kept = clicks.channel_behavior_counts(spark, base).count()
+    assert kept == 2 == behavior.channel_behavior_counts_stream(spark, base).count()

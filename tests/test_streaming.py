@@ -4,9 +4,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
-from tidemark.operators.changelog import fold_changelog
+from tidemark.operators.changelog import OuterJoin, fold_changelog
 from tidemark.plans import access, clicks, shop, taxi, trade, twin
 from tidemark.streaming import behavior, changelog, jobs, replay, tables
 
@@ -165,7 +166,6 @@ def test_csv_table_quarantines_rows_that_do_not_fit(spark, tmp_path):
 
 
 def test_replayed_batches_do_not_duplicate_output(spark, small, tmp_path):
-    from pyspark.sql import functions as F
 
     from tidemark.sources.tables import load
     from tidemark.streaming.behavior import BehaviorCountStream
@@ -190,21 +190,34 @@ def test_replayed_batches_do_not_duplicate_output(spark, small, tmp_path):
     assert Counter(map(tuple, fire.firings().collect())) == before
 
 
-def test_outer_join_changelog_keeps_large_numbers_beside_nulls(spark, tmp_path):
-    large = 2**53 + 1
-    rows = spark.createDataFrame(
-        [(1, "b", 7, large), (2, "b", 7, None), (3, "a", 7, large + 2), (4, "b", None, large)],
-        "at long, side string, k long, amount long",
-    )
-    rows.coalesce(1).write.parquet(f"{tmp_path}/rows")
-    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
-    changes = changelog.outer_join_changelog(stream, "k", "side", "b", "a", [("b_amount", "amount")], [("a_amount", "amount")], ["at"])
-    sink = changes.writeStream.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True)
-    sink.start(f"{tmp_path}/changes", format="parquet").awaitTermination()
-    found = spark.read.parquet(f"{tmp_path}/changes").collect()
-    assert Counter((r["is_add"], r["a_amount"], r["b_amount"]) for r in found) == Counter(
-        [
-            (True, None, large), (True, None, None), (False, None, large), (False, None, None),
-            (True, large + 2, large), (True, large + 2, None), (True, None, large),
-        ]
-    )
+def outer_join_batches(spark, tmp_path, rows, parts):
+    """Changes of b rows OUTER JOIN a rows, given in ``parts`` batches, each run twice as after a failure."""
+    join = OuterJoin("k", "side", "b", "a", [("b_at", "at"), ("b_amount", "amount")], [("a_amount", "amount")], ["at"])
+    job = changelog.OuterJoinStream(spark, str(tmp_path / f"job-{parts}"), join)
+    size = -(-len(rows) // parts)
+    for number in range(parts):
+        batch = spark.createDataFrame(rows[number * size : (number + 1) * size], "at long, side string, k long, amount long")
+        job.process(batch, number)
+        job.process(batch, number)
+    return job.changes()
+
+
+def test_outer_join_changelog_over_batches(spark, tmp_path):
+    large = 2**53 + 1  # as a double, it would lose its last digit
+    rows = [(1, "b", 7, large), (2, "b", 7, None), (3, "a", 7, large + 2), (4, "b", None, large), (5, "a", 7, 5), (6, "b", 7, 6), (7, "a", None, 1)]
+    want = [
+        (1, True, None, 1, large), (2, True, None, 2, None), (3, False, None, 1, large), (4, False, None, 2, None),
+        (5, True, large + 2, 1, large), (6, True, large + 2, 2, None), (7, True, None, 4, large),
+        (8, True, 5, 1, large), (9, True, 5, 2, None), (10, True, large + 2, 6, 6), (11, True, 5, 6, 6),
+    ]
+    for parts in (1, 3, 7):
+        found = outer_join_batches(spark, tmp_path, rows, parts)
+        assert sorted(map(tuple, found.collect())) == want
+
+
+def test_outer_join_changelog_with_a_very_busy_key(spark, tmp_path):
+    rows = [(i, "b", 1, i) for i in range(60_000)] + [(60_000, "a", 1, -1)] + [(60_001 + i, "b", 1, i) for i in range(9)]
+    changes = outer_join_batches(spark, tmp_path, rows, 3)
+    counts = {(r["is_add"], r["pairs"]): r["count"] for r in changes.groupBy("is_add", F.col("a_amount").isNotNull().alias("pairs")).count().collect()}
+    assert counts == {(True, False): 60_000, (False, False): 60_000, (True, True): 60_009}
+    assert changes.agg(F.count_distinct("seq"), F.max("seq")).first() == (180_009, 180_009)

@@ -10,10 +10,12 @@ the fold fails with a message naming it instead of producing a row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.scan import Agg, running
 from tidemark.session import checkpoint_root
 
 
@@ -45,18 +47,12 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return retract.unionByName(add).select("is_add", *old.columns)
 
 
-def outer_join_changelog(
-    tagged: DataFrame,
-    key: str,
-    side_col: str,
-    preserved: str,
-    other: str,
-    preserved_cols: Sequence[tuple[str, str]],
-    other_cols: Sequence[tuple[str, str]],
-    order: Sequence[str],
-    other_first: bool = True,
-) -> DataFrame:
-    """Changelog, in arrival order, of ``preserved`` OUTER JOIN ``other`` on ``key``.
+@dataclass(frozen=True)
+class OuterJoin:
+    """``preserved`` OUTER JOIN ``other`` on ``key``, as changes in arrival order.
+
+    Rows of both sides come in one table, where ``side_col`` names the side.
+    ``preserved_cols``/``other_cols`` map output names to input columns.
 
     Event model: a preserved row arriving after rows of the other side with its
     key adds one joined row per such row; otherwise it adds a padded row.  Only
@@ -68,71 +64,100 @@ def outer_join_changelog(
     ``seq`` is the global position of a change: the number of changes emitted by
     earlier arrivals (a distributed prefix sum over ``order``) plus its place
     within its own arrival (retractions first, then additions in the partner's
-    arrival order).  Every pair comes from one equi-join on the key, like the
-    plain outer join.  ``order`` must not tie a preserved row with an
-    other-side row.  Output: seq, is_add, payload (mapped columns).
+    arrival order).  ``order`` must not tie a preserved row with an other-side row.
     """
-    from tidemark.operators.scan import Agg, running
-
-    rows = tagged.select(*{*(src for _, src in preserved_cols), *(src for _, src in other_cols), key, side_col, *order})
-    rows = rows.withColumn("_is_p", (F.col(side_col) == preserved).cast("int")).withColumn(
-        "_is_o", (F.col(side_col) == other).cast("int")
-    )
-    keyed = running(
-        rows.where(F.col(key).isNotNull()),
-        list(order),
-        {"_co": Agg("sum", "_is_o", inclusive=False), "_cp": Agg("sum", "_is_p", inclusive=False)},
-        partition_by=[key],
-    )
-    unkeyed = rows.where(F.col(key).isNull()).withColumn("_co", F.lit(0).cast("bigint")).withColumn(
-        "_cp", F.lit(0).cast("bigint")
-    )
-    counted = keyed.unionByName(unkeyed)
-    first_o = (F.col("_is_o") == 1) & (F.col("_co") == 0)
-    emitted = (
-        F.when(F.col(key).isNull(), F.col("_is_p"))
-        .when(F.col("_is_p") == 1, F.greatest(F.col("_co"), F.lit(1)))
-        .when(first_o, 2 * F.col("_cp"))
-        .otherwise(F.col("_cp"))
-    )
-    based = running(counted.withColumn("_emit", emitted), [*order, "_co", "_cp"], {"_base": Agg("sum", "_emit", inclusive=False)})
-    # Four branches below read the scanned rows: materialize them once (this
-    # also cuts the lineage of the two scans).
-    checkpoint_root(tagged.sparkSession)
-    based = based.withColumn("_arr", F.struct(*[F.col(c) for c in order])).checkpoint(eager=True)
 
-    def side(flag: str, cols, tag: str) -> DataFrame:
-        return based.where((F.col(flag) == 1) & (F.col(key).isNotNull() if tag == "o" else F.lit(True))).select(
-            F.col(key).alias(f"_{tag}_key"),
-            *[F.col(src).alias(out) for out, src in cols],
-            *[F.col(c).alias(f"_{tag}{c}") for c in ("_arr", "_co", "_cp", "_base")],
+    key: str
+    side_col: str
+    preserved: str
+    other: str
+    preserved_cols: Sequence[tuple[str, str]]
+    other_cols: Sequence[tuple[str, str]]
+    order: Sequence[str]
+    other_first: bool = True
+
+    @property
+    def payload(self) -> list[str]:
+        p, o = ([out for out, _ in cols] for cols in (self.preserved_cols, self.other_cols))
+        return o + p if self.other_first else p + o
+
+    def placed(self, tagged: DataFrame, earlier: DataFrame | None = None, emitted: int = 0) -> DataFrame:
+        """The rows that can cause changes, with what came before each.
+
+        ``_co`` and ``_cp`` count earlier rows of the other and the preserved side with
+        the same key, ``_emit`` is how many changes the row causes and ``_base`` how many earlier rows did.
+        ``earlier`` are such rows of former batches, which caused ``emitted`` changes.
+        """
+        names = {*(src for _, src in (*self.preserved_cols, *self.other_cols)), self.key, self.side_col, *self.order}
+        rows = tagged.select(*sorted(names))
+        rows = rows.withColumn("_is_p", (F.col(self.side_col) == self.preserved).cast("int")).withColumn(
+            "_is_o", (F.col(self.side_col) == self.other).cast("int")
+        )
+        keyed = running(
+            rows.where(F.col(self.key).isNotNull()),
+            list(self.order),
+            {"_co": Agg("sum", "_is_o", inclusive=False), "_cp": Agg("sum", "_is_p", inclusive=False)},
+            partition_by=[self.key],
+        )
+        if earlier is not None:
+            known = earlier.groupBy(self.key).agg(F.sum("_is_o").alias("_bo"), F.sum("_is_p").alias("_bp"))
+            keyed = keyed.join(known, self.key, "left").withColumns(
+                {c: F.col(c) + F.coalesce(b, F.lit(0)) for c, b in (("_co", "_bo"), ("_cp", "_bp"))}
+            )
+        zero = F.lit(0).cast("bigint")
+        unkeyed = rows.where(F.col(self.key).isNull()).withColumn("_co", zero).withColumn("_cp", zero)
+        counted = keyed.select(*unkeyed.columns).unionByName(unkeyed)
+        first_o = (F.col("_is_o") == 1) & (F.col("_co") == 0)
+        changes = (
+            F.when(F.col(self.key).isNull(), F.col("_is_p"))
+            .when(F.col("_is_p") == 1, F.greatest(F.col("_co"), F.lit(1)))
+            .when(first_o, 2 * F.col("_cp"))
+            .otherwise(F.col("_cp"))
+        )
+        based = running(
+            counted.withColumn("_emit", changes), [*self.order, "_co", "_cp"], {"_base": Agg("sum", "_emit", inclusive=False)}
+        )
+        return based.withColumn("_base", F.col("_base") + emitted)
+
+    def changes(self, placed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """``seq``, ``is_add`` and the payload of every change that ``placed`` rows cause.
+
+        ``placed`` is read several times, so it should be stored.
+        """
+        schema = {f.name: f.dataType for f in placed.schema}
+
+        def side(rows: DataFrame, tag: str) -> DataFrame:
+            flag, cols = ("_is_p", self.preserved_cols) if tag == "p" else ("_is_o", self.other_cols)
+            return rows.where((F.col(flag) == 1) & (F.col(self.key).isNotNull() if tag == "o" else F.lit(True))).select(
+                F.col(self.key).alias(f"_{tag}_key"),
+                *[F.col(src).alias(out) for out, src in cols],
+                F.struct(*self.order).alias(f"_{tag}_arr"),
+                *[F.col(c).alias(f"_{tag}{c}") for c in ("_co", "_cp", "_base")],
+            )
+
+        nothing = {out: F.lit(None).cast(schema[src]) for out, src in self.other_cols}
+
+        def shaped(frame: DataFrame, seq: Column, is_add: bool, padded: bool) -> DataFrame:
+            values = [(nothing if padded else {}).get(n, F.col(n)).alias(n) for n in self.payload]
+            return frame.select(seq.cast("bigint").alias("seq"), F.lit(is_add).alias("is_add"), *values)
+
+        p, o = side(placed, "p"), side(placed, "o")
+        same = F.col("_o_key") == F.col("_p_key")
+        pairs = o.join(p, same)
+        if earlier is not None:
+            pairs = pairs.unionByName(o.join(side(earlier, "p"), same)).unionByName(side(earlier, "o").join(p, same))
+        at_p = pairs.where(F.col("_o_arr") < F.col("_p_arr"))
+        at_o = pairs.where(F.col("_o_arr") > F.col("_p_arr"))
+        retracted = F.when(F.col("_o_co") == 0, F.col("_o_cp")).otherwise(0)
+        return (
+            shaped(p.where(F.col("_p_key").isNull() | (F.col("_p_co") == 0)), F.col("_p_base") + 1, True, True)
+            .unionByName(shaped(at_p, F.col("_p_base") + F.col("_o_co") + 1, True, False))
+            .unionByName(shaped(at_o, F.col("_o_base") + retracted + F.col("_p_cp") + 1, True, False))
+            .unionByName(shaped(at_o.where(F.col("_o_co") == 0), F.col("_o_base") + F.col("_p_cp") + 1, False, True))
         )
 
-    p = side("_is_p", preserved_cols, "p")
-    o = side("_is_o", other_cols, "o")
-    p_names = [out for out, _ in preserved_cols]
-    o_names = [out for out, _ in other_cols]
-    schema = dict((f.name, f.dataType) for f in tagged.schema.fields)
-    o_null = [F.lit(None).cast(schema[src]).alias(out) for out, src in other_cols]
-    payload = (o_names + p_names) if other_first else (p_names + o_names)
-
-    def shaped(frame: DataFrame, seq, is_add: bool, padded: bool) -> DataFrame:
-        cols = {n: F.col(n) for n in p_names}
-        if padded:
-            cols.update(dict(zip(o_names, o_null)))
-        else:
-            cols.update({n: F.col(n) for n in o_names})
-        return frame.select(seq.alias("seq"), F.lit(is_add).alias("is_add"), *[cols[n].alias(n) for n in payload])
-
-    pads = shaped(
-        p.where(F.col("_p_key").isNull() | (F.col("_p_co") == 0)), F.col("_p_base") + 1, True, True
-    )
-    pairs = o.join(p, o["_o_key"] == p["_p_key"], "inner")
-    o_first = pairs.where(F.col("_o_arr") < F.col("_p_arr"))
-    at_p = shaped(o_first, F.col("_p_base") + F.col("_o_co") + 1, True, False)
-    p_first = pairs.where(F.col("_o_arr") > F.col("_p_arr"))
-    retracted = F.when(F.col("_o_co") == 0, F.col("_o_cp")).otherwise(0)
-    at_o = shaped(p_first, F.col("_o_base") + retracted + F.col("_p_cp") + 1, True, False)
-    retract = shaped(p_first.where(F.col("_o_co") == 0), F.col("_o_base") + F.col("_p_cp") + 1, False, True)
-    out = pads.unionByName(at_p).unionByName(at_o).unionByName(retract)
-    return out.select(F.col("seq").cast("bigint"), "is_add", *payload)
+
+def outer_join_changelog(tagged: DataFrame, join: OuterJoin) -> DataFrame:
+    """All changes of ``join`` over the rows of both its sides."""
+    checkpoint_root(tagged.sparkSession)
+    return join.changes(join.placed(tagged).checkpoint(eager=True))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.changelog import outer_join_changelog
+from tidemark.operators.changelog import OuterJoin, outer_join_changelog
 from tidemark.operators.joins import interval
 from tidemark.operators.scan import number_rows
 from tidemark.operators.windows import windowed_agg
@@ -82,10 +82,19 @@ def order_payment_left_join(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def left_join_changelog(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The left join as a changelog in arrival order (ingest time; an order
-    before a payment ingested at the same instant): an order is padded until
-    its first payment arrives, and that payment retracts the padding."""
+#: The left join as a changelog in arrival order (ingest time; an order before a payment
+#: ingested at the same instant): an order is padded until its first payment arrives, and
+#: that payment retracts the padding.
+LEFT_JOIN = OuterJoin(
+    "order_id", "side", "order", "payment",
+    preserved_cols=[("order_id", "order_id"), ("product_name", "product_name"), ("order_time", "order_time")],
+    other_cols=[("pay_type", "pay_type"), ("pay_time", "pay_time")],
+    order=["ingest_time", "_side_rank", "_tie"], other_first=False,
+)
+
+
+def orders_and_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Both tables in one, as :data:`LEFT_JOIN` takes them."""
     o = orders.select(
         F.lit("order").alias("side"), "order_id", "product_name", "order_time",
         F.lit(None).cast("string").alias("pay_type"), F.lit(None).cast("timestamp").alias("pay_time"),
@@ -96,12 +105,12 @@ def left_join_changelog(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("order_time"), "pay_type", "pay_time", "ingest_time",
         F.lit(1).alias("_side_rank"), F.lpad(F.col("pay_id").cast("string"), 20, "0").alias("_tie"),
     )
-    return outer_join_changelog(
-        o.unionByName(p), "order_id", "side", "order", "payment",
-        preserved_cols=[("order_id", "order_id"), ("product_name", "product_name"), ("order_time", "order_time")],
-        other_cols=[("pay_type", "pay_type"), ("pay_time", "pay_time")],
-        order=["ingest_time", "_side_rank", "_tie"], other_first=False,
-    )
+    return o.unionByName(p)
+
+
+def left_join_changelog(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """All changes of :data:`LEFT_JOIN`."""
+    return outer_join_changelog(orders_and_payments(orders, payments), LEFT_JOIN)
 
 
 def order_payment_left_join_job(

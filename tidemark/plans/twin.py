@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.changelog import fold_changelog, outer_join_changelog
+from tidemark.operators.changelog import OuterJoin, fold_changelog, outer_join_changelog
 from tidemark.sources.tables import load
 
 A_COLS = ["a_row_id", "a_id", "product1", "amount1"]
@@ -78,24 +78,18 @@ def twin_order_filter(spark: SparkSession, base: str, threshold: int = 3) -> Dat
 TWIN_ORDER_FILTER_SQL = f"SELECT * FROM ({TWIN_ORDER_RIGHT_JOIN_SQL}) WHERE amount1 > 3"
 
 
-def outer_changelog(orders: DataFrame) -> DataFrame:
-    """The right join emitted as a changelog in arrival order.
-
-    B rows are the preserved side: a B row is padded unless an A row of its
-    order number arrived earlier, and the first A row of a key retracts the
-    padding of the B rows before it (see
-    :func:`tidemark.operators.changelog.outer_join_changelog`).
-    """
-    return outer_join_changelog(
-        orders, "order_no", "stream", "B", "A",
-        preserved_cols=[("b_row_id", "row_id"), ("b_id", "order_no"), ("product2", "product"), ("amount2", "amount")],
-        other_cols=[("a_row_id", "row_id"), ("a_id", "order_no"), ("product1", "product"), ("amount1", "amount")],
-        order=ARRIVAL,
-    )
+#: The right join as a changelog: B rows are preserved, and padded until an A row of their order number arrives.
+OUTER_JOIN = OuterJoin(
+    "order_no", "stream", "B", "A",
+    preserved_cols=[("b_row_id", "row_id"), ("b_id", "order_no"), ("product2", "product"), ("amount2", "amount")],
+    other_cols=[("a_row_id", "row_id"), ("a_id", "order_no"), ("product1", "product"), ("amount1", "amount")],
+    order=ARRIVAL,
+)
 
 
 def twin_order_outer_changelog(spark: SparkSession, base: str) -> DataFrame:
-    return outer_changelog(load(spark, base, "twin_order"))
+    """The right join of the two order streams, emitted as changes in arrival order."""
+    return outer_join_changelog(load(spark, base, "twin_order"), OUTER_JOIN)
 
 
 TWIN_ORDER_OUTER_CHANGELOG_SQL = """

@@ -1,155 +1,49 @@
-"""Outer joins on streams emitted as changelogs, with keyed state.
-
-Spark refuses stream-stream outer joins without a time bound.  Here both inputs
-are tagged and unioned, grouped by the join key, and a keyed-state function
-(``applyInPandasWithState``) keeps every row seen for that key.  When a row of
-the preserved side arrives with no partner yet, a padded row is added at once;
-when the first partner arrives, the padding is retracted before the joined rows
-are added.  Rows with a null key never match: preserved ones are padded
-without touching state, the others are ignored.
-
-Changes carry the arrival key of the row that caused them and their place
-within that arrival (``_arrival``, ``_pos``); :func:`assign_seq` numbers them
-into one global ``seq`` with a distributed scan.  State is never evicted, as
-the join has no time bound.
+"""Outer joins without a time bound on streams, emitted as changelogs.
+
+Spark refuses stream-stream outer joins without a time bound.  Here each
+micro-batch joins its new rows to those of earlier batches with the operator of
+the batch form (:class:`tidemark.operators.changelog.OuterJoin`).  The rows of
+both sides are the state: typed tables, one per batch, with each row's place
+among those of its key.  So a key that holds much of the table is joined by many
+tasks, like any other part of it.
+
+Rows must arrive in the join's order.  Each batch's state and changes are written under
+its id and overwritten if it runs again, so a stopped stream goes on without loss or
+repeats.  State is never evicted, as any row may still match.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidemark.operators.custom import ship_by_value
-from tidemark.operators.scan import number_rows
-
-STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType())])
-
-
-def _changes_schema(payload: T.StructType, order: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField("is_add", T.BooleanType())]
-        + list(payload.fields)
-        + [T.StructField(f"_o{i}", T.LongType()) for i in range(len(order))]
-        + [T.StructField("_pos", T.LongType())]
-    )
-
-
-def _jsonable(v):
-    if v is None or (not isinstance(v, (str, bytes, list, dict)) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return int(v.value) // 1000
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
+from pyspark.sql.types import LongType, StructType
 
-def outer_join_changelog(
-    tagged: DataFrame,
-    key: str,
-    side_col: str,
-    preserved: str,
-    other: str,
-    preserved_cols: Sequence[tuple[str, str]],
-    other_cols: Sequence[tuple[str, str]],
-    order: Sequence[str],
-    other_first: bool = True,
-) -> DataFrame:
-    """Changelog of ``preserved`` OUTER JOIN ``other`` on ``key`` for a stream.
+from tidemark.operators.changelog import OuterJoin
 
-    ``tagged`` holds rows of both sides; ``side_col`` names the side.
-    ``preserved_cols``/``other_cols`` map output names to input columns.
-    ``order`` columns (castable to bigint; timestamps become microseconds) give
-    the arrival order.  With ``other_first`` the output lists the other side's
-    columns before the preserved side's.
-    """
-    schema = {f.name: f.dataType for f in tagged.schema.fields}
-    pres_fields = [T.StructField(out, schema[src]) for out, src in preserved_cols]
-    other_fields = [T.StructField(out, schema[src]) for out, src in other_cols]
-    payload = T.StructType(other_fields + pres_fields if other_first else pres_fields + other_fields)
-    out_schema = _changes_schema(payload, order)
-    names = payload.fieldNames()
-    order_exprs = [
-        (F.unix_micros(F.col(c)) if isinstance(schema[c], T.TimestampType) else F.col(c).cast("bigint")).alias(f"_o{i}")
-        for i, c in enumerate(order)
-    ]
-    src_cols = sorted({src for _, src in preserved_cols} | {src for _, src in other_cols} | {key, side_col})
-    # Whole numbers travel as text: next to a null, pandas would round large ones.
-    whole = {c for c in src_cols if isinstance(schema[c], T.IntegralType)}
-    rows = tagged.select(*[F.col(c).cast("string").alias(c) if c in whole else F.col(c) for c in src_cols], *order_exprs)
 
-    def payload_of(p_row, o_row):
-        values = {}
-        for out, src in preserved_cols:
-            values[out] = None if p_row is None else p_row[src]
-        for out, src in other_cols:
-            values[out] = None if o_row is None else o_row[src]
-        return [values[n] for n in names]
+class OuterJoinStream:
+    """Keeps the changelog of ``join`` under ``root``."""
 
-    def step(key_value, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = json.loads(state.get[0]) if state.exists else {"p": [], "o": [], "padded": []}
-        frame = pd.concat(list(frames), ignore_index=True)
-        frame = frame.sort_values([f"_o{i}" for i in range(len(order))], kind="stable")
-        out = []
-        for rec in frame.to_dict("records"):
-            rec = {k: _jsonable(v) for k, v in rec.items()}
-            rec |= {c: int(rec[c]) for c in whole if rec[c] is not None}
-            arrival = [rec[f"_o{i}"] for i in range(len(order))]
-            changes = []
-            if rec[side_col] == preserved:
-                if seen["o"]:
-                    changes += [(True, payload_of(rec, o)) for o in seen["o"]]
-                else:
-                    changes.append((True, payload_of(rec, None)))
-                    seen["padded"].append(len(seen["p"]))
-                seen["p"].append(rec)
-            elif rec[side_col] == other:
-                retract = [(False, payload_of(seen["p"][i], None)) for i in seen["padded"]]
-                seen["padded"] = []
-                changes += retract + [(True, payload_of(p, rec)) for p in seen["p"]]
-                seen["o"].append(rec)
-            for pos, (is_add, values) in enumerate(changes, start=1):
-                out.append([is_add, *values, *arrival, pos])
-        state.update((json.dumps(seen),))
-        if out:
-            frame_out = pd.DataFrame(out, columns=out_schema.fieldNames(), dtype=object)
-            for f in payload.fields:
-                if isinstance(f.dataType, T.TimestampType):
-                    frame_out[f.name] = pd.Series(
-                        [pd.NaT if v is None or pd.isna(v) else pd.Timestamp(int(v), unit="us", tz="UTC")
-                         for v in frame_out[f.name].tolist()],
-                        dtype="datetime64[us, UTC]",
-                    )
-                elif isinstance(f.dataType, T.IntegralType):
-                    frame_out[f.name] = pd.array(frame_out[f.name].tolist(), dtype="Int64")
-            yield frame_out
+    def __init__(self, spark: SparkSession, root: str, join: OuterJoin):
+        self.spark, self.root, self.join = spark, root, join
 
-    keyed = rows.where(F.col(key).isNotNull())
-    changes = keyed.groupBy(key).applyInPandasWithState(
-        ship_by_value(step), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    # Preserved rows with a null key never match: pad them without state.
-    kept = {out: src for out, src in preserved_cols}
-    lone = rows.where(F.col(key).isNull() & (F.col(side_col) == preserved)).select(
-        F.lit(True).alias("is_add"),
-        *[
-            (F.col(kept[f.name]) if f.name in kept else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in payload.fields
-        ],
-        *[F.col(f"_o{i}") for i in range(len(order))],
-        F.lit(1).cast("bigint").alias("_pos"),
-    )
-    return changes.unionByName(lone)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        earlier, emitted = None, 0
+        if batch_id:
+            before = self.spark.read.parquet(f"{self.root}/rows").where(F.col("batch") < batch_id)
+            keys = batch.where(F.col(self.join.key).isNotNull()).select(self.join.key).distinct()
+            earlier = before.join(keys, self.join.key, "left_semi")
+            emitted = before.agg(F.sum("_emit")).first()[0] or 0
+        path = f"{self.root}/rows/batch={batch_id}"
+        placed = self.join.placed(batch, earlier, emitted)
+        placed.write.mode("overwrite").parquet(path)
+        stored = self.spark.read.schema(placed.schema).parquet(path)
+        self.join.changes(stored, earlier).write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
 
+    def start(self, stream: DataFrame):
+        return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint").start()
 
-def assign_seq(changes: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """Number changes 1..n by arrival, then place within the arrival."""
-    order = sorted(c for c in changes.columns if c.startswith("_o")) + ["_pos"]
-    numbered = number_rows(changes, order, "seq")
-    return numbered.select(F.col("seq").cast("bigint"), "is_add", *payload)
+    def changes(self) -> DataFrame:
+        """``seq``, ``is_add`` and the payload of all changes so far."""
+        written = self.spark.read.parquet(f"{self.root}/changes")
+        return written.select("seq", "is_add", *self.join.payload)

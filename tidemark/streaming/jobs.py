@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidemark.operators.changelog import OuterJoin
 from tidemark.operators.joins import interval
 from tidemark.operators.scan import number_rows
 from tidemark.operators.windows import event_window
 from tidemark.plans import twin as twin_plan
 from tidemark.plans.clicks import PAIR_COLUMNS, parse_lines
 from tidemark.plans.shop import join_customers_orders
+from tidemark.plans.trade import LEFT_JOIN, orders_and_payments
 from tidemark.plans.trade import PAIR_COLUMNS as ORDER_PAIR_COLUMNS
 from tidemark.session import configure, scratch_dir
 from tidemark.sources.tables import TABLE_SCHEMAS, load
-from tidemark.streaming.changelog import assign_seq, outer_join_changelog
+from tidemark.streaming.changelog import OuterJoinStream
 from tidemark.streaming.runner import SliceFeeder, drain
 
 
@@ -173,64 +175,27 @@ def customer_order_join_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/changes")
 
 
-# -- right and left joins as changelogs with keyed state -------------------------------
+# -- right and left joins as changelogs -------------------------------------------------
 
-def twin_order_changelog_stream(spark: SparkSession, base: str, slices: int = 2, stop_after: int | None = 1) -> DataFrame:
-    """The two order streams' right join as a changelog, computed with keyed
-    state over an arrival-ordered replay that is stopped and restarted."""
-    root = scratch_dir(spark, "twin-changelog")
-    rows = load(spark, base, "twin_order")
-    feeder = arrival_replay(rows, ["ingest_time", "row_id"], slices, f"{root}/input")
-
-    def start(stream: DataFrame):
-        changes = outer_join_changelog(
-            stream, "order_no", "stream", "B", "A",
-            preserved_cols=[("b_row_id", "row_id"), ("b_id", "order_no"), ("product2", "product"), ("amount2", "amount")],
-            other_cols=[("a_row_id", "row_id"), ("a_id", "order_no"), ("product1", "product"), ("amount1", "amount")],
-            order=["ingest_time", "row_id"],
-        )
-        return (
-            changes.writeStream.format("parquet")
-            .option("checkpointLocation", f"{root}/checkpoint")
-            .outputMode("append")
-            .start(f"{root}/changes")
-        )
+def replay_outer_join(rows: DataFrame, join: OuterJoin, slices: int = 2, stop_after: int | None = 1) -> DataFrame:
+    """The changelog of ``join`` from a stream of ``rows`` in its order, stopped and restarted on the way."""
+    spark = rows.sparkSession
+    root = scratch_dir(spark, "outer-join")
+    feeder = arrival_replay(rows, list(join.order), slices, f"{root}/input")
+    run_replay(feeder, lambda stream: OuterJoinStream(spark, f"{root}/job", join).start(stream), stop_after)
+    return OuterJoinStream(spark, f"{root}/job", join).changes()
 
-    run_replay(feeder, start, stop_after)
-    return assign_seq(spark.read.parquet(f"{root}/changes"), twin_plan.PAYLOAD)
+
+def twin_order_changelog_stream(spark: SparkSession, base: str, slices: int = 2, stop_after: int | None = 1) -> DataFrame:
+    """The two order streams' right join as a changelog."""
+    return replay_outer_join(load(spark, base, "twin_order"), twin_plan.OUTER_JOIN, slices, stop_after)
 
 
 def order_payment_changelog_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
     """Orders left-joined to payments as a changelog: an unpaid order is padded
     at once and the padding is retracted when its first payment arrives."""
-    root = scratch_dir(spark, "order-payment-changelog")
-    orders = load(spark, base, "trade_order").select(
-        F.lit("order").alias("side"), "order_id", "product_name", "order_time",
-        F.lit(None).cast("string").alias("pay_type"), F.lit(None).cast("timestamp").alias("pay_time"),
-        "ingest_time", F.lit(0).cast("bigint").alias("_side_rank"),
-    )
-    pays = load(spark, base, "payment").where(F.col("order_id").isNotNull()).select(
-        F.lit("payment").alias("side"), "order_id", F.lit(None).cast("string").alias("product_name"),
-        F.lit(None).cast("timestamp").alias("order_time"), "pay_type", "pay_time", "ingest_time",
-        F.lit(1).cast("bigint").alias("_side_rank"),
-    )
-    feeder = arrival_replay(orders.unionByName(pays), ["ingest_time", "_side_rank"], slices, f"{root}/input")
-
-    def start(stream: DataFrame):
-        changes = outer_join_changelog(
-            stream, "order_id", "side", "order", "payment",
-            preserved_cols=[("order_id", "order_id"), ("product_name", "product_name"), ("order_time", "order_time")],
-            other_cols=[("pay_type", "pay_type"), ("pay_time", "pay_time")],
-            order=["ingest_time", "_side_rank"], other_first=False,
-        )
-        return (
-            changes.writeStream.format("parquet")
-            .option("checkpointLocation", f"{root}/checkpoint")
-            .start(f"{root}/changes")
-        )
-
-    run_replay(feeder, start)
-    return assign_seq(spark.read.parquet(f"{root}/changes"), ORDER_PAIR_COLUMNS)
+    rows = orders_and_payments(load(spark, base, "trade_order"), load(spark, base, "payment"))
+    return replay_outer_join(rows, LEFT_JOIN, slices)
 
 
 # -- clickstream self-join pairs -------------------------------------------------------
