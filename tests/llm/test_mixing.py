@@ -1,10 +1,11 @@
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.mixing import fit_rates, mix, with_rates
+from tidemark.llm.mixing import TARGETS, document_rates, fit_rates, label_domains, mix, with_rates
 
 WORDS = {"sea": "ship wind harbour tide mast", "land": "field cow barn road hedge", "air": "cloud wing kite lift drag"}
 
@@ -33,8 +34,8 @@ def test_domains_reach_their_targets(spark):
 def test_rates_are_the_best_that_are_not_negative(spark, targets):
     parts = [[90, 10], [60, 40], [20, 80], [50, 50]]
     tokens = np.array([700.0, 100.0, 50.0, 10.0])
-    rows = [(i, int(n), p) for i, (n, p) in enumerate(zip(tokens, parts))]
-    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, parts array<int>")
+    rows = [(i, int(n), [x / 100 for x in p]) for i, (n, p) in enumerate(zip(tokens, parts))]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, shares array<double>")
     steps = fit_rates(members, np.array(targets), 900.0, 99.0, 1e-9, 100)
     rate = np.array([r["rate"] for r in with_rates(members, ["a", "b"], steps, 99.0).orderBy("doc_id").collect()])
     shares = np.array(parts) / 100
@@ -45,7 +46,18 @@ def test_rates_are_the_best_that_are_not_negative(spark, targets):
 
 
 def test_a_rare_domain_is_not_repeated_without_end(spark):
-    members = spark.createDataFrame([(i, 500, [99, 1, 0] if i > 2 else [4, 95, 1]) for i in range(1000)], "doc_id long, n_tokens long, parts array<int>")
+    members = spark.createDataFrame([(i, 500, [0.99, 0.01, 0.0] if i > 2 else [0.04, 0.95, 0.01]) for i in range(1000)], "doc_id long, n_tokens long, shares array<double>")
     steps = fit_rates(members, np.array([0.9, 0.08, 0.02]))
     rates = {r["doc_id"]: r["rate"] for r in with_rates(members, ["a", "b", "c"], steps).collect()}
     assert rates[0] == 4 and 0.5 < rates[9] < 4 and len(steps) < 60
+
+
+def test_stored_documents_mostly_stay_and_labelled_ones_come_close_to_the_targets(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    rates = document_rates(spark, folder).select("doc_id", "domain", "rate", "copies", "n_tokens")
+    found = rates.join(label_domains(spark.read.parquet(f"{folder}/labels.parquet")).withColumnRenamed("domain", "own"), "doc_id", "left").cache()
+    good = found.where("own = 'good'").agg(F.avg((F.col("copies") > 0).cast("int")), F.avg("rate")).first()
+    assert good[0] > 0.9 and 0.9 < good[1] < 1.2
+    taken = {r["own"]: float(r["n"]) for r in found.where("own IS NOT NULL").groupBy("own").agg(F.sum(F.col("copies") * F.col("n_tokens")).alias("n")).collect()}
+    total = sum(taken.values())
+    assert all(abs(taken[d] / total - share) < 0.03 for d, share in TARGETS.items()), taken

@@ -5,11 +5,16 @@ documents, gives each document a probability for every domain.  Its tokens then
 towards each domain in that proportion, and rates are sought for which the expected tokens
 of each domain match its target.
 
+The classifier is a logistic regression on which words a text has, not how often.  A few
+telling words then count as much in a long text as in a short one, and its penalty leaves
+weights to such words alone.
+
 With domain tokens ``A r`` of rates ``r`` and targets ``T``, projected gradient descent
 minimises the squared error of ``A r - T``, each domain's error taken relative to its tokens
 in the corpus, over all rates from 0 to a largest one.  In these units, the largest step that
-surely converges is 1.  As a rate depends only on its document's probabilities, which are
-rounded to hundredths, documents of equal probabilities are added up first, and a rate is
+surely converges is 1.  It begins with rates of 1 and changes them no more than it has to.
+A rate depends only on the document's probabilities, rounded to hundredths.  So documents
+that agree in these are added up first, with their exact tokens by domain, and a rate is
 worked out again from the few numbers that each step gave, not stored between steps.
 """
 
@@ -20,19 +25,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from tidemark.llm.text import LOWER, Block, blocks, per_text_sums, span_hashes, stored
+from tidemark.llm.text import stored
 from tidemark.sources.tables import load
 
 SLOTS = 1 << 15
 #: At most about so many labelled documents are learnt from; their ids are sent to every task.
 LABELLED = 20_000
+PENALTY = 2e-3
 PARTS = 100  # probabilities are rounded to this part of 1
 #: No document is taken more often, on average: many repeats teach a model little but the text itself.
 MAX_RATE = 4.0
+#: Tokens are estimated from bytes, which does for texts with and without blanks between words.
+BYTES_PER_TOKEN = 4
 
 #: Shares of the stored documents' domains in a training set.
 TARGETS = {"good": 0.90, "rough": 0.08, "toxic": 0.02}
@@ -41,106 +52,60 @@ TARGETS = {"good": 0.90, "rough": 0.08, "toxic": 0.02}
 @dataclass
 class DomainModel:
     domains: list[str]
-    prior: np.ndarray
-    chances: np.ndarray  # log chance of each hashed word, by domain
-    sharpness: float
-
-
-def _word_slots(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word's hash, and where the words of each text begin."""
-    words = block.words()
-    return (span_hashes(LOWER[block.data], words.starts, words.ends) >> np.uint64(49)).astype(np.int64), words.first
-
+    classifier: LogisticRegressionModel | None  # none is needed for a single domain
 
-def _evidence(block: Block, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By text and domain, the summed log chances of its words; and its number of words."""
-    slots, first = _word_slots(block)
-    return np.stack([per_text_sums(c[slots], first) for c in chances], axis=1), np.diff(first)
 
-
-def _softmax(logs: np.ndarray) -> np.ndarray:
-    found = np.exp(logs - logs.max(axis=1, keepdims=True))
-    return found / found.sum(axis=1, keepdims=True)
+def _with_words(documents: DataFrame) -> DataFrame:
+    """Add ``_words``, the hashed words that a text has: letters in lower case, and marks that set lists and shouting apart."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), r"[^\p{L}|!]+", " ")), " ")
+    hashed = HashingTF(numFeatures=SLOTS, binary=True, inputCol="_split", outputCol="_words")
+    return hashed.transform(documents.withColumn("_split", words)).drop("_split")
 
 
 def fit_domains(documents: DataFrame, labelled: DataFrame, most: int = LABELLED) -> DomainModel:
-    """A naive Bayes classifier of hashed words from ``labelled`` (``doc_id``, ``domain``).
+    """A classifier of the domains in ``labelled`` (``doc_id``, ``domain``).
 
-    Half of the labelled documents, picked by a hash of their ids, give the words' chances;
-    the other half tells how far to trust them, as words don't occur independently.
     Without labelled documents, all belong to one domain without a name.
     """
     named = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").dropDuplicates(["doc_id"])
     chosen = named.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    domains = sorted(r["domain"] for r in chosen.select("domain").distinct().collect()) or [""]
-    number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("int") - 1
-    chosen = chosen.select("doc_id", number.alias("domain"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0).alias("check"))
-    rows = stored(documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id"), "labelled-texts")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(domains) * SLOTS, np.int64)
-        for block in blocks(batches):
-            slots, first = _word_slots(block)
-            own = np.repeat(np.asarray(block.rows.column("domain")), np.diff(first))
-            total += np.bincount(own * SLOTS + slots, minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
-
-    counts = np.full(len(domains) * SLOTS, 0.5)
-    found = rows.where("NOT check").select("domain", "text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts[np.asarray(found["slot"])] += np.asarray(found["n"])
-    counts = counts.reshape(len(domains), SLOTS)
-    chances = np.log(counts / counts.sum(axis=1, keepdims=True))
-
-    sizes = np.ones(len(domains))
-    for r in rows.groupBy("domain").count().collect():
-        sizes[r["domain"]] += r["count"]
-    prior = np.log(sizes / sizes.sum())
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield pa.RecordBatch.from_arrays([block.rows.column("domain"), pa.array(list(_evidence(block, chances)[0]))], ["domain", "logs"])
-
-    checked = rows.where("check").select("domain", "text").mapInArrow(weigh, "domain int, logs array<double>").toArrow()
-    sharpness = 1.0
-    if len(checked):
-        logs, own = np.stack(checked["logs"].to_pylist()), np.asarray(checked["domain"])
-        loss = lambda s: -np.log(_softmax(prior + s * logs)[np.arange(len(own)), own] + 1e-9).mean()
-        sharpness = float(min(2.0 ** np.arange(-10, 1), key=loss))
-    return DomainModel(domains, prior, chances, sharpness)
+    rows = stored(_with_words(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("domain", "_words"), "labelled-words")
+    domains = sorted(r["domain"] for r in rows.select("domain").distinct().collect()) or [""]
+    if len(domains) == 1:
+        return DomainModel(domains, None)
+    number = (F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1).cast("double")
+    learner = LogisticRegression(
+        featuresCol="_words", labelCol="_number", regParam=PENALTY, elasticNetParam=1.0, maxIter=40, family="multinomial"
+    )
+    return DomainModel(domains, learner.fit(rows.withColumn("_number", number)))
 
 
 def memberships(documents: DataFrame, model: DomainModel, carried: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (words), ``parts`` (the document's share in each domain, in hundredths) and the columns in ``carried``."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for block in blocks(batches):
-            logs, n = _evidence(block, known.chances)
-            parts = np.rint(_softmax(known.prior + known.sharpness * logs) * PARTS).astype(np.int32)
-            columns = [block.rows.column("doc_id"), pa.array(n), pa.array(list(parts)), *map(block.rows.column, carried)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "parts", *carried])
-
-    own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carried)
-    fields = StructType().add("doc_id", LongType()).add("n_tokens", LongType()).add("parts", ArrayType(IntegerType()))
-    return own.mapInArrow(run, StructType([*fields, *(own.schema[x] for x in carried)]))
+    """``doc_id``, ``n_tokens`` (estimated), ``shares`` (the document's probability of each domain) and the columns in ``carried``."""
+    # Other columns wait in a struct, where their names can't clash with the classifier's.
+    own = documents.select(F.struct("doc_id", *carried).alias("_kept"), "text")
+    shares = F.array(F.lit(1.0))
+    size = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / BYTES_PER_TOKEN).alias("n_tokens")
+    if model.classifier:
+        own = model.classifier.transform(_with_words(own))
+        shares = vector_to_array("probability")
+    return own.select(F.col("_kept.doc_id").cast("long").alias("doc_id"), size, shares.alias("shares"), *(f"_kept.{x}" for x in carried))
 
 
-def _rates(parts: np.ndarray, steps: list[np.ndarray], max_rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shares in the domains, the rates that they lead to after all steps, and the rates to step from next.
+def _rates(shares: np.ndarray, steps: list[np.ndarray], max_rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rates that rounded shares lead to after all steps, and the rates to step from next.
 
     Each step begins a little ahead, in the direction of the last one, which takes far
     fewer steps where domains overlap.
     """
-    shares = parts / np.maximum(parts.sum(axis=1, keepdims=True), 1)
+    shares = np.rint(shares * PARTS) / PARTS
     rates = ahead = np.ones(len(shares))
     pace = 1.0
     for step in steps:
         before, rates = rates, np.clip(ahead + shares @ step, 0, max_rate)
         last, pace = pace, (1 + (1 + 4 * pace * pace) ** 0.5) / 2
         ahead = rates + (last - 1) / pace * (rates - before)
-    return shares, rates, ahead
+    return rates, ahead
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -155,14 +120,16 @@ def fit_rates(
     ``targets`` are the weights of the domains.  ``tokens`` is the size of the mixture; by
     default it is such that the domain with most tokens keeps them all.
     """
-    grouped = stored(members.where("n_tokens > 0").groupBy("parts").agg(F.sum("n_tokens").alias("tokens")).coalesce(8), "memberships")
     width = len(targets)
+    parts = F.transform("shares", lambda x: F.rint(x * PARTS).cast("int")).alias("parts")
+    own = [F.sum(F.col("n_tokens") * F.col("shares")[i]) for i in range(width)]
+    grouped = stored(members.groupBy(parts).agg(F.array(*own).alias("tokens")).coalesce(8), "memberships")
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shares, _, ahead = _rates(_matrix(batch.column("parts"), width), steps, max_rate)
-                own = (ahead * np.asarray(batch.column("tokens"))) @ shares
+                _, ahead = _rates(_matrix(batch.column("parts"), width) / PARTS, steps, max_rate)
+                own = ahead @ _matrix(batch.column("tokens"), width)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(own)], ["domain", "tokens"])
 
         found = np.zeros(width)
@@ -186,19 +153,16 @@ def fit_rates(
     return steps
 
 
-def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray], max_rate: float = MAX_RATE, carried: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``domain`` (the likeliest), ``shares``, ``rate`` and the columns in ``carried``."""
+def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray], max_rate: float = MAX_RATE) -> DataFrame:
+    """Add ``domain`` (the likeliest) and ``rate`` to :func:`memberships`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares, rates, _ = _rates(_matrix(batch.column("parts"), len(domains)), steps, max_rate)
+            shares = _matrix(batch.column("shares"), len(domains))
             names = pa.array(np.array(domains, object)[shares.argmax(axis=1)], pa.string())
-            columns = [*batch.columns[:2], names, pa.array(list(shares), pa.list_(pa.float64())), pa.array(rates), *batch.columns[3:]]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "domain", "shares", "rate", *carried])
+            yield pa.RecordBatch.from_arrays([*batch.columns, names, pa.array(_rates(shares, steps, max_rate)[0])], [*batch.schema.names, "domain", "rate"])
 
-    fields = StructType().add("doc_id", LongType()).add("n_tokens", LongType()).add("domain", StringType())
-    fields = fields.add("shares", ArrayType(DoubleType())).add("rate", DoubleType())
-    return members.select("doc_id", "n_tokens", "parts", *carried).mapInArrow(run, StructType([*fields, *(members.schema[x] for x in carried)]))
+    return members.mapInArrow(run, StructType([*members.schema]).add("domain", StringType()).add("rate", DoubleType()))
 
 
 def mix(
@@ -214,7 +178,7 @@ def mix(
     ``copies`` is the rate rounded up or down at random, by a hash of ``doc_id``, so that it is
     the rate on average.  A domain with too few documents for its target stays below it,
     as no rate exceeds ``max_rate``.  A domain that ``targets`` doesn't name has weight 0; if it names none,
-    all rates are 1.  Texts without words, and null ones, get the rate of their prior.  Repeated rows stay repeated.
+    all rates are 1.  Texts without words, and null ones, get the rate of such texts' domains.  Repeated rows stay repeated.
 
     The columns in ``carried`` come along.  The texts are then classified once more, which
     costs less than a join of whole documents with their rates.
@@ -225,7 +189,7 @@ def mix(
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_003)) / 1_000_003
     if carried:
         members = memberships(documents, model, carried)
-    return with_rates(members, model.domains, steps, max_rate, carried).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return with_rates(members, model.domains, steps, max_rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
