@@ -35,9 +35,16 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = near_duplicates.group_documents(docs, size=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Where several texts share that id, each stays, once.  Documents without an id stay as they
+    are, as nothing tells which of a group to keep.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    groups = near_duplicates.group_documents(named, size=3, max_bits=2)
+    chosen = named.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    single = chosen.withColumn("_digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return single.unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

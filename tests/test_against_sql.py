@@ -9,6 +9,7 @@ from tidemark.plans import access, clicks, items, keyed, shop, taxi, taxi_days,
 from tidemark.streaming import alerts, click_store, windows
 
 CASES = [
+    (alerts.long_rides_stream, taxi.LONG_RIDES_SQL),
     (click_store.click_event_store, click_store.CLICK_EVENT_STORE_SQL),
     (windows.hot_pages, windows.HOT_PAGES_SQL),
     (taxi_days.taxi_day_sheet, taxi_days.TAXI_DAY_SHEET_SQL),
@@ -90,5 +91,5 @@ def _con(path):
 def test_job_matches_sql(spark, data_root, tables, job, sql):
     folder = os.path.join(data_root, tables)
     rows = assert_same(job(spark, folder), _con(folder), sql)
-    if tables == "sf0.01" and job is not taxi.long_rides:
+    if tables == "sf0.01" and job not in (taxi.long_rides, alerts.long_rides_stream):
         assert rows > 0

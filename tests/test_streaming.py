@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck
 from tidemark.operators.changelog import OuterJoin, fold_changelog
 from tidemark.plans import access, clicks, shop, taxi, trade, twin
-from tidemark.streaming import behavior, changelog, jobs, replay, tables
+from tidemark.streaming import behavior, changelog, firings, jobs, replay, tables
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,10 @@ def test_resumed_behavior_counts_equal_batch_counts(spark, small, con):
     assert_same(out, con, clicks.CHANNEL_BEHAVIOR_COUNTS_SQL)
 
 
+def test_region_refires_across_a_restart(spark, small, con):
+    assert_same(firings.region_late_refires_stream(spark, small), con, access.REGION_LATE_REFIRES_SQL)
+
+
 def test_csv_event_tables_read_back_as_streams(spark, small, con):
     assert_same(tables.ride_event_table(spark, small), con, taxi.RIDE_EVENT_TABLE_SQL)
     assert_same(tables.fare_table(spark, small), con, taxi.FARES_TO_RECORDS_SQL)

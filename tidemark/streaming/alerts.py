@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators.changelog import fold_changelog
 from tidemark.operators.custom import ship_by_value
+from tidemark.plans.taxi import events_of
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 from tidemark.streaming.jobs import arrival_replay, run_replay
@@ -114,6 +115,12 @@ def long_ride_alerts(spark: SparkSession, base: str, limit_ms: int = LIMIT_MS, m
     return alerts.join(F.broadcast(clock)).select(*ALERT, (F.unix_millis("due_time") > F.col("clock_ms")).alias("at_end"))
 
 
+def long_rides_stream(spark: SparkSession, base: str, limit_ms: int = LIMIT_MS) -> DataFrame:
+    """Rides of the stored trip lines that take over two hours, as alerted while their events pass by in time order."""
+    changes = replay_ride_alerts(events_of(spark, base), ("event_time", "ride_id", "kind"), limit_ms=limit_ms)
+    return fold_changelog(changes, ALERT).drop("due_time")
+
+
 LONG_RIDE_ALERTS_SQL = """
 WITH e AS (SELECT DISTINCT ride_id, kind, event_time, taxi_id, driver_id FROM ride_event)
 SELECT ride_id, taxi_id, driver_id, event_time AS start_time, event_time + INTERVAL 2 HOUR AS due_time,
