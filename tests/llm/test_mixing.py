@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.mixing import TARGETS, document_rates, fit_rates, label_domains, mix, with_rates
+from tidemark.llm.mixing import TARGETS, document_rates, fit_rates, group_members, label_domains, mix, with_rates
 
 WORDS = {"sea": "ship wind harbour tide mast", "land": "field cow barn road hedge", "air": "cloud wing kite lift drag"}
 
@@ -36,8 +36,9 @@ def test_rates_are_the_best_that_are_not_negative(spark, targets):
     tokens = np.array([700.0, 100.0, 50.0, 10.0])
     rows = [(i, int(n), [x / 100 for x in p]) for i, (n, p) in enumerate(zip(tokens, parts))]
     members = spark.createDataFrame(rows, "doc_id long, n_tokens long, shares array<double>")
-    steps = fit_rates(members, np.array(targets), 900.0, 99.0, 1e-9, 100)
-    rate = np.array([r["rate"] for r in with_rates(members, ["a", "b"], steps, 99.0).orderBy("doc_id").collect()])
+    groups = group_members(members, 2)
+    steps = fit_rates(groups, np.array(targets), 900.0, 99.0, 1e-9, 100)
+    rate = np.array([r["rate"] for r in with_rates(members, ["a", "b"], steps, groups, 99.0).orderBy("doc_id").collect()])
     shares = np.array(parts) / 100
     error = lambda r: ((((r * tokens) @ shares - 900 * np.array(targets)) ** 2) / (tokens @ shares)).sum()
     assert (rate >= 0).all()
@@ -47,8 +48,9 @@ def test_rates_are_the_best_that_are_not_negative(spark, targets):
 
 def test_a_rare_domain_is_not_repeated_without_end(spark):
     members = spark.createDataFrame([(i, 500, [0.99, 0.01, 0.0] if i > 2 else [0.04, 0.95, 0.01]) for i in range(1000)], "doc_id long, n_tokens long, shares array<double>")
-    steps = fit_rates(members, np.array([0.9, 0.08, 0.02]))
-    rates = {r["doc_id"]: r["rate"] for r in with_rates(members, ["a", "b", "c"], steps).collect()}
+    groups = group_members(members, 3)
+    steps = fit_rates(groups, np.array([0.9, 0.08, 0.02]))
+    rates = {r["doc_id"]: r["rate"] for r in with_rates(members, ["a", "b", "c"], steps, groups).collect()}
     assert rates[0] == 4 and 0.5 < rates[9] < 4 and len(steps) < 60
 
 

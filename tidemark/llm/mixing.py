@@ -28,9 +28,8 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tidemark.llm.text import stored
 from tidemark.sources.tables import load
@@ -42,6 +41,8 @@ PENALTY = 2e-3
 PARTS = 100  # probabilities are rounded to this part of 1
 #: No document is taken more often, on average: many repeats teach a model little but the text itself.
 MAX_RATE = 4.0
+#: Up to so many different rates are sent to all tasks; with more, documents are joined to them.
+MOST_SENT_RATES = 500_000
 #: Tokens are estimated from bytes, which does for texts with and without blanks between words.
 BYTES_PER_TOKEN = 4
 
@@ -112,18 +113,22 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(-1, width)
 
 
+def group_members(members: DataFrame, width: int) -> DataFrame:
+    """``parts``, the rounded probabilities of documents, and the exact ``tokens`` of these documents in each domain."""
+    own = [F.sum(F.col("n_tokens") * F.col("shares")[i]) for i in range(width)]
+    return stored(members.groupBy(_parts().alias("parts")).agg(F.array(*own).alias("tokens")).coalesce(8), "memberships")
+
+
 def fit_rates(
-    members: DataFrame, targets: np.ndarray, tokens: float | None = None, max_rate: float = MAX_RATE, tolerance: float = 1e-3, most_steps: int = 60
+    grouped: DataFrame, targets: np.ndarray, tokens: float | None = None, max_rate: float = MAX_RATE, tolerance: float = 1e-3, most_steps: int = 60
 ) -> list[np.ndarray]:
     """The steps of the descent, from which :func:`with_rates` works out each rate.
 
-    ``targets`` are the weights of the domains.  ``tokens`` is the size of the mixture; by
-    default it is such that the domain with most tokens keeps them all.
+    ``grouped`` comes from :func:`group_members`; ``targets`` are the weights of the domains.
+    ``tokens`` is the size of the mixture; by default it is such that the domain with most
+    tokens keeps them all.
     """
     width = len(targets)
-    parts = F.transform("shares", lambda x: F.rint(x * PARTS).cast("int")).alias("parts")
-    own = [F.sum(F.col("n_tokens") * F.col("shares")[i]) for i in range(width)]
-    grouped = stored(members.groupBy(parts).agg(F.array(*own).alias("tokens")).coalesce(8), "memberships")
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,16 +158,26 @@ def fit_rates(
     return steps
 
 
-def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray], max_rate: float = MAX_RATE) -> DataFrame:
-    """Add ``domain`` (the likeliest) and ``rate`` to :func:`memberships`."""
+def _parts(shares: str = "shares") -> Column:
+    """A document's probabilities, rounded to hundredths."""
+    return F.transform(shares, lambda x: F.rint(x * PARTS).cast("int"))
+
+
+def with_rates(members: DataFrame, domains: list[str], steps: list[np.ndarray], groups: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
+    """Add ``domain`` (the likeliest) and ``rate`` to :func:`memberships`.
+
+    Rates are worked out once for each of the rounded probabilities in ``groups`` (``parts``).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = _matrix(batch.column("shares"), len(domains))
-            names = pa.array(np.array(domains, object)[shares.argmax(axis=1)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, names, pa.array(_rates(shares, steps, max_rate)[0])], [*batch.schema.names, "domain", "rate"])
+            shares = _matrix(batch.column("parts"), len(domains)) / PARTS
+            yield pa.RecordBatch.from_arrays([batch.column("parts"), pa.array(_rates(shares, steps, max_rate)[0])], ["parts", "rate"])
 
-    return members.mapInArrow(run, StructType([*members.schema]).add("domain", StringType()).add("rate", DoubleType()))
+    rates = stored(groups.select("parts").mapInArrow(run, "parts array<int>, rate double"), "domain-rates")
+    side = F.broadcast(rates) if rates.count() <= MOST_SENT_RATES else rates
+    likeliest = F.element_at(F.array(*map(F.lit, domains)), F.array_position("shares", F.array_max("shares")).cast("int"))
+    return members.withColumn("domain", likeliest).withColumn("parts", _parts()).join(side, "parts", "left").drop("parts")
 
 
 def mix(
@@ -185,11 +200,12 @@ def mix(
     """
     model = fit_domains(documents, labelled)
     members = stored(memberships(documents, model), "document-domains")
-    steps = fit_rates(members, np.array([float(targets.get(d, 0)) for d in model.domains]), tokens, max_rate)
+    groups = group_members(members, len(model.domains))
+    steps = fit_rates(groups, np.array([float(targets.get(d, 0)) for d in model.domains]), tokens, max_rate)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_003)) / 1_000_003
     if carried:
         members = memberships(documents, model, carried)
-    return with_rates(members, model.domains, steps, max_rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return with_rates(members, model.domains, steps, groups, max_rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
