@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck
 from tidemark.operators.changelog import OuterJoin, fold_changelog
 from tidemark.plans import access, clicks, shop, taxi, trade, twin
-from tidemark.streaming import behavior, changelog, firings, jobs, replay, tables
+from tidemark.streaming import behavior, changelog, firings, jobs, pairs, replay, tables
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +47,11 @@ def test_upserted_page_views(spark, small, con):
 
 
 def test_stream_joins(spark, small, con):
-    assert_same(jobs.order_payment_interval_join_stream(spark, small), con, trade.ORDER_PAYMENT_INTERVAL_JOIN_SQL)
+    assert_same(pairs.paid_orders(spark, small), con, trade.ORDER_PAYMENT_INTERVAL_JOIN_SQL)
     changes = jobs.customer_order_join_stream(spark, small)
     assert changes.where("NOT is_add").count() == 0
     assert_same(changes.drop("is_add"), con, shop.CUSTOMER_ORDER_JOIN_SQL)
-    assert_same(jobs.behavior_window_self_join_stream(spark, small), con, clicks.BEHAVIOR_WINDOW_SELF_JOIN_SQL)
+    assert_same(pairs.click_pairs(spark, small), con, clicks.BEHAVIOR_WINDOW_SELF_JOIN_SQL)
 
 
 def test_keyed_state_changelogs(spark, small, con):

@@ -99,3 +99,18 @@ def window_self_join(
         cond = cond & (F.col(f"_lk{i}") == F.col(f"_rk{i}"))
     pairs = left.join(right, cond, "inner")
     return pairs.select(*[f"l_{c}" for c in columns], *[f"r_{c}" for c in columns])
+
+
+def busy_join(left: DataFrame, right: DataFrame, keys: Sequence[str], split_by: str, most: int) -> DataFrame:
+    """An inner join on non-null ``keys`` that spreads groups with over ``most`` rows of ``left``.
+
+    Such groups are found by counting.  Their left rows are dealt by ``split_by``, a column that
+    tells them apart, into parts of about ``most`` rows, and their right rows go to each part.  Only
+    groups that are counted as busy are copied, so all others cost what a plain join costs.
+    """
+    sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+    busy = sizes.select(*keys, F.ceil(F.col("_n") / F.lit(most)).cast("int").alias("_parts"))
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    dealt = left.join(busy, list(keys), "left").withColumn("_part", F.pmod(F.hash(split_by), parts)).drop("_parts")
+    copied = right.join(busy, list(keys), "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return dealt.join(copied, [*keys, "_part"]).drop("_part")

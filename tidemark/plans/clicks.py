@@ -27,8 +27,8 @@ LAST_MILLIS = 9_223_372_036_854_775 - 86_400_000
 TOPIC = "behavior-window-counts"
 
 
-def parse_lines(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
-    """Typed events with a ``valid`` flag; invalid lines have null fields."""
+def parse_lines(lines: DataFrame, delimiter: str = TAB, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Typed events with a ``valid`` flag; invalid lines have null fields. Columns in ``carried`` come along."""
     parts = split_fields(strip_carriage_returns("line"), delimiter)
     ts_text = field(parts, 1)
     fits = is_integer_text(ts_text) & ts_text.try_cast("bigint").between(-LAST_MILLIS, LAST_MILLIS)
@@ -43,13 +43,13 @@ def parse_lines(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
         F.when(valid, field(parts, 2)).alias("channel"),
         F.when(valid, field(parts, 3)).alias("event_uuid"),
         F.when(valid, field(parts, 4)).alias("behavior"),
+        *carried,
     )
 
 
-def quarantine(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def quarantine(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
     """Invalid lines with their offset and original text."""
-    bad = parsed.where(~F.col("valid")).select("offset")
-    return lines.join(bad, "offset", "left_semi").select("offset", "ingest_time", "line")
+    return parse_lines(lines, delimiter, ("line",)).where("NOT valid").select("offset", "ingest_time", "line")
 
 
 def parse_click_lines(
@@ -59,7 +59,7 @@ def parse_click_lines(
     lines = load(spark, base, "click_lines")
     parsed = parse_lines(lines, delimiter)
     if quarantine_path:
-        quarantine(lines, parsed).write.parquet(quarantine_path)
+        quarantine(lines, delimiter).write.parquet(quarantine_path)
     return parsed
 
 

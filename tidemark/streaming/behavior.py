@@ -77,12 +77,11 @@ class BehaviorCountStream:
         parsed and labeled forms are persisted for the duration of the call.
         """
         top, pending = self._previous(batch_id)
-        parsed = parse_lines(batch.select("offset", "ingest_time", "line")).persist()
+        parsed = parse_lines(batch, carried=("line",)).persist()
         labeled = None
         try:
-            parsed.where(~F.col("valid")).join(batch.select("offset", "line"), "offset").select(
-                "offset", "line"
-            ).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+            bad = parsed.where(~F.col("valid")).select("offset", "line")
+            bad.write.mode("overwrite").parquet(self._path("quarantine", batch_id))
             valid = parsed.where(F.col("valid")).select(
                 "offset", "ts", "channel", "behavior", F.lit(False).alias("_seed")
             )

@@ -18,7 +18,6 @@ from tidemark.operators.joins import interval
 from tidemark.operators.scan import number_rows
 from tidemark.operators.windows import event_window
 from tidemark.plans import twin as twin_plan
-from tidemark.plans.clicks import PAIR_COLUMNS, parse_lines
 from tidemark.plans.shop import join_customers_orders
 from tidemark.plans.trade import LEFT_JOIN, orders_and_payments
 from tidemark.plans.trade import PAIR_COLUMNS as ORDER_PAIR_COLUMNS
@@ -117,45 +116,6 @@ def current_upserts(updates: DataFrame, key: list[str]) -> DataFrame:
     return flat.select(*[c for c in updates.columns if c != "batch"])
 
 
-# -- order and payment interval join ---------------------------------------------------
-
-def paid_pairs(orders: DataFrame, payments: DataFrame, bound_ms: int) -> DataFrame:
-    """Each order with each of its payments from its own time up to ``bound_ms`` later.
-
-    There is no watermark, as every row counts however late it arrives: join state
-    holds the rows of both streams, spread over the executors' disks.
-    """
-    cond = (
-        (F.col("o.order_id") == F.col("p.order_id"))
-        & (F.col("p.pay_time") >= F.col("o.order_time"))
-        & (F.col("p.pay_time") <= F.col("o.order_time") + interval(bound_ms))
-    )
-    return orders.alias("o").join(payments.alias("p"), cond, "inner").select(
-        F.col("o.order_id").alias("order_id"), "o.product_name", "o.order_time", "p.pay_type", "p.pay_time"
-    )
-
-
-def order_payment_interval_join_stream(
-    spark: SparkSession, base: str, bound_ms: int = 3_600_000, view: str = "paid_orders"
-) -> DataFrame:
-    """Both tables as streams, joined within the hour; each pair is appended once.
-
-    The pairs are registered as ``view`` for later SQL.
-    """
-    root = scratch_dir(spark, "interval-join")
-    pairs = paid_pairs(table_stream(spark, base, "trade_order"), table_stream(spark, base, "payment"), bound_ms)
-    query = (
-        pairs.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{root}/pairs")
-    )
-    query.awaitTermination()
-    found = spark.read.schema(pairs.schema).parquet(f"{root}/pairs").select(*ORDER_PAIR_COLUMNS)
-    found.createOrReplaceTempView(view)
-    return found
-
-
 # -- customers and orders joined with no time bound ------------------------------------
 
 def customer_order_join_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -198,59 +158,6 @@ def order_payment_changelog_stream(spark: SparkSession, base: str, slices: int =
     return replay_outer_join(rows, LEFT_JOIN, slices)
 
 
-# -- clickstream self-join pairs -------------------------------------------------------
-
-def self_join_pairs_stream(
-    spark: SparkSession, base: str, size_ms: int = 5_000, max_lateness: str | None = None
-) -> DataFrame:
-    """Pairs of valid click lines with one behaviour in one window, as a stream:
-    two stream reads of the lines joined on (behaviour, window).
-
-    Without ``max_lateness`` all lines stay in join state, so no line is ever
-    dropped as late; with it, state for closed windows is evicted.
-    """
-
-    def side(prefix: str) -> DataFrame:
-        valid = parse_lines(table_stream(spark, base, "click_lines")).where(F.col("valid"))
-        if max_lateness:
-            valid = valid.withWatermark("event_time", max_lateness)
-        win = F.col("ts") - F.pmod(F.col("ts"), F.lit(size_ms))
-        return valid.select(
-            win.alias(f"{prefix}_win"), *[F.col(c).alias(f"{prefix}_{c}") for c in PAIR_COLUMNS]
-        )
-
-    left, right = side("l"), side("r")
-    return left.join(
-        right, (F.col("l_behavior") == F.col("r_behavior")) & (F.col("l_win") == F.col("r_win")), "inner"
-    ).select(*[f"l_{c}" for c in PAIR_COLUMNS], *[f"r_{c}" for c in PAIR_COLUMNS])
-
-
-def start_self_join(spark: SparkSession, base: str, out: str, checkpoint: str, every: str = "5 seconds"):
-    """Run the pair stream continuously, committing a checkpoint every ``every``;
-    the file sink writes each pair exactly once across restarts."""
-    return (
-        self_join_pairs_stream(spark, base)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=every)
-        .start(out)
-    )
-
-
-def behavior_window_self_join_stream(spark: SparkSession, base: str, size_ms: int = 5_000) -> DataFrame:
-    """Run the pair stream to the end of the current input and return its pairs."""
-    root = scratch_dir(spark, "self-join")
-    query = (
-        self_join_pairs_stream(spark, base, size_ms)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{root}/pairs")
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/pairs")
-
-
 # -- band-join pair counts upserted per key and window ---------------------------------
 
 def band_join_window_counts_stream(
