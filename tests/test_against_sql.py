@@ -9,6 +9,9 @@ from tidemark.plans import access, clicks, items, keyed, shop, taxi, taxi_days,
 from tidemark.streaming import alerts, click_store, windows
 
 CASES = [
+    (views.shop_daily_overview, views.SHOP_DAILY_OVERVIEW_SQL),
+    (trade.order_payment_reconciliation, trade.ORDER_PAYMENT_RECONCILIATION_SQL),
+    (taxi.fare_tip_ratio_per_cell, taxi.FARE_TIP_RATIO_PER_CELL_SQL),
     (alerts.long_rides_stream, taxi.LONG_RIDES_SQL),
     (click_store.click_event_store, click_store.CLICK_EVENT_STORE_SQL),
     (windows.hot_pages, windows.HOT_PAGES_SQL),

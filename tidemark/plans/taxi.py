@@ -564,3 +564,31 @@ SELECT k AS driver_id, epoch_ms(min(t)) AS shift_start, epoch_ms(max(t) + 144000
        count(*)::BIGINT AS rides, count(DISTINCT taxi_id)::BIGINT AS taxis
 FROM s GROUP BY k, sid
 """
+
+
+def fare_tip_ratio_per_cell(spark: SparkSession, base: str, size_ms: int = HOUR) -> DataFrame:
+    """Tips as a share of fare totals, per start cell and hour of rides inside the city's box.
+
+    The share is that of the sums, so dear rides count for more.  Fares without a tip or a total
+    are left out.  Both inputs keep the columns that are needed before they meet by ride id.
+    """
+    starts = cells(in_box(events_of(spark, base)).where(F.col("kind") == "START"))
+    rides = starts.select("ride_id", F.col("event_time").alias("start_time"), "start_cell")
+    fares = fares_of(spark, base).where("tip IS NOT NULL AND total IS NOT NULL").select("ride_id", "tip", "total")
+    sums = [F.count(F.lit(1)).alias("rides"), *[F.sum(x).cast("decimal(20,2)").alias(y) for x, y in (("tip", "tips"), ("total", "total"))]]
+    found = windowed_agg(rides.join(fares, "ride_id"), "start_time", size_ms, ["start_cell"], sums)
+    total = F.col("total").cast("double")
+    return found.withColumn("tip_ratio", F.when(total != 0, F.col("tips").cast("double") / total))
+
+
+FARE_TIP_RATIO_PER_CELL_SQL = f"""
+WITH p AS (SELECT start_cell, epoch_ms(start_time) AS ms, tip, total
+           FROM ({RIDE_START_CELLS_SQL}) JOIN ({RIDES_IN_CITY_BOX_SQL}) USING (ride_id)
+           JOIN (SELECT ride_id, tip, total FROM ({FARES_TO_RECORDS_SQL})) USING (ride_id)
+           WHERE tip IS NOT NULL AND total IS NOT NULL),
+g AS (SELECT start_cell, ms - ((ms % 3600000) + 3600000) % 3600000 AS ws, count(*)::BIGINT AS rides,
+             sum(tip)::DECIMAL(20,2) AS tips, sum(total)::DECIMAL(20,2) AS total FROM p GROUP BY ALL)
+SELECT start_cell, epoch_ms(ws) AS win_start, epoch_ms(ws + 3600000) AS win_end, rides, tips, total,
+       CASE WHEN total <> 0 THEN tips::DOUBLE / total::DOUBLE END AS tip_ratio
+FROM g
+"""

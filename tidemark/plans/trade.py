@@ -190,6 +190,49 @@ WHERE NOT EXISTS (SELECT 1 FROM payment p WHERE p.order_id = o.order_id
 """
 
 
+def settle(orders: DataFrame, payments: DataFrame, bound_ms: int = HOUR) -> DataFrame:
+    """One row per order id of either table: its order, its payments and how they settle it.
+
+    ``status`` is ``no_order``, ``unpaid``, ``in_time`` (a payment up to ``bound_ms`` after the
+    order, both ends included) or ``out_of_time``.  Copies of a row count once, and payments
+    without an order id not at all.  Payments look up their order, and one aggregation then
+    takes them together with the orders themselves, so unpaid orders need no join of their own.
+    """
+    own = orders.where("order_id IS NOT NULL").dropDuplicates(["order_id"]).select("order_id", "product_name", "order_time", F.lit(True).alias("_known"))
+    paid = payments.where("order_id IS NOT NULL").dropDuplicates(["pay_id"]).select("order_id", "pay_id", "pay_time")
+    rows = paid.join(own, "order_id", "left").unionByName(own, allowMissingColumns=True)
+    in_time = F.col("pay_time").between(F.col("order_time"), F.col("order_time") + interval(bound_ms))
+    settled = rows.groupBy("order_id").agg(
+        F.max("product_name").alias("product_name"), F.max("order_time").alias("order_time"),
+        F.count("pay_id").alias("payments"), F.min("pay_time").alias("first_pay_time"),
+        F.max("_known").alias("_known"), F.max(in_time).alias("_in_time"),
+    )
+    status = F.when(F.col("_known").isNull(), "no_order").when(F.col("payments") == 0, "unpaid").when(F.col("_in_time"), "in_time")
+    return settled.select("order_id", "product_name", "order_time", "payments", "first_pay_time", status.otherwise("out_of_time").alias("status"))
+
+
+def order_payment_reconciliation(spark: SparkSession, base: str, stray_path: str | None = None) -> DataFrame:
+    """Orders and payments settled both ways; payments without an order id are written to ``stray_path``.
+
+    Without a path they go to a fresh scratch folder.
+    """
+    payments = load(spark, base, "payment")
+    payments.where("order_id IS NULL").write.parquet(stray_path or scratch_dir(spark, "stray-payments"))
+    return settle(load(spark, base, "trade_order"), payments)
+
+
+ORDER_PAYMENT_RECONCILIATION_SQL = """
+WITH o AS (SELECT DISTINCT order_id, product_name, order_time FROM trade_order),
+p AS (SELECT DISTINCT pay_id, order_id, pay_time FROM payment WHERE order_id IS NOT NULL),
+g AS (SELECT order_id, count(*)::BIGINT AS payments, min(pay_time) AS first_pay_time FROM p GROUP BY order_id),
+i AS (SELECT DISTINCT order_id FROM o JOIN p USING (order_id) WHERE pay_time BETWEEN order_time AND order_time + INTERVAL 1 HOUR)
+SELECT order_id, product_name, order_time, coalesce(payments, 0) AS payments, first_pay_time,
+       CASE WHEN order_time IS NULL THEN 'no_order' WHEN payments IS NULL THEN 'unpaid'
+            WHEN order_id IN (SELECT order_id FROM i) THEN 'in_time' ELSE 'out_of_time' END AS status
+FROM o FULL JOIN g USING (order_id)
+"""
+
+
 def time_conversions(orders: DataFrame, window_ms: int = 60_000) -> DataFrame:
     numbered = number_rows(orders, ["ingest_time", "order_id"], "row_no")
     ms = F.unix_millis("order_time")
