@@ -37,7 +37,7 @@ WINDOW_BYTES = 1 << 16
 #: The logarithm of the weight of a single byte: bytes are a last resort.
 BYTE_WEIGHT = -16.0
 #: Text bytes segmented at once: where all words differ, the lattice takes a few hundred times as much memory.
-LATTICE_BYTES = 1 << 18
+LATTICE_BYTES = 1 << 17
 
 _STEP = np.uint64(0x100000001B3)
 
@@ -52,6 +52,7 @@ class Pieces:
     weights: np.ndarray  # one more, for no piece: 0
     bytes_at: int  # id of the piece of byte 0; the others follow
     longest: int
+    slots: np.ndarray  # the hash table: places in ``keys``, 0 where there is none
     keys: np.ndarray
     ids: np.ndarray  # -1 where the key is only the beginning of pieces
 
@@ -59,10 +60,11 @@ class Pieces:
         """Whether each key begins a piece, and the id of the piece that it is (or -1)."""
         slot = (keys >> np.uint64(64 - 21)).astype(np.int64)
         other = ((keys >> np.uint64(20)) & np.uint64((1 << 21) - 1)).astype(np.int64) + (1 << 21)
-        first = self.keys[slot] == keys
-        slot = np.where(first, slot, other)
-        known = first | (self.keys[slot] == keys)
-        return known, np.where(known, self.ids[slot], -1)
+        at = self.slots[slot]
+        first = self.keys[at] == keys
+        at = np.where(first, at, self.slots[other])
+        known = first | (self.keys[at] == keys)
+        return known, np.where(known, self.ids[at], -1)
 
 
 def _longer(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -106,15 +108,15 @@ def load_pieces(content: bytes, sharpness: float = SHARPNESS) -> Pieces:
         known |= dict.fromkeys(keys.tolist(), -1) | dict(zip(keys[ended].tolist(), own[ended].tolist()))
     made = Pieces(
         data, starts, sizes, weights, single[0], int(sizes[normal].max()),
-        np.zeros(1 << 22, np.uint64), np.full(1 << 22, -1, np.int32),
+        np.zeros(1 << 22, np.int32), np.array([0, *known], np.uint64), np.array([-1, *known.values()], np.int32),
     )
-    for key, i in known.items():
+    for at, key in enumerate(known, 1):
         slot = key >> (64 - 21)
-        if made.keys[slot]:
+        if made.slots[slot]:
             slot = (key >> 20 & (1 << 21) - 1) + (1 << 21)
-            if made.keys[slot]:
+            if made.slots[slot]:
                 raise ValueError("the hash table of pieces is too small for this vocabulary")
-        made.keys[slot], made.ids[slot] = key, i
+        made.slots[slot] = at
     return made
 
 
