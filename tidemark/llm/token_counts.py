@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import blocks
+from tidemark.llm.text import blocks, stored
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 
@@ -88,7 +88,9 @@ def count_tokens(
         .write.mode("append")
         .parquet(cache)
     )
-    return keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest").join(known(), "digest").select(
+    # Spark can spread the copies of a common text over tasks only where it joins rows as they were read.
+    counts = stored(known(), "known-counts")
+    return keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest").join(counts, "digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 
