@@ -5,10 +5,13 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tidemark.plans import access, clicks, items, keyed, shop, taxi, taxi_days, trade, twin, views, visitors
+from tidemark.plans import access, clicks, delays, items, keyed, shop, taxi, taxi_days, trade, twin, views, visitors
 from tidemark.streaming import alerts, click_store, windows
 
 CASES = [
+    (visitors.visitor_paths, visitors.VISITOR_PATHS_SQL),
+    (visitors.peak_visitors_online, visitors.PEAK_VISITORS_ONLINE_SQL),
+    (delays.stream_delay_report, delays.STREAM_DELAY_REPORT_SQL),
     (views.shop_daily_overview, views.SHOP_DAILY_OVERVIEW_SQL),
     (trade.order_payment_reconciliation, trade.ORDER_PAYMENT_RECONCILIATION_SQL),
     (taxi.fare_tip_ratio_per_cell, taxi.FARE_TIP_RATIO_PER_CELL_SQL),

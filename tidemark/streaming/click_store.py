@@ -20,19 +20,19 @@ EVENT_SCHEMA = "first_offset long, ts long, channel string, event_uuid string, b
 QUARANTINE_SCHEMA = "offset long, line string, batch long"
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """``offset``, ``line`` and the fields of each click line; ``ts`` is null if the line is invalid.
 
-    Fields are separated by tabs, or by pipes in a line without any tab.
+    Fields are separated by tabs, or by pipes in a line without any tab.  Columns in ``carried`` come along.
     """
     text = strip_carriage_returns("line")
     fields = F.when(F.contains(text, F.lit("\t")), split_fields(text, "\t")).otherwise(split_fields(text, "|"))
-    cut = lines.select("offset", "line", fields.alias("_f"))
+    cut = lines.select("offset", "line", *carried, fields.alias("_f"))
     part = lambda n: field(F.col("_f"), n)
     time = F.when((F.size("_f") == 4) & part(1).rlike("^[0-9]+\\z"), part(1).try_cast("bigint"))
     return cut.select(
         "offset", "line", F.when(time < FIRST_BAD_MILLIS, time).alias("ts"), F.lower(F.trim(part(2))).alias("channel"),
-        part(3).alias("event_uuid"), F.upper(F.trim(part(4))).alias("behavior"),
+        part(3).alias("event_uuid"), F.upper(F.trim(part(4))).alias("behavior"), *carried,
     )
 
 
