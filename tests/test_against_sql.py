@@ -9,6 +9,7 @@ from tidemark.plans import access, clicks, delays, items, keyed, shop, taxi, tax
 from tidemark.streaming import alerts, click_store, windows
 
 CASES = [
+    (taxi_days.taxi_waits_by_cell, taxi_days.TAXI_WAITS_BY_CELL_SQL),
     (visitors.visitor_paths, visitors.VISITOR_PATHS_SQL),
     (visitors.peak_visitors_online, visitors.PEAK_VISITORS_ONLINE_SQL),
     (delays.stream_delay_report, delays.STREAM_DELAY_REPORT_SQL),

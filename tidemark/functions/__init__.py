@@ -20,6 +20,7 @@ from tidemark.functions.text import (
 )
 from tidemark.functions.json import json_envelope
 from tidemark.functions.geo import GeoGrid, CityBox
+from tidemark.functions.named import register_functions
 
 __all__ = [
     "from_millis",
@@ -39,4 +40,5 @@ __all__ = [
     "json_envelope",
     "GeoGrid",
     "CityBox",
+    "register_functions",
 ]

@@ -1,12 +1,20 @@
-"""Each taxi's working day, from raw trip and fare lines."""
+"""Each taxi's working day, and where taxis wait for their next ride, from raw trip and fare lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.named import register_functions
 from tidemark.operators.scan import Agg, running
-from tidemark.plans.taxi import FARES_TO_RECORDS_SQL, TRIPS_TO_RIDE_EVENTS_SQL, fares_of, parse_trips
+from tidemark.plans.taxi import (
+    CELL_CENTERS_SQL,
+    FARES_TO_RECORDS_SQL,
+    RIDE_START_CELLS_SQL,
+    TRIPS_TO_RIDE_EVENTS_SQL,
+    fares_of,
+    parse_trips,
+)
 from tidemark.sources.tables import load
 
 DAY_MS = 86_400_000
@@ -77,3 +85,59 @@ SELECT o.taxi_id, o.day::DATE AS day, coalesce(b.rides, 0)::BIGINT AS rides, o.m
        coalesce(b.takings, 0)::DECIMAL(20,2) AS takings
 FROM o LEFT JOIN b ON o.taxi_id IS NOT DISTINCT FROM b.taxi_id AND o.day::DATE = b.day
 """
+
+
+def waits(trips: DataFrame) -> DataFrame:
+    """When each taxi stands idle between rides: ``ride_id`` of the ride before, ``idle_from`` and ``next_start``.
+
+    A taxi is idle from an end at which none of its rides is under way; of rides that end together, the
+    smallest id counts.  Rides that don't end after their start are left out.  The latest end so far comes
+    from a scan over ranges of the starts, so a busy taxi is spread over tasks.
+    """
+    rides = trips.where("dropoff > pickup").select("ride_id", "taxi_id", "pickup", "dropoff")
+    end = F.struct("dropoff", (-F.col("ride_id")).alias("back"))
+    ordered = running(rides, ["pickup", "dropoff", "ride_id"], {"last": Agg("max", end, inclusive=False)}, ["taxi_id"])
+    return ordered.where("pickup > last.dropoff").select(
+        (-F.col("last.back")).alias("ride_id"), F.col("last.dropoff").alias("idle_from"), F.col("pickup").alias("next_start")
+    )
+
+
+def cell_waits(trips: DataFrame) -> DataFrame:
+    """How many waits begin in each grid cell, and their median length.
+
+    Rides that leave the city's box have no cell, but keep their taxi busy.  A median needs one count
+    for each length of a wait, which are whole seconds, not one for each wait.
+    """
+    register_functions(trips.sparkSession)
+    return trips.sparkSession.sql(
+        """
+        SELECT cell, waits, median_wait_ms, cell_center_lon(cell) AS center_lon, cell_center_lat(cell) AS center_lat
+        FROM (
+          SELECT cell_id(end_lon, end_lat) AS cell, count(*) AS waits, median(time_diff_ms(next_start, idle_from)) AS median_wait_ms
+          FROM {waits} JOIN {trips} USING (ride_id)
+          WHERE in_city_box(start_lon, start_lat) AND in_city_box(end_lon, end_lat)
+          GROUP BY cell_id(end_lon, end_lat)
+        )
+        """,
+        waits=waits(trips),
+        trips=trips,
+    )
+
+
+def taxi_waits_by_cell(spark: SparkSession, base: str) -> DataFrame:
+    """:func:`cell_waits` of the stored trip lines."""
+    return cell_waits(parse_trips(load(spark, base, "ride_csv")).where("valid"))
+
+
+TAXI_WAITS_BY_CELL_SQL = f"""
+WITH r AS (SELECT ride_id, taxi_id, other_time AS s, event_time AS e FROM ({TRIPS_TO_RIDE_EVENTS_SQL})
+           WHERE kind = 'END' AND event_time > other_time),
+d AS (SELECT taxi_id, e, min(ride_id) AS ride_id FROM r GROUP BY ALL),
+i AS (SELECT * FROM d WHERE NOT EXISTS (
+        SELECT 1 FROM r WHERE r.taxi_id IS NOT DISTINCT FROM d.taxi_id AND r.s <= d.e AND r.e > d.e)),
+w AS (SELECT i.ride_id, min(epoch_ms(r.s) - epoch_ms(i.e)) AS ms
+      FROM i JOIN r ON r.taxi_id IS NOT DISTINCT FROM i.taxi_id AND r.s > i.e GROUP BY i.ride_id),
+c AS (SELECT end_cell AS cell, count(*) AS waits, median(ms)::DOUBLE AS median_wait_ms
+      FROM w JOIN ({RIDE_START_CELLS_SQL}) USING (ride_id) GROUP BY end_cell)
+SELECT cell, waits, median_wait_ms, center_lon, center_lat FROM c JOIN ({CELL_CENTERS_SQL}) USING (cell)
+"""
