@@ -5,7 +5,7 @@ from collections import Counter
 
 from tests.tables import ts_ms
 from tidemark.operators.sessions import sessionize
-from tidemark.plans.visitors import paths, peaks
+from tidemark.plans.visitors import funnel, paths, peaks
 
 GAP = 40
 VIEWS = "access_id long, user_id string, access_time long, page_url string"
@@ -57,3 +57,22 @@ def test_no_views(spark):
     none = spark.createDataFrame([], VIEWS)
     assert paths(none).count() == 0
     assert peaks(sessionize(none, "user_id", "access_time", GAP)).count() == 0
+
+
+def test_funnel_of_random_days(spark):
+    draw, day = random.Random(2), 86_400_000
+    pages = {"product": "https://x.test/p/4?x=/cart", "cart": "https://x.test/cart", "checkout": "https://x.test/checkout"}
+    minutes = lambda: draw.randrange(3) * day + draw.randrange(4) * 60_000 + draw.randrange(4) * 500
+    views = [(i, f"U{draw.randrange(12)}", minutes(), draw.choice(list(pages))) for i in range(130)]
+    want = {}
+    for d in range(3):
+        for user in {v[1] for v in views}:
+            since = d * day
+            for step in pages:
+                times = [t for _, u, t, s in views if u == user and s == step and since <= t < (d + 1) * day]
+                if not times:
+                    break
+                since = min(times)
+                want[d, step] = want.get((d, step), 0) + 1
+    found = funnel(spark.createDataFrame([(i, u, t, pages[s]) for i, u, t, s in views], VIEWS))
+    assert {(r["d"], r["step"]): r["visitors"] for r in found.selectExpr("unix_date(day) AS d", "step", "visitors").where("visitors > 0").collect()} == want

@@ -1,4 +1,4 @@
-"""Gap sessions per key, split so that no key lands in a single task.
+"""Gap sessions per key, split so that the rows of a key never meet in a single task.
 
 A session ends where the next event of the same key comes more than ``gap``
 after the previous one; events exactly ``gap`` apart share a session.  The
@@ -8,8 +8,9 @@ Rows are first cut into (key, time chunk) pieces, and sessions are found inside
 each piece with a window over that piece only.  The pieces' fragments (a few per
 chunk) are then merged per key: a fragment joins the previous session when it
 starts no more than ``gap`` after the latest event seen so far.  A busy key is
-therefore spread over its chunks, and the merge step sees at most one fragment
-per chunk and session.
+therefore spread over its chunks.  The merge step puts a key's fragments into one
+task: as they lie more than ``gap`` apart within a chunk, their number depends on the
+time that the table spans, not on its rows.
 """
 
 from __future__ import annotations

@@ -23,12 +23,25 @@ def _visits(accesses: DataFrame) -> DataFrame:
     )
 
 
+def _first_since(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """Times from ``reached`` on, the earliest one of each visitor and day among them.
+
+    Only the minute that holds ``reached`` is searched row by row; later ones are compared by their
+    earliest times.  So a visitor's rows are spread over minutes, or added up before they are joined.
+    """
+    by_minute = rows.withColumn("minute", F.floor(F.col("access_time") / 60_000))
+    since = before.withColumn("minute", F.floor(F.col("reached") / 60_000))
+    same = by_minute.join(since, ["user_id", "day", "minute"]).where("access_time >= reached")
+    firsts = by_minute.groupBy("user_id", "day", "minute").agg(F.min("access_time").alias("access_time"))
+    later = firsts.join(since.withColumnRenamed("minute", "since"), ["user_id", "day"]).where("minute > since")
+    return same.select("user_id", "day", "access_time").unionByName(later.select("user_id", "day", "access_time"))
+
+
 def funnel(accesses: DataFrame) -> DataFrame:
     """Visitors per day who reach a product page, then the cart, then the checkout.
 
     A step counts from the time at which the visitor reached the step before it on that
-    day.  Only the earliest such time is kept per visitor and day, so a busy visitor's
-    rows are added up before they are shuffled or joined.
+    day.  Only the earliest such time is kept per visitor and day.
     """
     visits = _visits(accesses).select("user_id", "day", "access_time", F.substring_index("page_url", "?", 1).alias("page"))
     page = F.col("page")
@@ -37,7 +50,7 @@ def funnel(accesses: DataFrame) -> DataFrame:
     for number, (step, on_step) in enumerate(steps.items(), 1):
         rows = visits.where(on_step)
         if before is not None:
-            rows = rows.join(before, ["user_id", "day"]).where("access_time >= reached")
+            rows = _first_since(rows, before)
         before = rows.groupBy("user_id", "day").agg(F.min("access_time").alias("reached"))
         counts.append(before.groupBy("day").agg(F.count("*").alias("visitors")).withColumn("step_no", F.lit(number)))
     names = F.array(*[F.struct(F.lit(i).alias("step_no"), F.lit(s).alias("step")) for i, s in enumerate(steps, 1)])
