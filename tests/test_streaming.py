@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
+from tests.tables import ingest
 from tidemark.operators.changelog import OuterJoin, fold_changelog
 from tidemark.plans import access, clicks, shop, taxi, trade, twin
+from tidemark.sources.tables import TABLE_SCHEMAS
 from tidemark.streaming import behavior, changelog, firings, jobs, pairs, replay, tables
 
 
@@ -28,6 +30,13 @@ def test_replay_delivers_every_row_in_slices(spark, small, con):
     assert_same(out, con, sql)
 
 
+def test_a_long_replay_takes_a_bounded_number_of_batches(spark, tmp_path):
+    rows = [(i, i, "r", "u", "p", ingest(i)) for i in range(200)]
+    out = replay.replay(spark, spark.createDataFrame(rows, TABLE_SCHEMAS["page_access"]), 1, f"{tmp_path}/replay")
+    assert sorted((r["arrival_no"], r["slice_no"], r["access_id"]) for r in out.collect()) == [(i + 1, i + 1, i) for i in range(200)]
+    assert len([x for x in os.listdir(f"{tmp_path}/replay/checkpoint/commits") if x.isdigit()]) == 12
+
+
 def test_resumed_behavior_counts_equal_batch_counts(spark, small, con):
     out = behavior.resume_behavior_counts(spark, small, slices=3, stop_after=1)
     assert_same(out, con, clicks.CHANNEL_BEHAVIOR_COUNTS_SQL)

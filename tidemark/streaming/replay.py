@@ -11,14 +11,19 @@ from tidemark.streaming.runner import SliceFeeder, drain
 
 
 def replay(
-    spark: SparkSession, rows: DataFrame, slice_rows: int = 10_000, root: str | None = None, slices_at_once: int = 8
+    spark: SparkSession, rows: DataFrame, slice_rows: int = 10_000, root: str | None = None, slices_at_once: int = 8,
+    most_batches: int = 12,
 ) -> DataFrame:
     """Deliver ``rows`` in slices (arrival order) through a file stream, ``slices_at_once`` to a batch.
 
+    A batch takes seconds however few rows it has.  So a table of more than ``most_batches``
+    such batches is delivered with more slices to each.
+
     Returns what the stream wrote: every row once, with arrival_no and slice_no.
     """
     root = root or scratch_dir(spark, "replay")
-    feeder = SliceFeeder(arrival_slices(rows, slice_rows), "slice_no", root, slices_at_once)
+    at_once = max(slices_at_once, -(-rows.count() // (slice_rows * most_batches)))
+    feeder = SliceFeeder(arrival_slices(rows, slice_rows), "slice_no", root, at_once)
     feeder.feed(feeder.slices[0])
     out = f"{root}/delivered"
     query = (
