@@ -4,7 +4,8 @@ import random
 
 from tests.tables import ingest, ts_ms
 from tidemark.sources.tables import TABLE_SCHEMAS
-from tidemark.streaming.alerts import replay_ride_alerts
+from tidemark.streaming.alerts import RideAlertStream, replay_ride_alerts
+from tidemark.streaming.runner import drain
 
 MINUTE = 60_000
 
@@ -41,3 +42,21 @@ def test_arrival_order_and_batches_change_no_remaining_alert(spark):
         draw.shuffle(events)
         found = changes(spark, rides(events + events[:10]), slices)
         assert sorted(r for r, add in found if add and (r, False) not in found) == want
+
+
+def test_an_end_that_comes_days_later_withdraws_its_alert(spark):
+    day = 1_440
+    rows = rides([(1, "START", 0), (2, "START", day), (3, "START", 3 * day), (2, "END", day + 60), (4, "START", 5 * day), (1, "END", 90)])
+    assert changes(spark, rows, len(rows)) == [(1, False), (1, True), (2, False), (2, True), (3, True), (4, True)]
+
+
+def test_rides_are_kept_without_python_code_for_each_of_them(spark, tmp_path):
+    rows = rides([(1, "START", 0), (2, "START", 5), (1, "END", 30), (3, "START", 300)])
+    spark.createDataFrame(rows, TABLE_SCHEMAS["ride_event"]).write.parquet(f"{tmp_path}/events")
+    job = RideAlertStream(spark, f"{tmp_path}/job")
+    query = job.start(spark.readStream.schema(TABLE_SCHEMAS["ride_event"]).parquet(f"{tmp_path}/events"))
+    drain(query)
+    kept = query.recentProgress[0]["stateOperators"]
+    query.stop()
+    assert [(x["operatorName"], x["numRowsTotal"]) for x in kept] == [("stateStoreSave", 3)]
+    assert [r["ride_id"] for r in job.changes().collect()] == [2]

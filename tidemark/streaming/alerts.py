@@ -1,81 +1,89 @@
 """Alerts for rides that don't end in time, raised and withdrawn as events arrive.
 
-Each ride has keyed state with an event-time timer at its due time.  Spark would drop rows
-behind the watermark before such a timer's function sees them, but an END may be hours
-late and still withdraw an alert.  So every event is sent twice: once as a tick, which only
-moves the clock, and once without a clock time, which is never late.
+Spark's streaming aggregation keeps one small row per ride: its START and its earliest END.
+Rides that a batch touches are stored by the time at which they are due.  Whether a ride is
+alerted depends only on its row and on the clock, so a batch compares the alerts that should
+stand with those that do.  It looks at the rides that fell due since the batch before, and at
+the days of those that it touched.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.operators.changelog import fold_changelog
-from tidemark.operators.custom import ship_by_value
+from tidemark.operators.joins import interval
 from tidemark.plans.taxi import events_of
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 from tidemark.streaming.jobs import arrival_replay, run_replay
+from tidemark.streaming.time_store import DAY, TimeStore, spans_of
 
 LIMIT_MS = 7_200_000
 MAX_DELAY_MS = 60_000
 ALERT = ["ride_id", "taxi_id", "driver_id", "start_time", "due_time"]
 ALERT_SCHEMA = "is_add boolean, ride_id long, taxi_id string, driver_id string, start_time timestamp, due_time timestamp"
-STATE_SCHEMA = "taxi_id string, driver_id string, start_ms long, end_ms long, alerted boolean"
-
-
-def on_clock(events: DataFrame, max_delay_ms: int) -> DataFrame:
-    """``events`` with a null ``clock``, under a watermark that follows their ``event_time``.
-
-    Rows of any other kind than START and END move the clock and are then left out.
-    """
-    twice = events.withColumn("clock", F.explode(F.array(F.lit(None).cast("timestamp"), F.col("event_time"))))
-    # A single condition on the clock: any other would be moved in front of the watermark, with the ticks.
-    rides = F.when(F.col("clock").isNull(), F.col("kind").isin("START", "END"))
-    return twice.withWatermark("clock", f"{max_delay_ms} milliseconds").where(rides)
+RIDE_SCHEMA = "ride_id long, taxi_id string, driver_id string, start_time timestamp, due_time timestamp, in_time boolean, latest_ms long"
 
 
-def ride_alerts(events: DataFrame, limit_ms: int = LIMIT_MS, max_delay_ms: int = MAX_DELAY_MS) -> DataFrame:
+class RideAlertStream:
     """Changes (``is_add``) to the alerts on a stream of ride events.
 
     A ride is alerted once the latest event time, less ``max_delay_ms``, reaches its START plus
     ``limit_ms`` while no END up to then is known.  An END that arrives later but lies in time
-    withdraws the alert.  State holds one small row per ride, as any event may still arrive or
-    be repeated.
+    withdraws the alert.  Events of any other kind than START and END only move the clock.  Any
+    event may be repeated; repeated STARTs of a ride are copies.
     """
 
-    def follow(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        taxi, driver, start, end, alerted = state.get if state.exists else (None, None, None, None, False)
-        for rows in frames:
-            for row in rows.itertuples():
-                if row.kind == "END":
-                    end = row.ms if end is None else min(end, row.ms)
-                elif start is None:
-                    taxi, driver, start = row.taxi_id, row.driver_id, row.ms
-        changes = []
-        if start is not None:
-            due = start + limit_ms
-            open_ = end is None or end > due
-            passed = state.hasTimedOut or state.getCurrentWatermarkMs() >= due
-            if alerted != (open_ and (alerted or passed)):
-                alerted = not alerted
-                times = (dt.datetime.fromtimestamp(x / 1000, dt.timezone.utc) for x in (start, due))
-                changes.append((alerted, *key, taxi, driver, *times))
-            if open_ and not passed:
-                state.setTimeoutTimestamp(due)
-        state.update((taxi, driver, start, end, alerted))
-        yield pd.DataFrame(changes, columns=["is_add", *ALERT])
-
-    timed = on_clock(events, max_delay_ms).select("ride_id", "kind", "taxi_id", "driver_id", F.unix_millis("event_time").alias("ms"), "clock")
-    return timed.groupBy("ride_id").applyInPandasWithState(
-        ship_by_value(follow), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    def __init__(self, spark: SparkSession, root: str, limit_ms: int = LIMIT_MS, max_delay_ms: int = MAX_DELAY_MS):
+        self.spark, self.root, self.limit_ms, self.max_delay_ms = spark, root, limit_ms, max_delay_ms
+        self.rides = TimeStore(spark, f"{root}/rides", StructType.fromDDL(RIDE_SCHEMA))
+        self.alerts = TimeStore(spark, f"{root}/alerts", StructType.fromDDL(ALERT_SCHEMA))
+
+    def start(self, events: DataFrame) -> StreamingQuery:
+        start = F.struct("event_time", "taxi_id", "driver_id")
+        rides = events.groupBy("ride_id").agg(
+            F.min(F.when(F.col("kind") == "START", start)).alias("start"),
+            F.min(F.when(F.col("kind") == "END", F.col("event_time"))).alias("end_time"),
+            F.max(F.unix_millis("event_time")).alias("latest_ms"),
+        )
+        due = F.col("start.event_time") + interval(self.limit_ms)
+        touched = rides.select(
+            "ride_id", "start.taxi_id", "start.driver_id", F.col("start.event_time").alias("start_time"), due.alias("due_time"),
+            F.coalesce(F.col("end_time") <= due, F.lit(False)).alias("in_time"), "latest_ms",
+        )
+        writer = touched.writeStream.outputMode("update").foreachBatch(self.process)
+        return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Rides without a START have no due time yet, but they move the clock.
+        touched = self.rides.add(batch, F.coalesce(F.unix_millis("due_time"), F.col("latest_ms")), batch_id)
+        before, now = self._clock(touched, batch_id)
+        spans = set(spans_of(touched))
+        if now is not None:
+            spans |= {x for x in self.rides.spans(batch_id) if x <= now and (before is None or x + DAY > before)}
+        # An END in time stays one, so a ride is open if all its rows say so.
+        due = self.rides.read(spans, batch_id).where(F.unix_millis("due_time") <= F.lit(now).cast("long"))
+        changes = due.groupBy(*ALERT).agg(F.bool_or("in_time").alias("_ended")).where("NOT _ended").select(*ALERT, F.lit(1).alias("_n"))
+        if batch_id:
+            standing = self.alerts.read(spans, batch_id - 1).select(*ALERT, F.when(F.col("is_add"), -1).otherwise(1).alias("_n"))
+            changes = changes.unionByName(standing).groupBy(*ALERT).agg(F.sum("_n").alias("_n")).where("_n != 0")
+        self.alerts.add(changes.withColumn("is_add", F.col("_n") > 0), F.unix_millis("due_time"), batch_id)
+
+    def _clock(self, touched: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """The clock before and after a batch, in milliseconds; null until there is an event."""
+        read = self.spark.read.schema("ms long")
+        before = read.parquet(f"{self.root}/clock/batch={batch_id - 1}").first()["ms"] if batch_id else None
+        latest = F.max("latest_ms") - F.lit(self.max_delay_ms)
+        path = f"{self.root}/clock/batch={batch_id}"
+        touched.agg(F.greatest(latest, F.lit(before).cast("long")).alias("ms")).write.mode("overwrite").parquet(path)
+        return before, read.parquet(path).first()["ms"]
+
+    def changes(self) -> DataFrame:
+        return self.alerts.read_all().select("is_add", *ALERT)
 
 
 def replay_ride_alerts(
@@ -95,13 +103,8 @@ def replay_ride_alerts(
         (F.col("event_time") + F.make_dt_interval(secs=F.lit((limit_ms + max_delay_ms) / 1000 + 1))).alias("event_time"),
     )
     feeder = arrival_replay(events, list(order), slices, f"{root}/input")
-
-    def start(stream: DataFrame):
-        changes = ride_alerts(stream, limit_ms, max_delay_ms)
-        return changes.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint").start(f"{root}/changes")
-
-    run_replay(feeder, start, stop_after, end)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/changes")
+    run_replay(feeder, lambda stream: RideAlertStream(spark, f"{root}/job", limit_ms, max_delay_ms).start(stream), stop_after, end)
+    return RideAlertStream(spark, f"{root}/job", limit_ms, max_delay_ms).changes()
 
 
 def long_ride_alerts(spark: SparkSession, base: str, limit_ms: int = LIMIT_MS, max_delay_ms: int = MAX_DELAY_MS) -> DataFrame:

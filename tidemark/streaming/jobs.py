@@ -43,8 +43,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 def arrival_replay(df: DataFrame, order: list[str], slices: int, root: str) -> SliceFeeder:
     """Stage ``df`` in ``slices`` arrival-ordered slices for a replay."""
     numbered = number_rows(df, order, "_arrival_no")
-    total = numbered.agg(F.max("_arrival_no")).first()[0] or 0
-    per_slice = max(-(-total // max(slices, 1)), 1)
+    per_slice = max(-(-df.count() // max(slices, 1)), 1)
     staged = numbered.withColumn(
         "_slice", (F.floor((F.col("_arrival_no") - 1) / F.lit(per_slice)) + 1).cast("bigint")
     ).drop("_arrival_no")

@@ -41,13 +41,17 @@ class TimeStore:
             .partitionBy("span", "batch")
             .parquet(self.path)
         )
-        return self._all().where(F.col("batch") == batch_id)
+        return self.read_all().where(F.col("batch") == batch_id)
 
     def read(self, spans: Iterable[int], last_batch: int) -> DataFrame:
         """The rows in ``spans`` that came with batches up to ``last_batch``."""
-        return self._all().where(F.col("span").isin(sorted(spans)) & (F.col("batch") <= last_batch))
+        return self.read_all().where(F.col("span").isin(sorted(spans)) & (F.col("batch") <= last_batch))
 
-    def _all(self) -> DataFrame:
+    def spans(self, last_batch: int) -> list[int]:
+        """All spans that have rows of batches up to ``last_batch``."""
+        return spans_of(self.read_all().where(F.col("batch") <= last_batch))
+
+    def read_all(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
