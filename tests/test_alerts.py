@@ -4,6 +4,7 @@ import random
 
 from tests.tables import ingest, ts_ms
 from tidemark.sources.tables import TABLE_SCHEMAS
+from tidemark.streaming import alerts
 from tidemark.streaming.alerts import RideAlertStream, replay_ride_alerts
 from tidemark.streaming.runner import drain
 
@@ -60,3 +61,19 @@ def test_rides_are_kept_without_python_code_for_each_of_them(spark, tmp_path):
     query.stop()
     assert [(x["operatorName"], x["numRowsTotal"]) for x in kept] == [("stateStoreSave", 3)]
     assert [r["ride_id"] for r in job.changes().collect()] == [2]
+
+
+def test_trip_lines_are_parsed_once_before_their_events_are_replayed(spark, tmp_path, monkeypatch):
+    # Made-up trips of three hours and of ten minutes, and a line that isn't valid.
+    trips = [("T1", "03:00:00"), ("T2", "00:10:00"), ("T3", "soon")]
+    lines = [("rides.csv", i, f"{taxi},D,V,1,,2024-03-04 00:00:00,2024-03-04 {end},1,9,1.0,-73.9,40.7,-73.9,40.7\r") for i, (taxi, end) in enumerate(trips, 1)]
+    spark.createDataFrame(lines, TABLE_SCHEMAS["ride_csv"]).write.parquet(f"{tmp_path}/ride_csv.parquet")
+    read = []
+
+    def replay(events, *args, **options):
+        read.extend(events.inputFiles())
+        return replay_ride_alerts(events, *args, **options)
+
+    monkeypatch.setattr(alerts, "replay_ride_alerts", replay)
+    assert [(r["ride_id"], r["taxi_id"]) for r in alerts.long_rides_stream(spark, str(tmp_path)).collect()] == [(1, "T1")]
+    assert read and not [x for x in read if "ride_csv" in x]

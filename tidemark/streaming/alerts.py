@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.changelog import fold_changelog
 from tidemark.operators.joins import interval
-from tidemark.plans.taxi import events_of
+from tidemark.plans.taxi import parse_trips, ride_events
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import load
 from tidemark.streaming.jobs import arrival_replay, run_replay
@@ -120,7 +120,12 @@ def long_ride_alerts(spark: SparkSession, base: str, limit_ms: int = LIMIT_MS, m
 
 def long_rides_stream(spark: SparkSession, base: str, limit_ms: int = LIMIT_MS) -> DataFrame:
     """Rides of the stored trip lines that take over two hours, as alerted while their events pass by in time order."""
-    changes = replay_ride_alerts(events_of(spark, base), ("event_time", "ride_id", "kind"), limit_ms=limit_ms)
+    # The replay reads its events several times, so lines are parsed once before it. They are stored with those that
+    # aren't valid: a filter would be moved in front of the parser and split each line again for every field.
+    path = f"{scratch_dir(spark, 'parsed-rides')}/trips"
+    parse_trips(load(spark, base, "ride_csv")).drop("line").write.parquet(path)
+    events = ride_events(spark.read.parquet(path)).select("ride_id", "kind", "event_time", "taxi_id", "driver_id")
+    changes = replay_ride_alerts(events, ("event_time", "ride_id", "kind"), limit_ms=limit_ms)
     return fold_changelog(changes, ALERT).drop("due_time")
 
 
