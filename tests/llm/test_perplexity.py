@@ -2,27 +2,22 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
-
-from tidemark.llm.perplexity import SYMBOLS, classify, fit, score
+from tidemark.llm.perplexity import classify, fit, score
 
 SCHEMA = "doc_id long, text string, lang string, perplexity string"
 
 
-def folded(text):
-    out = []
-    for s in SYMBOLS[np.frombuffer(text.encode(), np.uint8)].tolist():
-        if s or not out or out[-1]:
-            out.append(s)
-    return out
+def grams_of(text, order):
+    words = text.split()
+    marked = ["<s>"] * (order - 1) + words + ["</s>"]
+    return [tuple(marked[i : i + order]) for i in range(len(words) + 1)] if words else []
 
 
 def plain_model(texts, order):
-    """Interpolated modified Kneser-Ney by its definition: the chance of a symbol behind others."""
+    """Interpolated modified Kneser-Ney by its definition: the chance of a word behind others."""
     counts = [Counter() for _ in range(order + 1)]
     for text in texts:
-        symbols = [0] * (order - 1) + folded(text)
-        counts[order].update(tuple(symbols[i : i + order]) for i in range(len(symbols) - order + 1))
+        counts[order].update(grams_of(text, order))
     for k in range(order - 1, 0, -1):
         counts[k].update(g[1:] for g in counts[k + 1])
     discounts, followers = {}, defaultdict(list)
@@ -39,7 +34,7 @@ def plain_model(texts, order):
     def chance(gram):
         k = len(gram)
         if not k:
-            return 1 / 64
+            return 1 / (len(counts[1]) + 1)
         own = followers.get((gram[:-1], k))
         if not own:
             return chance(gram[1:])
@@ -57,15 +52,27 @@ def prose(draw):
 def test_perplexities_follow_the_definition(spark):
     draw = random.Random(3)
     texts = [prose(draw) for _ in range(40)]
-    model = fit(spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string"), 3)
-    assert abs(np.exp(-model.reshape(-1, 64)).sum(axis=1) - 1).max() < 1e-4
-    chance = plain_model(texts, 3)
-    odd = ["The sea", "a", "NOISE!! 12 | #", "  two  \n blanks ", "Ω", "x" * 70_000]
-    found = {r["doc_id"]: r["perplexity"] for r in score(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), model, ()).collect()}
-    for i, text in enumerate(odd[:-1]):
-        symbols = [0, 0, *folded(text)]
-        logs = [math.log(chance(tuple(symbols[j : j + 3]))) for j in range(len(symbols) - 2)]
-        assert math.isclose(found[i], math.exp(-sum(logs) / len(logs)), rel_tol=5e-3)
+    odd = ["The sea", "a", "NOISE!! 12 | #", "  two  \n blanks ", "Ω", "the sea and the wind of the sea", "wind " * 14_000, "x" * 70_000, " \n", "", None]
+    for order in (3, 2, 1):
+        model = fit(spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string"), order)
+        chance = plain_model(texts, order)
+        words = {w for t in texts for w in t.split()} | {"</s>", "never seen"}
+        for context in (("the", "sea"), ("<s>", "<s>"), ("never", "seen")):
+            assert math.isclose(sum(chance((*context[3 - order :], w)) for w in words), 1)
+        found = {r["doc_id"]: r["perplexity"] for r in score(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), model, ()).collect()}
+        assert len(found) == len(odd)
+        for i, text in enumerate(odd):
+            logs = [math.log(chance(g)) for g in grams_of(text or "", order)]
+            assert math.isclose(found[i], math.exp(-sum(logs) / len(logs)), rel_tol=1e-4) if logs else found[i] is None
+
+
+def test_known_words_in_senseless_order_are_unlikely(spark):
+    draw = random.Random(11)
+    lines = ["the wind rose over the harbour", "ships left the harbour before noon", "the sea was calm and the ships came in"]
+    documents = [(i, " ".join(draw.choice(lines) for _ in range(6)), "en", "") for i in range(60)]
+    documents += [(100, " ".join(sorted(documents[0][1].split())), "en", ""), (101, "harbour " * 30, "en", "")]
+    found = classify(spark.createDataFrame(documents, SCHEMA), spark.range(40).withColumnRenamed("id", "doc_id")).where("NOT kept")
+    assert {100, 101} <= {r["doc_id"] for r in found.collect()}
 
 
 def test_noise_is_rejected_in_each_language(spark):

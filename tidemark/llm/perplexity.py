@@ -1,86 +1,119 @@
 """Quality of documents by their perplexity under a language model of trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing.  Its units
-are characters, folded to 64 symbols, which shows text that isn't prose: shouting, lists,
-markup, symbols between words.  N-gram counts are gathered from all trusted documents,
-sharded by n-gram, and joined order by order: with the totals of their contexts, and with
-the probabilities of the n-grams that are one symbol shorter.
+The model is an interpolated n-gram model of words with modified Kneser-Ney smoothing.
+Words are what white space separates, as they are written, so that text shows that isn't
+prose: shouting, markup, lists, words in senseless order.
 
-With 64 symbols there are at most 64 to the power of ``order`` n-grams, so the finished
-model has a fixed largest size (32 MB for order 4) and is sent to all tasks.  Documents are
-then scored where they are read, without shuffling their n-grams.
+The probability of a word is made of factors that each belong to a single n-gram.  One
+found in trusted text has a weight: how much likelier it makes its last word than the next
+shorter n-gram does, and what it leaves over, as a context, for words not seen behind it.
+The logarithm of a text's probability is the sum of the weights of all its n-grams, plus a
+constant for each word.  N-grams never seen add nothing.  So counts are joined to the
+n-grams of documents, and summed up by document.
+
+Both sides are dealt out by ranges of the n-grams' hashes, packed into sorted arrays.
+Nothing of the model is sent to all tasks, and it grows with the trusted text.
 
 A document is kept if its perplexity doesn't exceed a quantile of the trusted documents in
-its language.  For this, each half of the trusted documents is scored by a model of the
-other half: a model finds the texts that it was made of too likely.
+its language.  A model finds the texts that it was made of too likely, so there are two, each
+of one half of the trusted texts.  Every document is scored by the one that lacks its text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tidemark.llm.text import Block, blocks, per_text_sums, stored, those_of
+from tidemark.llm.text import BLOCK_TEXTS, Block, blocks, mix, span_hashes, stored, those_of
+from tidemark.session import discard_scratch, scratch_dir
 from tidemark.sources.tables import load
 
-ORDER = 4
-BITS = 6
+ORDER = 2
 QUANTILE = 0.99
+#: Joins are done in so many parts, one after the other, to take less room on disks.
+PARTS = 4
+#: About so many n-grams are held by one task at once.
+SHARD_GRAMS = 1 << 18
+
+#: What stands before the first word of a text and behind the last.
+START, END = np.uint64(1), np.uint64(2)
+#: An n-gram's hash leaves these bits for the number of a text in its block.
+TEXT_BITS = np.uint64((BLOCK_TEXTS - 1).bit_length())
+TEXT = (np.uint64(1) << TEXT_BITS) - np.uint64(1)
+
+
+@dataclass
+class Model:
+    """Weights of n-grams in ``shards`` ranges of their hashes, and the logarithm of an unknown word's probability."""
 
+    weights: DataFrame
+    path: str
+    shards: int
+    order: int
+    unknown: float
 
-def _symbols() -> np.ndarray:
-    """The symbol of each byte: blanks 0, letters 1 to 26, kinds of other characters up to 31, then bytes beyond ASCII."""
-    table = np.full(256, 31, np.uint8)
-    table[[0x20, *range(0x09, 0x0E)]] = 0
-    table[97:123] = np.arange(1, 27)
-    table[65:91] = 27
-    table[48:58] = 28
-    table[list(b".,;:'\"()-")] = 29
-    table[list(b"!?")] = 30
-    table[128:] = 32 + np.arange(128) % 32
-    return table
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query once it has ended."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-SYMBOLS = _symbols()
 
+def _columns(k: int, first: int = 0) -> list[str]:
+    """Hashes of an n-gram's words, the last one first."""
+    return [f"w{i}" for i in range(first, k)]
 
-def grams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character, and where those of each text begin.
 
-    Repeated blanks count once; texts begin as if behind blanks.
+def marked_words(block: Block, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words with the marks around each text, their texts, and their places in these.
+
+    A text without any word has no marks either.
     """
-    symbols = SYMBOLS[block.data]
-    again = np.zeros(len(symbols), bool)
-    again[1:] = (symbols[1:] == 0) & (symbols[:-1] == 0)
-    again[block.offsets[:-1][np.diff(block.offsets) > 0]] = False
-    offsets = np.concatenate([[0], np.cumsum(~again)])[block.offsets]
-    symbols = symbols[~again]
-    row = np.repeat(np.arange(len(block)), np.diff(offsets))
-    padded = np.zeros(len(symbols) + (order - 1) * len(block), np.int32)
-    at = np.arange(len(symbols)) + (order - 1) * (row + 1)
-    padded[at] = symbols
-    found = np.zeros(len(symbols), np.int32)
-    for back in range(order):
-        found |= padded[at - back] << np.int32(BITS * back)
-    return found, offsets
+    words = block.words()
+    sizes = np.where(words.counts > 0, words.counts + order, 0)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    found = np.full(first[-1], START, np.uint64)
+    rows = words.rows
+    found[first[rows] + order - 1 + np.arange(len(rows)) - words.first[rows]] = span_hashes(block.data, words.starts, words.ends)
+    found[first[1:][sizes > 0] - 1] = END
+    text = np.repeat(np.arange(len(block)), sizes)
+    return found, text, np.arange(len(found)) - first[text]
+
+
+def gram_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each n-gram, whose words come last one first."""
+    found = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        found = mix(found * np.uint64(3) + word)
+    return found
 
 
 def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``gram`` and ``n`` over all rows of ``text``; tasks add up their own counts first."""
+    """The words of each n-gram (``w0`` is the last) and ``n`` over all rows of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = (np.zeros(0, np.int32), np.zeros(0, np.int64))
         for block in blocks(batches):
-            own, n = np.unique(grams(block, order)[0], return_counts=True)
-            both, place = np.unique(np.concatenate([total[0], own]), return_inverse=True)
-            total = both, np.bincount(place, np.concatenate([total[1], n]), len(both)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in total], ["gram", "n"])
+            found, _, place = marked_words(block, order)
+            last = np.flatnonzero(place >= order - 1)
+            words = [found[last - back] for back in range(order)]
+            _, one, n = np.unique(gram_hashes(words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(w[one].view(np.int64)) for w in words), pa.array(n)], [*_columns(order), "n"])
 
-    return texts.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    fields = ", ".join(f"{c} long" for c in [*_columns(order), "n"])
+    return texts.select("text").mapInArrow(run, fields).groupBy(*_columns(order)).agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -94,62 +127,151 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, take[0]).when(F.col("n") == 2, take[1]).otherwise(take[2])
 
 
-def fit(trusted: DataFrame, order: int = ORDER) -> np.ndarray:
-    """The negative logarithm of the probability of each n-gram's last symbol, by n-gram.
+def _ranges(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins in sorted hashes, and where the last one ends."""
+    bounds = np.arange(1, shards, dtype=np.uint64) * np.uint64((1 << 64) // shards)
+    return np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
+
 
-    ``trusted`` has a ``text`` column.  Without any text, all symbols are equally likely.
+def _packed(weights: DataFrame, shards: int) -> DataFrame:
+    """``shard``, and sorted ``grams`` with their ``weights``, from columns of words and ``weight``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(gram_hashes([np.asarray(c).view(np.uint64) for c in b.columns[:-1]]), np.asarray(b.columns[-1])) for b in batches if b.num_rows]
+        if not parts:
+            return
+        grams, values = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(grams)
+        grams, values = grams[order], values[order]
+        edges = _ranges(grams, shards)
+        for i in np.flatnonzero(np.diff(edges)).tolist():
+            own = slice(edges[i], edges[i + 1])
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *(pa.array([x[own].tobytes()], pa.binary()) for x in (grams, values))], ["shard", "grams", "weights"])
+
+    return weights.mapInArrow(run, "shard int, grams binary, weights binary")
+
+
+def fit(trusted: DataFrame, order: int = ORDER) -> Model:
+    """The model of all texts in ``trusted``, which has a ``text`` column."""
+    spark = trusted.sparkSession
+    passing: list[str] = []
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        passing.append(path := scratch_dir(spark, name))
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    levels = [kept(count_grams(trusted, order), "gram-counts")]
+    for k in range(order - 1, 0, -1):  # shorter n-grams count by how many words they follow
+        levels.insert(0, kept(levels[0].groupBy(*_columns(k)).agg(F.count("*").alias("n")), "gram-counts"))
+    shards = max(2 * spark.sparkContext.defaultParallelism, levels[-1].count() // SHARD_GRAMS)
+    model = scratch_dir(spark, "gram-weights")
+
+    def add(weights: DataFrame) -> None:
+        _packed(weights, shards).write.mode("append").parquet(model)
+
+    taken = _discount(levels[0])
+    every = levels[0].agg(F.sum("n").alias("total"), F.sum(taken).alias("left"), F.count("*").alias("words")).first()
+    # What the words leave over is shared out evenly among them and an unknown one.
+    unknown = every["left"] / every["total"] / (every["words"] + 1) if every["total"] else 1.0
+    shorter = levels[0].select("w0", ((F.col("n") - taken) / F.lit(every["total"] or 1) + F.lit(unknown)).alias("p"))
+    add(shorter.select("w0", F.log(F.col("p") / F.lit(unknown)).cast("float").alias("weight")))
+    for k, counts in enumerate(levels[1:], 2):
+        taken = _discount(counts)
+        before, words = _columns(k, 1), _columns(k)
+        contexts = counts.groupBy(*before).agg(F.sum("n").alias("total"), F.sum(taken).alias("left"))
+        contexts = kept(contexts, "gram-contexts")
+        add(contexts.select(*before, F.log(F.col("left") / F.col("total")).cast("float").alias("weight")))
+        shorter = shorter.withColumnRenamed("p", "below")
+        chances = scratch_dir(spark, "gram-chances")
+        for part in range(PARTS):
+            own = counts.where(F.pmod(F.xxhash64(*words), F.lit(PARTS)) == part)
+            joined = own.join(contexts.hint("shuffle_hash"), before).join(shorter.hint("shuffle_hash"), words[:-1])
+            below = F.col("left") / F.col("total") * F.col("below")
+            seen = (F.col("n") - taken) / F.col("total")
+            if k == order:
+                add(joined.select(*words, F.log1p(seen / below).cast("float").alias("weight")))
+            else:
+                joined.select(*words, (seen + below).alias("p"), F.log1p(seen / below).cast("float").alias("weight")).write.mode("append").parquet(chances)
+        if k < order:
+            passing.append(chances)
+            found = spark.read.parquet(chances)
+            add(found.select(*words, "weight"))
+            shorter = found.select(*words, "p")
+    for path in passing:
+        discard_scratch(spark, path)
+    return Model(spark.read.schema("shard int, grams binary, weights binary").parquet(model), model, shards, order, float(np.log(unknown)))
+
+
+def _requests(documents: DataFrame, order: int, shards: int, fields: StructType) -> DataFrame:
+    """The n-grams of each block of documents by ``shard``; one row of a block brings its documents along as ``own``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            found, text, place = marked_words(block, order)
+            parts = []
+            for k in range(1, order + 1):
+                # Shorter ones also count as the contexts of the first word.
+                last = np.flatnonzero(place >= order - 1 - (k < order))
+                parts.append((gram_hashes([found[last - back] for back in range(k)]) & ~TEXT) | text[last].astype(np.uint64))
+            grams = np.sort(np.concatenate(parts))
+            edges = _ranges(grams, shards)
+            sizes = np.bincount(text[place >= order - 1], minlength=len(block))
+            own = pa.StructArray.from_arrays([*block.rows.columns[2:], pa.array(sizes, pa.int64())], [*block.rows.schema.names[2:], "_words"])
+            number = block.rows.column("_row")[0].as_py()
+            given = np.flatnonzero(np.diff(edges))
+            lists = pa.ListArray.from_arrays(pa.array([0, len(own), *[len(own)] * len(given)], pa.int32()), own)
+            shard = pa.array([number % shards, *given.tolist()], pa.int32())
+            packed = pa.array([b"", *(grams[edges[i] : edges[i + 1]].tobytes() for i in given)], pa.binary())
+            yield pa.RecordBatch.from_arrays([shard, pa.array([number] * len(shard), pa.int64()), packed, lists], ["shard", "block", "grams", "own"])
+
+    schema = StructType([*StructType.fromDDL("shard int, block long, grams binary"), StructField("own", ArrayType(fields))])
+    return documents.mapInArrow(run, schema)
+
+
+def _sums(model: pa.Table, asked: pa.Table) -> pa.Table:
+    """What the n-grams of one shard add to each text of each block."""
+    join = lambda column, kind: np.frombuffer(b"".join(column.to_pylist()), kind)
+    grams, weights = join(model["grams"], np.uint64) & ~TEXT, join(model["weights"], np.float32)
+    grams, place = np.unique(grams, return_inverse=True)  # an n-gram has one weight by its last word and one as a context
+    weights = np.append(np.bincount(place, weights, len(grams)), 0.0)
+    grams = np.append(grams, TEXT)  # no n-gram's hash
+    texts, sums = [], []
+    for part in asked["grams"]:
+        wanted = np.frombuffer(part.as_buffer() or b"", np.uint64)
+        at = np.minimum(np.searchsorted(grams[:-1], wanted & ~TEXT), len(grams) - 1)
+        hit = grams[at] == wanted & ~TEXT
+        text, total = np.unique((wanted[hit] & TEXT).astype(np.uint16), return_inverse=True)
+        texts.append(text.tobytes())
+        sums.append(np.bincount(total, weights[at[hit]], len(text)).astype(np.float32).tobytes())
+    return pa.table([asked["block"], pa.array(texts, pa.binary()), pa.array(sums, pa.binary()), asked["own"]], ["block", "texts", "sums", "own"])
+
+
+def score(documents: DataFrame, model: Model, keep: tuple[str, ...] = ("lang",)) -> DataFrame:
+    """``doc_id``, the columns in ``keep`` and ``perplexity`` per word: null for a text without any.
+
+    The end of a text counts as a word.
     """
-    levels = [stored(count_grams(trusted.where("text IS NOT NULL"), order), "gram-counts")]
-    for k in range(order - 1, 0, -1):  # shorter n-grams count by how many symbols they follow
-        shorter = levels[0].groupBy(F.col("gram").bitwiseAND((1 << BITS * k) - 1).alias("gram")).agg(F.count("*").alias("n"))
-        levels.insert(0, stored(shorter, "gram-counts"))
-
-    table = np.full(1, 1.0 / (1 << BITS), np.float32)  # before any context: all symbols alike
-    shorter = None
-    for k, counts in enumerate(levels, 1):
-        context = F.shiftright("gram", BITS).alias("context")
-        marked = counts.select("gram", context, "n", _discount(counts).alias("taken"))
-        totals = marked.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("left"))
-        joined = marked.join(totals, "context")
-        if shorter is None:
-            below = F.lit(1.0 / (1 << BITS))
-        else:
-            joined = joined.withColumn("suffix", F.col("gram").bitwiseAND((1 << BITS * (k - 1)) - 1)).join(
-                shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix"
-            )
-            below = F.col("below")
-        shorter = stored(joined.select("gram", "context", "left", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * below).alias("p")), "gram-chances")
-        # N-grams never seen have what their context left over, shared out as one order below.
-        left = np.ones(1 << BITS * (k - 1), np.float32)
-        contexts = shorter.select("context", "left").distinct().toArrow()
-        left[np.asarray(contexts["context"])] = np.asarray(contexts["left"])
-        table = (np.tile(table, 1 << BITS).reshape(len(left), 1 << BITS) * left[:, None]).ravel()
-        seen = shorter.select("gram", "p").toArrow()
-        table[np.asarray(seen["gram"])] = np.asarray(seen["p"])
-    return -np.log(np.maximum(table, 1e-12))
-
-
-def score(documents: DataFrame, model: np.ndarray, keep: tuple[str, ...] = ("lang",)) -> DataFrame:
-    """``doc_id``, the columns in ``keep`` and ``perplexity`` per character: null for a text without any."""
-    order = (len(model).bit_length() - 1) // BITS
-    # Rows of contexts never seen repeat, so the table takes little room on the machines' disks.
-    shared = documents.sparkSession.sparkContext.broadcast(pa.compress(model.astype(np.float16).tobytes(), "zstd", asbytes=True))
-    size = 2 * len(model)
-
-    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        costs = np.frombuffer(pa.decompress(shared.value, size, "zstd"), np.float16)
-        for part in parts:
-            means = [pa.array([], pa.float64())]
-            for block in blocks([pa.RecordBatch.from_arrays([part], ["text"])]):
-                found, first = grams(block, order)
-                sizes = np.diff(first)
-                mean = per_text_sums(costs[found].astype(np.float64), first) / np.maximum(sizes, 1)
-                means.append(pa.array(np.exp(mean), mask=sizes == 0))
-            yield pa.concat_arrays(means)
-
-    # Only texts go to Python. Spark would score them again for a filter on the result if it took this for a plain expression.
-    perplexity = F.arrow_udf(run, "double").asNondeterministic()
-    return documents.select("doc_id", *keep, perplexity(F.col("text").cast("string")).alias("perplexity"))
+    given = documents.select(F.monotonically_increasing_id().alias("_row"), F.col("text").cast("string").alias("text"), "doc_id", *keep)
+    columns = given.schema.fields[2:]
+    asked = _requests(given, model.order, model.shards, StructType([*columns, StructField("_words", LongType())]))
+    sums = (
+        model.weights.groupBy("shard")
+        .cogroup(asked.groupBy("shard"))
+        .applyInArrow(_sums, StructType([*StructType.fromDDL("block long, texts binary, sums binary"), asked.schema["own"]]))
+    )
+    unknown = model.unknown
+
+    def total(found: pa.Table) -> pa.Table:
+        own = pa.concat_arrays([x.flatten() for x in found["own"].chunks])
+        join = lambda name, kind: np.frombuffer(b"".join(found[name].to_pylist()), kind)
+        *values, sizes = own.flatten()
+        sizes = np.asarray(sizes)
+        logs = np.bincount(join("texts", np.uint16), join("sums", np.float32), len(sizes)) + unknown * sizes
+        perplexity = pa.array(np.exp(-logs / np.maximum(sizes, 1)), mask=sizes == 0)
+        return pa.table([*values, perplexity], [*(c.name for c in columns), "perplexity"])
+
+    return sums.groupBy("block").applyInArrow(total, StructType([*columns, *StructType.fromDDL("perplexity double")]))
 
 
 def classify(
@@ -160,15 +282,24 @@ def classify(
     ``trusted`` names good documents by ``doc_id``.  A language's threshold is the
     ``quantile`` of its trusted documents; a language without any, or a null one, has that
     of all trusted documents.  So has one with too few for any to lie above the quantile, if
-    that of all is higher.  Texts that are null or empty aren't kept.  Without trusted
+    that of all is higher.  Texts that are null or have no word aren't kept.  Without trusted
     documents at all, every other text is kept.  The columns in ``carried`` come along, so
     that whole documents can be filtered without a join.
     """
-    good = stored(those_of(documents.select("doc_id", "lang", "text"), trusted), "trusted-texts")
-    model = fit(good, order)
-    half = F.xxhash64("text").bitwiseAND(1)  # copies of a text stay together
-    held_out = [score(good.where(half == i), fit(good.where(half != i), order)) for i in (0, 1)]
-    scores = stored(held_out[0].unionByName(held_out[1]).where("perplexity IS NOT NULL"), "perplexities")
+    spark = documents.sparkSession
+    half = F.xxhash64(F.col("text").cast("string"))  # copies of a text stay together
+    good = those_of(documents.select("doc_id", "text"), trusted)
+    path = scratch_dir(spark, "perplexities")
+    with _short_lived_shuffles(spark):
+        for i in (0, 1):
+            model = fit(good.where(half.bitwiseAND(1) == i), order)
+            for part in range(PARTS):
+                own = F.xxhash64("doc_id", "text").bitwiseAND(0x7FFFFFFF) % PARTS == part
+                scored = score(documents.where((half.bitwiseAND(1) != i) & own), model, ("lang", *carried))
+                scored.write.mode("append").parquet(path)
+            discard_scratch(spark, model.path)
+        found = spark.read.schema(scored.schema).parquet(path)
+        scores = stored(those_of(found.select("doc_id", "lang", "perplexity"), trusted).where("perplexity IS NOT NULL"), "trusted-perplexities")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     overall = scores.agg(limit).first()["threshold"]
     limits = {
@@ -177,7 +308,7 @@ def classify(
     }
     other = F.lit(overall if overall is not None else float("inf"))
     by_language = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")] if limits else F.lit(None)
-    return score(documents, model, ("lang", *carried)).withColumn("threshold", F.coalesce(by_language, other)).withColumn(
+    return found.withColumn("threshold", F.coalesce(by_language, other)).withColumn(
         "kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     )
 
