@@ -1,11 +1,11 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tidemark.llm.repeated_passages import bundle_widths, first_bundles, remove_repeats
+from tidemark.llm.repeated_passages import bundle_widths, document_repeats, first_bundles, remove_repeats
 from tidemark.llm.text import Block
 
 SCHEMA = "doc_id long, text string, id int, bundles string"
@@ -67,3 +67,47 @@ def test_bundles_hold_every_window_once():
     _, first, last = first_bundles(block, length, bundle_widths(length)[0]).T
     windows = [p for a, b in zip(first, last) for p in range(a, b + 1)]
     assert windows == [*range(700 - length + 1), *range(750, 3000 - length + 1)]
+
+
+def plain_shared(texts, size):
+    """The runs of words of each text in windows that another text has too, by comparing all windows."""
+    words = [(t or "").split() for t in texts]
+    holders = defaultdict(set)
+    for i, x in enumerate(words):
+        for p in range(len(x) - size + 1):
+            holders[tuple(x[p : p + size])].add(i)
+    result = []
+    for x in words:
+        held = np.zeros(len(x) + 2, bool)
+        for p in range(len(x) - size + 1):
+            held[p + 1 : p + 1 + size] |= len(holders[tuple(x[p : p + size])]) > 1
+        edges = np.flatnonzero(np.diff(held)).tolist()
+        result.append(list(zip(edges[::2], edges[1::2])))
+    return result
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 50])
+def test_shared_words_match_a_comparison_of_all_windows(spark, size):
+    draw = random.Random(size)  # made-up texts with shared passages, changed copies and repeated words
+    fresh = lambda n: [draw.choice("abcdefghij") + draw.choice("klmnopqrst") * draw.randint(0, 3) for _ in range(n)]
+    passages = [fresh(draw.randint(size, 3 * size)) for _ in range(4)]
+    texts = [None, "", " ", "own", "yes " * (4 * size), "yes " * (2 * size), " ".join(passages[0]), "\n".join(passages[0]), " ".join(2 * fresh(2 * size))]
+    for _ in range(40):
+        parts = [draw.choice([fresh(draw.randint(0, size)), draw.choice(passages)]) for _ in range(draw.randint(1, 5))]
+        words = [w for part in parts for w in part]
+        if words and draw.random() < 0.5:
+            words[draw.randrange(len(words))] = "changed"
+        texts.append(" ".join(words))
+    rows = [(i, t, 1, "taken") for i, t in enumerate(texts)]
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), shared_words=size).collect()
+    assert [[tuple(x) for x in r["shared"]] for r in sorted(found)] == plain_shared(texts, size)
+
+
+def test_stored_documents_report_shared_passages_of_few_bytes(spark, tmp_path):
+    draw = random.Random(3)  # made-up words of three letters
+    fresh = lambda n: " ".join("".join(draw.choices("abcdefghijklmnop", k=3)) for _ in range(n))
+    passage = fresh(60)
+    rows = [(1, f"{fresh(30)} {passage} {fresh(20)}"), (2, f"{passage}\n{fresh(70)}"), (3, fresh(200))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_repeats(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["n_removed"], r["n_shared_words"]) for r in found) == [(1, 0, 60), (2, 0, 60), (3, 0, 0)]

@@ -20,14 +20,17 @@ Nearly all bytes of neighbouring suffixes are the same, so they are sorted in bu
 
 Buckets are told apart by hashes of 128 bits.  Counts are added up before they are
 shuffled, so a passage found in very many texts is no burden on a single task.
+
+Short words make passages of many words that have fewer bytes.  Those that several
+documents share can be reported too, counted in words: neighbouring windows of words are
+bundled by the smallest hash of a few words in them, and only bundles that differ between
+documents are compared window by window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +40,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.text import Block, blocks, mix
+from tidemark.llm.text import Block, Words, blocks, mix, span_hashes
 from tidemark.session import discard_scratch, scratch_dir
 from tidemark.sources.tables import load
 
 LENGTH = 400
+#: Words of the shortest passage that counts as shared between documents.
+WORDS = 50
 #: How many bundles one is split into.
 SPLIT = 8
 #: Places are packed beside hashes in 64 bits: 31 bits for a place in a block of texts.
 PLACE = np.uint64((1 << 31) - 1)
 STEP = 1 << 22
 
-SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-
 
 def bundle_widths(length: int) -> list[int]:
     """How many neighbouring windows the bundles of each pass hold."""
@@ -206,50 +209,149 @@ def repeated_windows(texts: DataFrame, length: int, scratch: _Scratch) -> DataFr
     return reduce(DataFrame.unionByName, [x.select("id", "first", "last") for x in found])
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def word_bundles(block: Block, words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows of ``size`` words: first and last window, and hashes of their anchor and of all their words."""
+    hashes = span_hashes(block.data, words.starts, words.ends)
+    if len(hashes) < size:
+        return (np.zeros(0, np.int64),) * 4
+    few = max(size // 3, 1)
+    start = np.arange(len(hashes) - few + 1)
+    low, seen = span_hashes(hashes, start, start + few), few
+    while seen < size:
+        step = min(seen - few + 1, size - seen)
+        low = np.minimum(low[:-step], low[step:])
+        seen += step
+    text = words.rows
+    window = np.flatnonzero(text[: len(low)] == text[size - 1 :])
+    new = np.ones(len(window), bool)
+    new[1:] = (np.diff(low[window]) != 0) | (np.diff(text[window]) != 0)
+    first, last = window[new], window[np.append(new[1:], True)[: len(window)]]
+    return first, last, low[first].view(np.int64), span_hashes(hashes, first, last + size).view(np.int64)
+
+
+def shared_windows(texts: DataFrame, size: int, scratch: _Scratch) -> DataFrame:
+    """``id`` and runs of windows of ``size`` words (``first`` to ``last``) that another of the ``texts`` has too."""
+
+    def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = block.words()
+            first, last, anchor, cover = word_bundles(block, words, size)
+            text = words.rows[first]
+            ids = block.rows.column("id").take(pa.array(text))
+            places = [pa.array((x - words.first[text]).astype(np.int32)) for x in (first, last)]
+            yield pa.RecordBatch.from_arrays([ids, *places, pa.array(anchor), pa.array(cover)], ["id", "first", "last", "anchor", "cover"])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words, lists = block.words(), block.rows.column("bundles")
+            text = np.repeat(np.arange(len(block)), np.asarray(pc.list_value_length(lists)))
+            first, last, again = (np.asarray(x.cast(pa.int64())) for x in lists.flatten().flatten())
+            many = last - first + 1
+            place = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+            text = np.repeat(text, many)
+            start = place + words.first[text]
+            keys = span_hashes(span_hashes(block.data, words.starts, words.ends), start, start + size)
+            ids = block.rows.column("id").take(pa.array(text))
+            columns = [ids, place.astype(np.int32), keys.view(np.int64), np.repeat(again, many) > 0]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "first", "key", "again"])
+
+    ends = [F.min("id").alias("one"), F.max("id").alias("other")]
+    bundles = scratch.write(texts.mapInArrow(bundled, "id long, first int, last int, anchor long, cover long"), "passages")
+    anchors = bundles.groupBy("anchor").agg(*ends, (F.min("cover") != F.max("cover")).alias("differ")).where("one < other")
+    likely = scratch.write(bundles.join(anchors.select("anchor", "differ"), "anchor").drop("anchor"), "passages-likely")
+    scratch.clear(keep=1)
+    covers = likely.groupBy("cover").agg(*ends).where("one < other").drop("other")
+    # Of equal bundles one is enough for others that share only some of its windows.
+    stays = F.col("differ") & F.coalesce(F.col("one") == F.col("id"), F.lit(True))
+    marked = likely.join(covers, "cover", "left").select("id", "first", "last", F.col("one").isNotNull().alias("again"), stays.alias("stays"))
+    marked = scratch.write(marked, "passages-marked", passing=False)
+    scratch.clear()
+    lists = marked.where("stays").groupBy("id").agg(F.collect_list(F.struct("first", "last", "again")).alias("bundles"))
+    windows = scratch.write(texts.join(lists.hint("shuffle_hash"), "id").mapInArrow(single, "id long, first int, key long, again boolean"), "passages-single")
+    keys = windows.groupBy("key").agg(*ends).where("one < other")
+    found = windows.where("NOT again").join(keys, "key", "left_semi").select("id", "first", F.col("first").alias("last"))
+    found = scratch.write(found, "passages-shared", passing=False)
+    scratch.clear()
+    return marked.where("again").select("id", "first", "last").unionByName(found)
+
+
+def covered(windows: pa.ListArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of the separate spans that each text's runs of windows of this length cover."""
+    text = np.repeat(np.arange(len(windows)), np.asarray(pc.fill_null(pc.list_value_length(windows), 0)))
+    first, last = (np.asarray(x, np.int64) for x in windows.flatten().flatten())
+    order = np.lexsort((first, text))
+    text, start, end = text[order], first[order], last[order] + length
+    apart = text * (end.max(initial=0) + 1)  # one text after the other
+    reach = np.maximum.accumulate(end + apart)
+    new = np.ones(len(text), bool)
+    new[1:] = (start + apart)[1:] > reach[:-1]
+    final = np.append(new[1:], True)[: len(new)]
+    return text[new], start[new], (reach - apart)[final]
+
+
+def span_lists(text: np.ndarray, start: np.ndarray, end: np.ndarray, texts: int) -> pa.ListArray:
+    """Spans, ordered by text, as one list for each of so many texts."""
+    offsets = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"]))
+
+
+def remove_repeats(
+    documents: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text: str = "text", shared_words: int | None = None
+) -> DataFrame:
     """One row per document without the bytes that any repeated passage of ``length`` bytes covers.
 
     Columns: ``doc_id``, ``n_bytes``, ``kept`` (the remaining bytes; a cut may fall inside a
     character) and ``removed`` (``start`` and ``end`` of each removed run, in bytes).  Every
     place of a passage goes, the first one included, and passages may overlap, also with
     themselves.  A null text is empty; repeated rows and ids are documents of their own, so
-    copies of at least ``length`` bytes lose everything.  An empty table gives an empty result.
+copies of at least ``length`` bytes lose everything.  An empty table gives an empty result.
+
+    With ``shared_words``, the column ``shared`` gives the runs of words (``start`` and ``end``,
+    words from 0, separated by white space) in passages of at least so many words that another
+    document has too, however few bytes they take.  These are reported, not removed.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
+    if length < 1 or (shared_words is not None and shared_words < 1):
+        raise ValueError("length and shared_words must be at least 1")
     scratch = _Scratch(documents.sparkSession)
     own = documents.select(F.monotonically_increasing_id().alias("id"), F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text"))
     texts = scratch.by_id(own, "texts")
     windows = repeated_windows(texts.select("id", "text"), length, scratch)
-    runs = windows.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
+    by_text = lambda found, name: found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias(name)).hint("shuffle_hash")
+    rows = texts.join(by_text(windows, "windows"), "id", "left")
+    if shared_words:
+        rows = rows.join(by_text(shared_windows(texts.select("id", "text"), shared_words, scratch), "passages"), "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            data, kept, removed = block.data.tobytes(), [], []
-            for (start, end), found in zip(pairwise(block.offsets.tolist()), block.rows.column("windows").to_pylist()):
-                spans: list[dict[str, int]] = []
-                for run in sorted(found or [], key=itemgetter("first")):
-                    if spans and run["first"] <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(spans[-1]["end"], run["last"] + length)
-                    else:
-                        spans.append({"start": run["first"], "end": run["last"] + length})
-                edges = [0, *(x for span in spans for x in (span["start"], span["end"])), end - start]
-                kept.append(b"".join(data[start + a : start + b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append(spans)
-            columns = [block.rows.column("doc_id"), pa.array(np.diff(block.offsets)), pa.array(kept, pa.binary()), pa.array(removed, SPANS)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "kept", "removed"])
+            text, start, end = covered(block.rows.column("windows"), length)
+            steps = np.zeros(len(block.data) + 1, np.int8)
+            steps[start + block.offsets[text]] += 1
+            steps[end + block.offsets[text]] -= 1
+            stays = np.cumsum(steps[:-1], dtype=np.int8) == 0
+            offsets = np.append(0, np.cumsum(stays))[block.offsets].astype(np.int32)
+            kept = pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(offsets), pa.py_buffer(block.data[stays])])
+            columns = [block.rows.column("doc_id"), pa.array(np.diff(block.offsets)), kept, span_lists(text, start, end, len(block))]
+            if shared_words:
+                columns.append(span_lists(*covered(block.rows.column("passages"), shared_words), len(block)))
+            yield pa.RecordBatch.from_arrays(columns, fields.names)
 
     fields = StructType([own.schema["doc_id"], *StructType.fromDDL("n_bytes long, kept binary, removed array<struct<start:long,end:long>>")])
-    return texts.join(runs.hint("shuffle_hash"), "id", "left").mapInArrow(cut, fields)
+    if shared_words:
+        fields.add("shared", fields["removed"].dataType)
+    return rows.mapInArrow(cut, fields)
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """What is left of all stored documents without passages of 400 bytes that occur more than once."""
-    left = remove_repeats(load(spark, tables, "documents"))
+    """What is left of all stored documents without passages of 400 bytes that occur more than once.
+
+    ``n_shared_words`` counts the words in passages of 50 words or more that another document has too.
+    """
+    left = remove_repeats(load(spark, tables, "documents"), shared_words=WORDS)
     return left.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr("aggregate(shared, 0L, (n, x) -> n + x.end - x.start)").alias("n_shared_words"),
     )
